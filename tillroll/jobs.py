@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.plans import reports
+from tillroll.operators import activity, dedup
+from tillroll.plans import reports, summaries
 from tillroll.sources.tables import read_customers, read_trans_log
 
 
@@ -48,3 +49,79 @@ def outlier_countries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gender_age_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.gender_age_stats(read_customers(spark, data_dir), read_trans_log(spark, data_dir))
+
+
+def transactions_with_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.transactions_with_customer(read_customers(spark, data_dir), read_trans_log(spark, data_dir))
+
+
+def tagged_union_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.tagged_union_by_customer(read_customers(spark, data_dir), read_trans_log(spark, data_dir))
+
+
+def customers_by_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.customers_by_activity(read_customers(spark, data_dir), read_trans_log(spark, data_dir))
+
+
+def inactive_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.inactive_customers(read_customers(spark, data_dir), read_trans_log(spark, data_dir))
+
+
+def orphan_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.orphan_transactions(read_customers(spark, data_dir), read_trans_log(spark, data_dir))
+
+
+def top_spending_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.top_spending_customers(read_customers(spark, data_dir), read_trans_log(spark, data_dir))
+
+
+def country_customer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.country_customer_counts(read_customers(spark, data_dir), read_trans_log(spark, data_dir))
+
+
+def country_spend_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.country_spend_summary(read_customers(spark, data_dir), read_trans_log(spark, data_dir))
+
+
+def customer_spend_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.customer_spend_profile(read_customers(spark, data_dir), read_trans_log(spark, data_dir))
+
+
+def trans_log_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.trans_log_quality_report(read_customers(spark, data_dir), read_trans_log(spark, data_dir))
+
+
+def customer_age_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.customer_age_bands(read_customers(spark, data_dir))
+
+
+def age_gender_customer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.age_gender_customer_counts(read_customers(spark, data_dir))
+
+
+def duplicate_customer_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.duplicate_customer_names(read_customers(spark, data_dir))
+
+
+def customers_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.customers_quality_report(read_customers(spark, data_dir))
+
+
+def items_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.items_distribution(read_trans_log(spark, data_dir))
+
+
+def heavy_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.heavy_customers(read_trans_log(spark, data_dir))
+
+
+def per_customer_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.per_customer_aggregate(read_trans_log(spark, data_dir))
+
+
+def dedup_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dedup.dedup_transactions(read_trans_log(spark, data_dir))
+
+
+def dedup_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dedup.dedup_customers(read_customers(spark, data_dir))
