@@ -10,9 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import activity, dedup
-from tillroll.plans import reports, summaries
-from tillroll.sources.tables import read_customers, read_trans_log
+from tillroll.operators import activity, dedup, lines
+from tillroll.plans import landing, reports, summaries, text_reports
+from tillroll.sources.tables import read_customer_lines, read_customers, read_trans_lines, read_trans_log
 
 
 def customers_in_age_range(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,3 +125,75 @@ def dedup_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedup.dedup_customers(read_customers(spark, data_dir))
+
+
+def customer_totals_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return text_reports.customer_totals_report(read_customers(spark, data_dir), read_trans_log(spark, data_dir))
+
+
+def customer_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return text_reports.customer_profile_report(read_customers(spark, data_dir), read_trans_log(spark, data_dir))
+
+
+def country_stats_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return text_reports.country_stats_report(read_customers(spark, data_dir), read_trans_log(spark, data_dir))
+
+
+def age_gender_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return text_reports.age_gender_report(read_customers(spark, data_dir), read_trans_log(spark, data_dir))
+
+
+def least_active_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return text_reports.least_active_report(read_customers(spark, data_dir), read_trans_log(spark, data_dir))
+
+
+def active_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return text_reports.active_profile_report(read_customers(spark, data_dir), read_trans_log(spark, data_dir))
+
+
+def gender_age_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return text_reports.gender_age_report(read_customers(spark, data_dir), read_trans_log(spark, data_dir))
+
+
+def names_in_age_range_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return text_reports.names_in_age_range_report(read_customers(spark, data_dir))
+
+
+def outlier_countries_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return text_reports.outlier_countries_report(read_customers(spark, data_dir))
+
+
+def parse_customer_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lines.parse_customer_lines(read_customer_lines(spark, data_dir))
+
+
+def parse_trans_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lines.parse_trans_lines(read_trans_lines(spark, data_dir))
+
+
+def quarantine_customer_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lines.quarantine_customer_lines(read_customer_lines(spark, data_dir))
+
+
+def quarantine_trans_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lines.quarantine_trans_lines(read_trans_lines(spark, data_dir))
+
+
+def line_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lines.line_fields(read_trans_lines(spark, data_dir))
+
+
+def ingest_trans_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing.ingest_trans_lines(read_trans_lines(spark, data_dir))
+
+
+def upsert_customer_register(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing.upsert_customer_register(read_customers(spark, data_dir), read_customer_lines(spark, data_dir))
+
+
+def late_trans_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing.late_trans_lines(read_trans_lines(spark, data_dir))
+
+
+def merge_new_transactions_into_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing.merge_new_transactions_into_totals(read_trans_log(spark, data_dir), read_trans_lines(spark, data_dir))
