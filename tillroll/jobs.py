@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import activity, dedup, lines
-from tillroll.plans import landing, reports, summaries, text_reports
+from tillroll.plans import estimates, landing, models, reports, summaries, text_reports
 from tillroll.sources.tables import read_customer_lines, read_customers, read_trans_lines, read_trans_log
 
 
@@ -197,3 +197,27 @@ def late_trans_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_new_transactions_into_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.merge_new_transactions_into_totals(read_trans_log(spark, data_dir), read_trans_lines(spark, data_dir))
+
+
+def approx_country_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return estimates.approx_country_stats(read_customers(spark, data_dir), read_trans_log(spark, data_dir))
+
+
+def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return estimates.approx_amount_quantiles(read_customers(spark, data_dir), read_trans_log(spark, data_dir))
+
+
+def sampled_age_gender_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return estimates.sampled_age_gender_stats(read_customers(spark, data_dir), read_trans_log(spark, data_dir))
+
+
+def approx_heavy_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return estimates.approx_heavy_customers(read_trans_log(spark, data_dir))
+
+
+def customer_spend_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.customer_spend_segments(read_customers(spark, data_dir), read_trans_log(spark, data_dir))
+
+
+def salary_from_spend_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.salary_from_spend_model(read_customers(spark, data_dir), read_trans_log(spark, data_dir))
