@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import activity, dedup, lines
 from tillroll.plans import estimates, landing, models, reports, summaries, text_reports
+from tillroll.streaming import jobs as streams
+from tillroll.session import fresh_work_dir
 from tillroll.sources.tables import read_customer_lines, read_customers, read_trans_lines, read_trans_log
 
 
@@ -221,3 +223,52 @@ def customer_spend_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def salary_from_spend_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.salary_from_spend_model(read_customers(spark, data_dir), read_trans_log(spark, data_dir))
+
+
+# Streaming jobs: run the stream over the folder's table to the end, in a fresh
+# work folder under the shared checkpoint folder, and read the final result.
+
+
+def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
+    work = fresh_work_dir(spark, name)
+    return f"{work}/out", f"{work}/checkpoint"
+
+
+def stream_dedup_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    out, checkpoint = _stream_dirs(spark, "stream_dedup_transactions")
+    streams.run_dedup_transactions(spark, data_dir, out, checkpoint, "trans_log.parquet").awaitTermination()
+    return streams.read_dedup_transactions(spark, out)
+
+
+def stream_customer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    out, checkpoint = _stream_dirs(spark, "stream_customer_totals")
+    streams.run_customer_totals(spark, data_dir, out, checkpoint, "trans_log.parquet").awaitTermination()
+    return streams.read_customer_totals(spark, out)
+
+
+def stream_country_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    out, checkpoint = _stream_dirs(spark, "stream_country_stats")
+    customers = read_customers(spark, data_dir)
+    streams.run_country_stats(spark, data_dir, customers, out, checkpoint, "trans_log.parquet").awaitTermination()
+    return streams.read_country_stats(spark, out)
+
+
+def stream_age_gender_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    out, checkpoint = _stream_dirs(spark, "stream_age_gender_stats")
+    customers = read_customers(spark, data_dir)
+    streams.run_age_gender_stats(spark, data_dir, customers, out, checkpoint, "trans_log.parquet").awaitTermination()
+    return streams.read_age_gender_stats(spark, out)
+
+
+def stream_ingest_trans_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    out, checkpoint = _stream_dirs(spark, "stream_ingest_trans_lines")
+    streams.run_ingest_trans_lines(
+        spark, data_dir, f"{out}/log", f"{out}/quarantine", checkpoint, "trans_lines.parquet"
+    ).awaitTermination()
+    return streams.read_ingested(spark, f"{out}/log")
+
+
+def daily_landing_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    out, checkpoint = _stream_dirs(spark, "daily_landing_summary")
+    streams.run_land_trans_lines(spark, data_dir, out, checkpoint, "trans_lines.parquet").awaitTermination()
+    return streams.read_daily_landing_summary(spark, out)
