@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.operators import activity, dedup, lines
 from tillroll.plans import estimates, landing, models, reports, summaries, text_reports
 from tillroll.streaming import jobs as streams
+from tillroll import cli
 from tillroll.session import fresh_work_dir
-from tillroll.sources.tables import read_customer_lines, read_customers, read_trans_lines, read_trans_log
+from tillroll.sources.tables import read_customer_lines, read_customers, read_trans_lines, read_trans_log, table_path
 
 
 def customers_in_age_range(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -272,3 +273,21 @@ def daily_landing_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     out, checkpoint = _stream_dirs(spark, "daily_landing_summary")
     streams.run_land_trans_lines(spark, data_dir, out, checkpoint, "trans_lines.parquet").awaitTermination()
     return streams.read_daily_landing_summary(spark, out)
+
+
+def run_named_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The command-line path end to end: the customer totals report written to a
+    fresh folder from the folder's tables, read back as lines."""
+    out = fresh_work_dir(spark, "run_named_query")
+    paths = {"customers": table_path(data_dir, "customers"), "transactions": table_path(data_dir, "trans_log")}
+    cli.run_job(spark, "customer_totals_report", paths, out)
+    return spark.read.text(out).withColumnRenamed("value", "line")
+
+
+def reference_scale_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Generate a data set as large as the folder's register and log, run the nine
+    reports on it as text input and return (job, lines, seconds) per step."""
+    n_customers = read_customers(spark, data_dir).count()
+    n_transactions = read_trans_log(spark, data_dir).count()
+    timings = cli.benchmark(spark, fresh_work_dir(spark, "benchmark"), n_customers, n_transactions)
+    return spark.createDataFrame(timings, "job string, lines bigint, seconds double")
