@@ -128,9 +128,13 @@ def approx_heavy_customers(trans: DataFrame, min_share: float = 0.01, capacity:
     Each task keeps at most ``capacity`` counters (a Misra-Gries summary);
     the summaries are summed per cid, so the estimate undercounts by at most
     N/(capacity+1) rows. Ids with an estimate of at least 0.75*min_share*N
-    are returned: with the default capacity every id with min_share*N rows
-    appears and none with fewer than half of that.
+    are returned. Every id with min_share*N rows appears and none with fewer
+    than half of that as long as N/(capacity+1) stays below a quarter of
+    min_share*N (capacity > 4/min_share); estimates are within 0.1% of N
+    from capacity 1000 on.
     """
+    if capacity <= 4 / min_share:
+        raise ValueError("capacity must exceed 4 / min_share")
     summaries = trans.select("cid").mapInPandas(_frequent_items(capacity), "cid long, n long")
     merged = summaries.groupBy("cid").agg(F.sum("n").alias("est_rows"))
     total = merged.where(F.col("cid").isNull()).select(F.sum("est_rows")).scalar()
