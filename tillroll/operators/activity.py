@@ -44,6 +44,17 @@ def customer_activity(trans: DataFrame, with_cid_only: bool = True) -> DataFrame
     )
 
 
+def customer_extremes(trans: DataFrame) -> DataFrame:
+    """Smallest and largest amount per ``cid`` (null cid kept as a group).
+
+    Minimum and maximum ignore repeated rows, so no deduplication shuffle is
+    needed: the partial aggregate runs straight after the scan.
+    """
+    return trans.groupBy("cid").agg(
+        F.min("trans_total").alias("min_total"), F.max("trans_total").alias("max_total")
+    )
+
+
 def per_customer_aggregate(trans: DataFrame) -> DataFrame:
     """Count, spend and smallest item count per non-null ``cid`` of the log.
 

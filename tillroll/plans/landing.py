@@ -77,7 +77,9 @@ def late_trans_lines(lines: DataFrame) -> DataFrame:
     average; it never pairs a line with every landing of its shard.
     """
     good = _good_with_shard(lines)
-    landings = good.groupBy("shard", "loaded_at").agg(F.max("tid").alias("max_tid"))
+    landings = good.groupBy("shard", "loaded_at").agg(
+        F.max("tid").alias("max_tid"), F.min("tid").alias("min_tid")
+    )
     earlier = Window.partitionBy("shard").orderBy("loaded_at").rowsBetween(Window.unboundedPreceding, -1)
     landings = landings.withColumn("prior_max", F.max("max_tid").over(earlier))
 
@@ -86,7 +88,7 @@ def late_trans_lines(lines: DataFrame) -> DataFrame:
     )
 
     # Landings where the running maximum rises own the tid range [low, high).
-    shard_low = good.groupBy("shard").agg(F.min("tid").alias("shard_min"))
+    shard_low = landings.groupBy("shard").agg(F.min("min_tid").alias("shard_min"))
     rises = (
         landings.where(F.col("prior_max").isNull() | (F.col("max_tid") > F.col("prior_max")))
         .join(shard_low, "shard")

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions import age_band, rounded_mean, zero_if_null
-from tillroll.operators.activity import customer_activity
+from tillroll.operators.activity import customer_activity, customer_extremes
 from tillroll.operators.dedup import dedup_customers
 from tillroll.operators.lookup import with_customer
 
@@ -130,10 +130,10 @@ def country_stats(customers: DataFrame, trans: DataFrame) -> DataFrame:
 
     Every transaction counts; those without a known customer or country fall
     into the null country. Aggregating per customer first turns the distinct
-    count into a plain count and keeps the join at one row per customer.
+    count into a plain count and keeps the join at one row per customer; as
+    every aggregate here ignores repeated rows, the log is not deduplicated.
     """
-    activity = customer_activity(trans, with_cid_only=False).select("cid", "min_total", "max_total")
-    located = with_customer(activity, customers, ["country_code"], "left")
+    located = with_customer(customer_extremes(trans), customers, ["country_code"], "left")
     return located.groupBy("country_code").agg(
         F.count("cid").alias("num_customers"),
         F.min("min_total").alias("min_total"),
