@@ -4,7 +4,8 @@ import pytest
 
 from tillroll import jobs
 from tillroll.operators import lines
-from tillroll.plans import landing, reports, summaries
+from tillroll.plans import landing, reports, summaries, text_reports
+from tillroll.sources import adapt
 
 from .conftest import duck, normalise
 
@@ -52,6 +53,17 @@ CASES = {
     "stream_age_gender_stats": reports.AGE_GENDER_STATS_SQL,
     "stream_ingest_trans_lines": landing.INGEST_TRANS_LINES_SQL,
     "daily_landing_summary": landing.DAILY_LANDING_SUMMARY_SQL,
+    "names_in_age_range_report": text_reports.NAMES_IN_AGE_RANGE_REPORT_SQL,
+    "customer_totals_report": text_reports.CUSTOMER_TOTALS_REPORT_SQL,
+    "customer_profile_report": text_reports.CUSTOMER_PROFILE_REPORT_SQL,
+    "country_stats_report": text_reports.COUNTRY_STATS_REPORT_SQL,
+    "age_gender_report": text_reports.AGE_GENDER_REPORT_SQL,
+    "least_active_report": text_reports.LEAST_ACTIVE_REPORT_SQL,
+    "active_profile_report": text_reports.ACTIVE_PROFILE_REPORT_SQL,
+    "outlier_countries_report": text_reports.OUTLIER_COUNTRIES_REPORT_SQL,
+    "gender_age_report": text_reports.GENDER_AGE_REPORT_SQL,
+    "adapt_customers": adapt.ADAPT_CUSTOMERS_SQL,
+    "adapt_transactions": adapt.ADAPT_TRANSACTIONS_SQL,
 }
 
 

@@ -15,7 +15,16 @@ from tillroll.plans import estimates, landing, models, reports, summaries, text_
 from tillroll.streaming import jobs as streams
 from tillroll import cli
 from tillroll.session import fresh_work_dir
-from tillroll.sources.tables import read_customer_lines, read_customers, read_trans_lines, read_trans_log, table_path
+from tillroll.sources import adapt
+from tillroll.sources.tables import (
+    read_bench_customer,
+    read_bench_orders,
+    read_customer_lines,
+    read_customers,
+    read_trans_lines,
+    read_trans_log,
+    table_path,
+)
 
 
 def customers_in_age_range(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -291,3 +300,11 @@ def reference_scale_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     n_transactions = read_trans_log(spark, data_dir).count()
     timings = cli.benchmark(spark, fresh_work_dir(spark, "benchmark"), n_customers, n_transactions)
     return spark.createDataFrame(timings, "job string, lines bigint, seconds double")
+
+
+def adapt_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return adapt.adapt_customers(read_bench_customer(spark, data_dir))
+
+
+def adapt_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return adapt.adapt_transactions(read_bench_orders(spark, data_dir))

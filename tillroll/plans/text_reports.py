@@ -62,3 +62,49 @@ def outlier_countries_report(customers: DataFrame, low: int = 2000, high: int =
 def gender_age_report(customers: DataFrame, trans: DataFrame) -> DataFrame:
     df = reports.gender_age_stats(customers, trans)
     return tuple_keyed_lines(df, ["gender", "age_range"], ["min_total", "max_total", "avg_total"])
+
+
+# DuckDB statements stating the same lines (order aside).
+_T = "COALESCE(CAST({} AS VARCHAR), '')"
+
+
+def _keyed_sql(source: str, key: str, values: list[str]) -> str:
+    vals = " || '   ' || ".join(_T.format(v) for v in values)
+    return f"SELECT {key} || chr(9) || {vals} AS line FROM ({source})"
+
+
+NAMES_IN_AGE_RANGE_REPORT_SQL = (
+    f"SELECT COALESCE(name, '') AS line FROM ({reports.CUSTOMERS_IN_AGE_RANGE_SQL})"
+)
+CUSTOMER_TOTALS_REPORT_SQL = _keyed_sql(
+    reports.CUSTOMER_TOTALS_SQL, "COALESCE(CAST(cid AS VARCHAR), 'null')", ["name", "num_trans", "total_sum"]
+)
+CUSTOMER_PROFILE_REPORT_SQL = _keyed_sql(
+    reports.CUSTOMER_PROFILE_SQL,
+    "COALESCE(CAST(cid AS VARCHAR), 'null')",
+    ["name", "salary", "num_trans", "total_sum", "COALESCE(min_items, 11)"],
+)
+COUNTRY_STATS_REPORT_SQL = _keyed_sql(
+    reports.COUNTRY_STATS_SQL, "COALESCE(CAST(country_code AS VARCHAR), 'null')",
+    ["num_customers", "min_total", "max_total"],
+)
+AGE_GENDER_REPORT_SQL = _keyed_sql(
+    reports.AGE_GENDER_STATS_SQL,
+    "COALESCE(age_range, 'null') || '    ' || COALESCE(gender, 'null')",
+    ["avg_total", "min_total", "max_total"],
+)
+LEAST_ACTIVE_REPORT_SQL = (
+    f"SELECT COALESCE(name, '') || ',' || CAST(num_trans AS VARCHAR) AS line "
+    f"FROM ({reports.LEAST_ACTIVE_CUSTOMER_SQL})"
+)
+ACTIVE_PROFILE_REPORT_SQL = (
+    "SELECT '(' || " + " || ',' || ".join(_T.format(c) for c in ["cid", "name", "salary"]) + " || ')' || ',' || "
+    + " || ',' || ".join(_T.format(c) for c in ["num_trans", "total_sum", "min_items"])
+    + f" AS line FROM ({reports.ACTIVE_CUSTOMER_PROFILE_SQL})"
+)
+OUTLIER_COUNTRIES_REPORT_SQL = f"SELECT {_T.format('country_code')} AS line FROM ({reports.OUTLIER_COUNTRIES_SQL})"
+GENDER_AGE_REPORT_SQL = (
+    "SELECT '(' || " + " || ',' || ".join(_T.format(c) for c in ["gender", "age_range"]) + " || ')' || ',' || "
+    + " || ',' || ".join(_T.format(c) for c in ["min_total", "max_total", "avg_total"])
+    + f" AS line FROM ({reports.GENDER_AGE_STATS_SQL})"
+)

@@ -43,3 +43,18 @@ def adapt_transactions(orders: DataFrame) -> DataFrame:
         (F.lit(1) + F.pmod(okey, F.lit(10))).cast("int").alias("trans_num_items"),
         F.col("o_orderpriority").alias("transdesc"),
     )
+
+
+# DuckDB statements stating the same rows, over tables named customer and orders.
+ADAPT_CUSTOMERS_SQL = """
+SELECT c_custkey AS cid, c_name AS name, CAST(10 + (c_custkey * 37) % 61 AS INTEGER) AS age,
+       CASE WHEN c_custkey % 2 = 0 THEN 'Male' WHEN c_custkey IS NOT NULL THEN 'Female' END AS gender,
+       CAST(c_nationkey AS INTEGER) AS country_code, CAST(c_acctbal AS DECIMAL(12,2)) AS salary
+FROM customer WHERE c_custkey % 100 <> 7
+"""
+
+ADAPT_TRANSACTIONS_SQL = """
+SELECT o_orderkey AS tid, o_custkey AS cid, CAST(o_totalprice AS DECIMAL(12,2)) AS trans_total,
+       CAST(1 + o_orderkey % 10 AS INTEGER) AS trans_num_items, o_orderpriority AS transdesc
+FROM orders WHERE o_custkey % 50 <> 49
+"""
