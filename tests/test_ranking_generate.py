@@ -32,3 +32,20 @@ def test_generator_domains_and_partition_independence(spark):
     assert {r.tid for r in t} == set(range(1, 3001))
     assert all(1 <= r.cid <= 499 and 10 <= r.trans_total <= 1000 and 1 <= r.trans_num_items <= 10 for r in t)
     assert all(20 <= len(r.transdesc) <= 49 and set(r.transdesc) <= set(DESCRIPTION_SYMBOLS) for r in t)
+
+
+def test_hot_key_split_equals_plain_join(spark):
+    from tillroll.operators.skew import hot_keys, join_splitting_hot_keys
+
+    # A third of the rows on key 1, some null keys, keys without a match.
+    big = spark.range(0, 6000, numPartitions=4).select(
+        F.col("id").alias("tid"),
+        F.when(F.col("id") % 3 == 0, F.lit(1)).when(F.col("id") % 50 == 1, F.lit(None)).otherwise(F.col("id") % 300)
+        .cast("long").alias("cid"),
+    )
+    small = spark.range(1, 250).select(F.col("id").alias("cid"), (F.col("id") * 10).alias("attr"))
+    assert hot_keys(big, "cid") == [1]
+    for how in ["left", "inner", "left_anti"]:
+        got = sorted(map(tuple, join_splitting_hot_keys(big, small, "cid", how).collect()), key=repr)
+        want = sorted(map(tuple, big.join(small, "cid", how).collect()), key=repr)
+        assert got == want, how

@@ -16,8 +16,26 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tillroll.operators.dedup import dedup_customers
+from tillroll.operators.skew import join_splitting_hot_keys
 
 
-def with_customer(rows: DataFrame, customers: DataFrame, columns: Sequence[str], how: str = "left") -> DataFrame:
-    """Join distinct customers' ``columns`` onto ``rows`` by ``cid``."""
-    return rows.join(dedup_customers(customers, columns), "cid", how)
+def with_customer(
+    rows: DataFrame,
+    customers: DataFrame,
+    columns: Sequence[str],
+    how: str = "left",
+    split_hot_keys: bool = False,
+    hot_from: DataFrame | None = None,
+) -> DataFrame:
+    """Join distinct customers' ``columns`` onto ``rows`` by ``cid``.
+
+    With ``split_hot_keys`` (for row-level joins of the log, where one
+    customer may hold a large share of the rows) hot customers are joined
+    through a bounded broadcast and null cids bypass the join; see
+    ``operators.skew``. ``hot_from`` is the table to count hot customers
+    on, when cheaper than ``rows``.
+    """
+    register = dedup_customers(customers, columns)
+    if split_hot_keys:
+        return join_splitting_hot_keys(rows, register, "cid", how, hot_from=hot_from)
+    return rows.join(register, "cid", how)

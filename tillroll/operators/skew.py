@@ -1,0 +1,75 @@
+"""Row-level joins that stay balanced when one key holds a large share of rows.
+
+A hash-partitioned join sends every row of a key to one task, so a key
+holding a third of the log (a walk-in counter account) makes one task do a
+third of the work, and rows with a null key (which never match) pile up in
+one partition too. ``join_splitting_hot_keys`` splits the large side in
+three:
+
+* rows with a null key bypass the join (they cannot match);
+* rows of hot keys -- keys holding at least ``min_share`` of the rows, so
+  there are at most ``1 / min_share`` of them -- are joined against a
+  broadcast of only those keys' rows of the small side, which is bounded by
+  that count because the small side has one row per key;
+* all other rows take the ordinary shuffle join.
+
+Hot keys are found with an exact count per key whose partial aggregate runs
+before the shuffle, so the count itself is not skewed; only the keys above
+the share reach the driver.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def hot_keys(df: DataFrame, key: str, min_share: float = 0.01) -> list:
+    """Non-null values of ``key`` held by at least ``min_share`` of the rows (at most 1/min_share)."""
+    total = df.select(F.count(F.lit(1))).scalar()
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+    return [r[key] for r in counts.where(F.col("_rows") >= total * min_share).select(key).collect()]
+
+
+def join_splitting_hot_keys(
+    large: DataFrame,
+    small: DataFrame,
+    key: str,
+    how: str = "left",
+    min_share: float = 0.01,
+    hot_from: DataFrame | None = None,
+) -> DataFrame:
+    """``large.join(small, key, how)`` for ``how`` in inner, left, left_anti.
+
+    ``small`` must hold at most one row per key. The result has the same rows
+    as the plain join. Hot keys are counted on ``hot_from`` when given (for
+    instance the raw table ``large`` was derived from, which is cheaper to
+    count than a deduplicated one); which keys count as hot only affects how
+    the work is spread, never the result.
+    """
+    if how not in ("inner", "left", "left_anti"):
+        raise ValueError(f"unsupported join type {how}")
+    hot = hot_keys((hot_from if hot_from is not None else large).select(key), key, min_share)
+    k = F.col(key)
+    parts = []
+    if how != "inner":
+        nulls = large.where(k.isNull())
+        if how == "left":
+            for field in small.schema.fields:
+                if field.name != key:
+                    nulls = nulls.withColumn(field.name, F.lit(None).cast(field.dataType))
+        parts.append(nulls)
+    if hot:
+        hot_small = small.where(k.isin(hot))
+        parts.append(large.where(k.isin(hot)).join(F.broadcast(hot_small), key, how))
+        rest = large.where(k.isNotNull() & ~k.isin(hot))
+        rest_small = small.where(~k.isin(hot))
+    else:
+        rest = large.where(k.isNotNull())
+        rest_small = small
+    parts.append(rest.join(rest_small, key, how))
+    order = large.join(small, key, how).columns
+    result = parts[0].select(*order)
+    for part in parts[1:]:
+        result = result.unionByName(part.select(*order))
+    return result

@@ -47,7 +47,8 @@ def approx_amount_quantiles(customers: DataFrame, trans: DataFrame, accuracy: in
     n / ``accuracy``. ``num_amounts`` is exact.
     """
     facts = transaction_facts(trans, with_cid_only=True).select("cid", "trans_total")
-    banded = with_customer(facts, customers, ["age", "gender"], "inner").withColumn("age_range", age_band("age"))
+    joined = with_customer(facts, customers, ["age", "gender"], "inner", split_hot_keys=True, hot_from=trans)
+    banded = joined.withColumn("age_range", age_band("age"))
     grouped = banded.groupBy("age_range", "gender").agg(
         F.count("trans_total").alias("num_amounts"),
         F.percentile_approx("trans_total", list(QUANTILES), accuracy).alias("q"),

@@ -34,7 +34,8 @@ def buying_customer_ids(trans: DataFrame) -> DataFrame:
 def transactions_with_customer(customers: DataFrame, trans: DataFrame) -> DataFrame:
     """Every distinct transaction with its customer's attributes (null when unknown)."""
     facts = transaction_facts(trans)
-    return with_customer(facts, customers, ["name", "age", "gender", "country_code", "salary"], "left").select(
+    attributes = ["name", "age", "gender", "country_code", "salary"]
+    return with_customer(facts, customers, attributes, "left", split_hot_keys=True, hot_from=trans).select(
         "tid", "cid", "trans_total", "trans_num_items", "name", "age", "gender", "country_code", "salary"
     )
 
@@ -104,8 +105,9 @@ WHERE cid NOT IN (SELECT cid FROM t WHERE cid IS NOT NULL)
 
 def orphan_transactions(customers: DataFrame, trans: DataFrame) -> DataFrame:
     """Distinct transactions whose cid is null or not a registered customer."""
-    known = customers.select("cid").distinct()
-    return transaction_facts(trans).join(known, "cid", "left_anti").select(
+    return with_customer(
+        transaction_facts(trans), customers, [], "left_anti", split_hot_keys=True, hot_from=trans
+    ).select(
         "tid", "cid", "trans_total", "trans_num_items"
     )
 
