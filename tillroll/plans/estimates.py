@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions import age_band
-from tillroll.operators.dedup import dedup_customers, transaction_facts
+from tillroll.operators.dedup import transaction_facts
 from tillroll.operators.lookup import with_customer
 
 QUANTILES = (0.5, 0.9, 0.99)
@@ -27,10 +27,12 @@ def approx_country_stats(customers: DataFrame, trans: DataFrame, rsd: float = 0.
     Distinct counts, minimum and maximum are all insensitive to repeated
     rows, so no deduplication pass is needed: each transaction takes its
     country through the join and the partial aggregates per task are merged
-    per country. ``rsd`` is the sketch's relative standard deviation.
+    per country. Hot customers are joined through a bounded broadcast so a
+    counter account does not load one task. ``rsd`` is the sketch's relative
+    standard deviation.
     """
-    located = trans.select("cid", "trans_total").join(
-        dedup_customers(customers, ["country_code"]), "cid", "left"
+    located = with_customer(
+        trans.select("cid", "trans_total"), customers, ["country_code"], "left", split_hot_keys=True
     )
     return located.groupBy("country_code").agg(
         F.approx_count_distinct("cid", rsd).alias("num_customers"),
