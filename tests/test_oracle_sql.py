@@ -4,7 +4,7 @@ import pytest
 
 from tillroll import jobs
 from tillroll.operators import lines
-from tillroll.plans import landing, reports, summaries, text_reports
+from tillroll.plans import landing, operations, reports, summaries, text_reports
 from tillroll.sources import adapt
 
 from .conftest import duck, normalise
@@ -64,6 +64,38 @@ CASES = {
     "gender_age_report": text_reports.GENDER_AGE_REPORT_SQL,
     "adapt_customers": adapt.ADAPT_CUSTOMERS_SQL,
     "adapt_transactions": adapt.ADAPT_TRANSACTIONS_SQL,
+    "project_columns": operations.PROJECT_COLUMNS_SQL,
+    "filter_range": operations.FILTER_RANGE_SQL,
+    "filter_having": operations.FILTER_HAVING_SQL,
+    "order_by_text_key": operations.ORDER_BY_TEXT_KEY_SQL,
+    "concat_fields": operations.CONCAT_FIELDS_SQL,
+    "project_rename": operations.PROJECT_RENAME_SQL,
+    "group_by_key": operations.GROUP_BY_KEY_SQL,
+    "agg_count": operations.AGG_COUNT_SQL,
+    "agg_sum": operations.AGG_SUM_SQL,
+    "agg_min": operations.AGG_MIN_SQL,
+    "agg_max": operations.AGG_MAX_SQL,
+    "agg_avg": operations.AGG_AVG_SQL,
+    "order_by": operations.ORDER_BY_SQL,
+    "bottom_k": operations.BOTTOM_K_SQL,
+    "format_money": operations.FORMAT_MONEY_SQL,
+    "join_inner": operations.JOIN_INNER_SQL,
+    "join_full_outer": operations.JOIN_FULL_OUTER_SQL,
+    "join_left_outer": operations.JOIN_LEFT_OUTER_SQL,
+    "join_broadcast": operations.JOIN_BROADCAST_SQL,
+    "join_broadcast_left": operations.JOIN_BROADCAST_LEFT_SQL,
+    "group_by_composite": operations.GROUP_BY_COMPOSITE_SQL,
+    "agg_count_distinct": operations.AGG_COUNT_DISTINCT_SQL,
+    "agg_carry_attribute": operations.AGG_CARRY_ATTRIBUTE_SQL,
+    "split_field": operations.SPLIT_FIELD_SQL,
+    "parse_number": operations.PARSE_NUMBER_SQL,
+    "scan_customers": operations.SCAN_CUSTOMERS_SQL,
+    "scan_transactions": operations.SCAN_TRANSACTIONS_SQL,
+    "scan_lines": operations.CONCAT_FIELDS_SQL,
+    "write_report": text_reports.CUSTOMER_TOTALS_REPORT_SQL,
+    "write_delimited": operations.CONCAT_FIELDS_SQL,
+    "write_tuple_keyed": text_reports.ACTIVE_PROFILE_REPORT_SQL,
+    "write_overwrite": text_reports.COUNTRY_STATS_REPORT_SQL,
 }
 
 

@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import activity, dedup, lines
-from tillroll.plans import estimates, landing, models, reports, summaries, text_reports
+from tillroll.plans import estimates, landing, models, operations, reports, summaries, text_reports
+from tillroll.sinks.text import delimited_lines, write_lines
+from tillroll.sources import text as text_sources
 from tillroll.streaming import jobs as streams
 from tillroll import cli
 from tillroll.session import fresh_work_dir
@@ -308,3 +310,161 @@ def adapt_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def adapt_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return adapt.adapt_transactions(read_bench_orders(spark, data_dir))
+
+
+# Single operations of the reports, each over the folder's tables.
+
+
+def project_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return operations.project_columns(read_customers(spark, data_dir))
+
+
+def filter_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    return operations.filter_range(read_customers(spark, data_dir))
+
+
+def filter_having(spark: SparkSession, data_dir: str) -> DataFrame:
+    return operations.filter_having(read_customers(spark, data_dir))
+
+
+def order_by_text_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    return operations.order_by_text_key(read_customers(spark, data_dir))
+
+
+def concat_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    return operations.concat_fields(read_customers(spark, data_dir))
+
+
+def project_rename(spark: SparkSession, data_dir: str) -> DataFrame:
+    return operations.project_rename(read_trans_log(spark, data_dir))
+
+
+def group_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    return operations.group_by_key(read_trans_log(spark, data_dir))
+
+
+def agg_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    return operations.agg_count(read_trans_log(spark, data_dir))
+
+
+def agg_sum(spark: SparkSession, data_dir: str) -> DataFrame:
+    return operations.agg_sum(read_trans_log(spark, data_dir))
+
+
+def agg_min(spark: SparkSession, data_dir: str) -> DataFrame:
+    return operations.agg_min(read_trans_log(spark, data_dir))
+
+
+def agg_max(spark: SparkSession, data_dir: str) -> DataFrame:
+    return operations.agg_max(read_trans_log(spark, data_dir))
+
+
+def agg_avg(spark: SparkSession, data_dir: str) -> DataFrame:
+    return operations.agg_avg(read_trans_log(spark, data_dir))
+
+
+def order_by(spark: SparkSession, data_dir: str) -> DataFrame:
+    return operations.order_by(read_trans_log(spark, data_dir))
+
+
+def bottom_k(spark: SparkSession, data_dir: str) -> DataFrame:
+    return operations.bottom_k(read_trans_log(spark, data_dir))
+
+
+def format_money(spark: SparkSession, data_dir: str) -> DataFrame:
+    return operations.format_money(read_trans_log(spark, data_dir))
+
+
+def join_inner(spark: SparkSession, data_dir: str) -> DataFrame:
+    return operations.join_inner(read_customers(spark, data_dir), read_trans_log(spark, data_dir))
+
+
+def join_full_outer(spark: SparkSession, data_dir: str) -> DataFrame:
+    return operations.join_full_outer(read_customers(spark, data_dir), read_trans_log(spark, data_dir))
+
+
+def join_left_outer(spark: SparkSession, data_dir: str) -> DataFrame:
+    return operations.join_left_outer(read_customers(spark, data_dir), read_trans_log(spark, data_dir))
+
+
+def join_broadcast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return operations.join_broadcast(read_customers(spark, data_dir), read_trans_log(spark, data_dir))
+
+
+def join_broadcast_left(spark: SparkSession, data_dir: str) -> DataFrame:
+    return operations.join_broadcast_left(read_customers(spark, data_dir), read_trans_log(spark, data_dir))
+
+
+def group_by_composite(spark: SparkSession, data_dir: str) -> DataFrame:
+    return operations.group_by_composite(read_customers(spark, data_dir), read_trans_log(spark, data_dir))
+
+
+def agg_count_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
+    return operations.agg_count_distinct(read_customers(spark, data_dir), read_trans_log(spark, data_dir))
+
+
+def agg_carry_attribute(spark: SparkSession, data_dir: str) -> DataFrame:
+    return operations.agg_carry_attribute(read_customers(spark, data_dir), read_trans_log(spark, data_dir))
+
+
+def split_field(spark: SparkSession, data_dir: str) -> DataFrame:
+    return operations.split_field(read_trans_lines(spark, data_dir))
+
+
+def parse_number(spark: SparkSession, data_dir: str) -> DataFrame:
+    return operations.parse_number(read_trans_lines(spark, data_dir))
+
+
+# Text sources and sinks as round trips: write the folder's data in the shipped
+# text layout to a fresh folder under the checkpoint root and read it back.
+
+
+def scan_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The register written as headerless comma-delimited text and read back typed."""
+    folder = fresh_work_dir(spark, "scan_customers")
+    customers = read_customers(spark, data_dir)
+    write_lines(delimited_lines(customers, customers.columns), folder)
+    return text_sources.scan_customers(spark, folder)
+
+
+def scan_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log written as headerless comma-delimited text and read back typed."""
+    folder = fresh_work_dir(spark, "scan_transactions")
+    trans = read_trans_log(spark, data_dir)
+    write_lines(delimited_lines(trans, trans.columns), folder)
+    return text_sources.scan_transactions(spark, folder)
+
+
+def scan_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The register written as text and read back as untyped lines."""
+    folder = fresh_work_dir(spark, "scan_lines")
+    write_lines(operations.concat_fields(read_customers(spark, data_dir)), folder)
+    return text_sources.scan_lines(spark, folder).withColumnRenamed("value", "line")
+
+
+def _written(spark: SparkSession, lines: DataFrame, name: str, overwrite_twice: bool = False) -> DataFrame:
+    folder = fresh_work_dir(spark, name)
+    write_lines(lines, folder)
+    if overwrite_twice:
+        write_lines(lines, folder, overwrite=True)
+    return spark.read.text(folder).withColumnRenamed("value", "line")
+
+
+def write_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tab-keyed customer totals report written to a folder and read back."""
+    return _written(spark, customer_totals_report(spark, data_dir), "write_report")
+
+
+def write_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The register as comma-delimited lines written to a folder and read back."""
+    return _written(spark, operations.concat_fields(read_customers(spark, data_dir)), "write_delimited")
+
+
+def write_tuple_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tuple-keyed active profile lines written to a folder and read back."""
+    return _written(spark, active_profile_report(spark, data_dir), "write_tuple_keyed")
+
+
+def write_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The country report written, then written again over itself, and read back."""
+    return _written(spark, country_stats_report(spark, data_dir), "write_overwrite", overwrite_twice=True)
