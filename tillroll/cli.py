@@ -2,6 +2,7 @@
 
     python -m tillroll run customer_totals_report \\
         --customers data/customers --transactions data/trans_log --out reports/totals
+    python -m tillroll ingest --trans-lines landing/ --log data/trans_log --quarantine q/
     python -m tillroll generate --customers-out data/c --transactions-out data/t
     python -m tillroll benchmark --work /shared/bench
 
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll import schemas
 from tillroll.generate import generate_customers, generate_transactions, write_dataset
 from tillroll.operators import lines as line_ops
-from tillroll.plans import landing, reports, text_reports
+from tillroll.plans import landing, maintenance, reports, text_reports
 from tillroll.session import build_session
 from tillroll.sinks.text import write_lines, write_table
 from tillroll.sources.tables import read_table
@@ -158,6 +159,30 @@ def main(argv: list[str] | None = None) -> None:
     gen.add_argument("--seed", type=int, default=1)
     gen.add_argument("--format", choices=["parquet", "text"], default="text")
 
+    ingest = sub.add_parser("ingest", help="append new transaction lines to a log table")
+    ingest.add_argument("--trans-lines", required=True)
+    ingest.add_argument("--log", required=True)
+    ingest.add_argument("--quarantine", required=True)
+    ingest.add_argument("--strict", action="store_true")
+
+    upsert = sub.add_parser("upsert", help="merge customer feed lines into the register")
+    upsert.add_argument("--customers", required=True)
+    upsert.add_argument("--customer-lines", required=True)
+    upsert.add_argument("--out", required=True)
+    upsert.add_argument("--quarantine", required=True)
+    upsert.add_argument("--strict", action="store_true")
+
+    totals = sub.add_parser("merge-totals", help="update stored per-customer totals with landed lines")
+    totals.add_argument("--totals", required=True)
+    totals.add_argument("--transactions", required=True)
+    totals.add_argument("--trans-lines", required=True)
+    totals.add_argument("--out", required=True)
+
+    dedup = sub.add_parser("dedup", help="write the log or the register without re-delivered copies")
+    dedup.add_argument("--table", choices=["transactions", "customers"], required=True)
+    dedup.add_argument("--path", required=True)
+    dedup.add_argument("--out", required=True)
+
     bench = sub.add_parser("benchmark", help="generate data and time the nine reports")
     bench.add_argument("--work", required=True)
     bench.add_argument("--customers", type=int, default=50_000)
@@ -173,6 +198,30 @@ def main(argv: list[str] | None = None) -> None:
         write_dataset(
             spark, args.customers_out, args.transactions_out, args.customers, args.transactions, args.seed, args.format
         )
+    elif args.command == "ingest":
+        lines = load_input(spark, "trans_lines", args.trans_lines)
+        added = maintenance.ingest_into_log(spark, lines, args.log, args.quarantine, args.strict)
+        print(f"appended {added} rows")
+    elif args.command == "upsert":
+        maintenance.upsert_register(
+            spark,
+            load_input(spark, "customers", args.customers),
+            load_input(spark, "customer_lines", args.customer_lines),
+            args.out,
+            args.quarantine,
+            args.strict,
+        )
+    elif args.command == "merge-totals":
+        maintenance.merge_totals(
+            spark,
+            maintenance.stored_totals(spark, args.totals),
+            load_input(spark, "transactions", args.transactions),
+            load_input(spark, "trans_lines", args.trans_lines),
+            args.out,
+        )
+    elif args.command == "dedup":
+        key = "tid" if args.table == "transactions" else "cid"
+        maintenance.write_deduplicated(load_input(spark, args.table, args.path), args.out, key)
     else:
         for name, lines, seconds in benchmark(spark, args.work, args.customers, args.transactions, args.seed):
             print(f"{name}\t{lines}\t{seconds:.2f}")
