@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.activity import merge_activity, per_customer_aggregate
 from tillroll.operators import lines as lines_sql
-from tillroll.operators.dedup import dedup_customers, transaction_facts
+from tillroll.operators.dedup import dedup_customers
+from tillroll.session import checkpoint_root
 from tillroll.operators.lines import (
     TRANSACTION_LAYOUT,
     feed_shard,
@@ -81,7 +82,10 @@ def late_trans_lines(lines: DataFrame) -> DataFrame:
         F.max("tid").alias("max_tid"), F.min("tid").alias("min_tid")
     )
     earlier = Window.partitionBy("shard").orderBy("loaded_at").rowsBetween(Window.unboundedPreceding, -1)
-    landings = landings.withColumn("prior_max", F.max("max_tid").over(earlier))
+    # One row per landed file time; checkpointed so the branches below reuse it
+    # instead of re-reading and re-parsing the feed.
+    checkpoint_root(lines.sparkSession)
+    landings = landings.withColumn("prior_max", F.max("max_tid").over(earlier)).checkpoint(eager=True)
 
     late = good.join(landings.select("shard", "loaded_at", "prior_max"), ["shard", "loaded_at"]).where(
         F.col("tid") < F.col("prior_max")
@@ -169,8 +173,14 @@ def daily_landing_summary(lines: DataFrame) -> DataFrame:
 
 
 def unseen_transactions(trans_log: DataFrame, new_rows: DataFrame) -> DataFrame:
-    """New log rows whose tid the log does not hold yet."""
-    return new_rows.join(trans_log.select("tid"), "tid", "left_anti")
+    """New log rows whose tid the log does not hold yet.
+
+    The log's tids are semi-joined against the (small) set of new tids
+    first, which the optimizer can broadcast, so the log is scanned but not
+    shuffled; only the tids found in both are then removed from the new rows.
+    """
+    seen = trans_log.select("tid").join(new_rows.select("tid"), "tid", "left_semi").distinct()
+    return new_rows.join(seen, "tid", "left_anti")
 
 
 def merge_new_transactions_into_totals(trans_log: DataFrame, lines: DataFrame) -> DataFrame:
@@ -180,7 +190,7 @@ def merge_new_transactions_into_totals(trans_log: DataFrame, lines: DataFrame) -
     transactions, so customers without new transactions keep their row and
     merging the same lines again adds nothing once they are in the log.
     """
-    new_rows = unseen_transactions(transaction_facts(trans_log), ingest_trans_lines(lines))
+    new_rows = unseen_transactions(trans_log, ingest_trans_lines(lines))
     return merge_activity(per_customer_aggregate(trans_log), per_customer_aggregate(new_rows))
 
 

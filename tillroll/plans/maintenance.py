@@ -27,7 +27,7 @@ from tillroll import schemas
 from tillroll.operators.activity import merge_activity, per_customer_aggregate
 from tillroll.operators.dedup import dedup_customers, dedup_transactions
 from tillroll.operators.lines import quarantine_customer_lines, quarantine_trans_lines
-from tillroll.plans.landing import ingest_trans_lines, upsert_customer_register
+from tillroll.plans.landing import ingest_trans_lines, unseen_transactions, upsert_customer_register
 from tillroll.session import checkpoint_root
 
 
@@ -62,7 +62,7 @@ def ingest_into_log(
     new = ingest_trans_lines(lines)
     log = _existing(spark, log_path, schemas.TRANSACTIONS)
     if log is not None:
-        new = new.join(log.select("tid"), "tid", "left_anti")
+        new = unseen_transactions(log, new)
     staged = new.select(*schemas.TRANSACTIONS.fieldNames())
     # Materialise the rows to append (in the shared checkpoint folder) before
     # writing next to the data they were compared with.
@@ -96,7 +96,7 @@ def merge_totals(
     are copied unchanged. Once the new rows are in the log, merging the
     same lines again changes nothing.
     """
-    unseen = ingest_trans_lines(lines).join(log.select("tid"), "tid", "left_anti")
+    unseen = unseen_transactions(log, ingest_trans_lines(lines))
     merge_activity(totals, per_customer_aggregate(unseen)).write.mode("errorifexists").parquet(out_path)
 
 

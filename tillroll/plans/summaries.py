@@ -14,6 +14,7 @@ from tillroll.operators.activity import customer_activity, per_customer_aggregat
 from tillroll.operators.dedup import dedup_customers, transaction_facts
 from tillroll.operators.lookup import with_customer
 from tillroll.operators.ranking import sequential_rank
+from tillroll.session import checkpoint_root
 from tillroll.plans.reports import _SQL_BAND, _SQL_TABLES
 
 __all__ = ["per_customer_aggregate"]
@@ -229,10 +230,12 @@ FROM c WHERE name IS NOT NULL GROUP BY name HAVING COUNT(*) >= 2
 def heavy_customers(trans: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Non-null cids holding at least ``min_share`` of the distinct transactions.
 
-    The total is a scalar subquery over the per-customer counts (one row per
-    cid, null cid included), not a window over all rows.
+    The per-customer counts (one row per cid, null cid included) are
+    checkpointed once; the total is a scalar subquery over them, not a
+    window over all rows, and the log is deduplicated only once.
     """
-    counts = customer_activity(trans, with_cid_only=False).select("cid", "num_trans")
+    checkpoint_root(trans.sparkSession)
+    counts = customer_activity(trans, with_cid_only=False).select("cid", "num_trans").checkpoint(eager=True)
     total = counts.select(F.sum("num_trans")).scalar()
     shares = counts.where(F.col("cid").isNotNull()).withColumn(
         "share", F.col("num_trans").cast("double") / total

@@ -18,7 +18,7 @@ from tillroll import schemas
 from tillroll.functions import age_band, rounded_mean, zero_if_null
 from tillroll.operators.dedup import TRANSACTION_FACTS, dedup_customers
 from tillroll.operators.lines import quarantine_trans_lines
-from tillroll.plans.landing import daily_landing_summary, ingest_trans_lines
+from tillroll.plans.landing import daily_landing_summary, ingest_trans_lines, unseen_transactions
 from tillroll.streaming.tables import (
     BATCH_COLUMN,
     all_rows,
@@ -178,7 +178,7 @@ def ingest_batch_writer(log_path: str, quarantine_path: str):
             new = ingest_trans_lines(batch)
             seen = rows_before(spark, log_path, batch_id, ["tid"])
             if seen is not None:
-                new = new.join(seen, "tid", "left_anti")
+                new = unseen_transactions(seen, new)
             new.write.mode("overwrite").parquet(f"{log_path}/{BATCH_COLUMN}={batch_id}")
         finally:
             batch.unpersist()
