@@ -126,3 +126,20 @@ def test_upsert_register_newest_line_wins_and_is_idempotent(spark):
     }
     again = landing.upsert_customer_register(merged, feed)
     assert sorted(map(tuple, again.collect()), key=repr) == sorted(map(tuple, merged.collect()), key=repr)
+
+
+def test_register_changes_lists_changed_and_new_fields(spark):
+    register = spark.createDataFrame(
+        [(1, "Old", 30, "Male", 1, D("10.00")), (2, "Keep", 40, "Female", 2, None)], schemas.CUSTOMERS
+    )
+    feed = spark.createDataFrame(
+        [("a", 1, "1,Old,31,Male,1,10.00"), ("a", 2, "3,New,,F,5,1.00")], schemas.CUSTOMER_LINES
+    )
+    got = sorted(tuple(r) for r in landing.register_changes(register, feed).collect())
+    assert got == [
+        (1, False, "age", "30", "31"),
+        (3, True, "country_code", None, "5"),
+        (3, True, "gender", None, "F"),
+        (3, True, "name", None, "New"),
+        (3, True, "salary", None, "1.00"),
+    ]

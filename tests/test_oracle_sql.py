@@ -64,6 +64,8 @@ CASES = {
     "gender_age_report": text_reports.GENDER_AGE_REPORT_SQL,
     "adapt_customers": adapt.ADAPT_CUSTOMERS_SQL,
     "adapt_transactions": adapt.ADAPT_TRANSACTIONS_SQL,
+    "register_changes": landing.REGISTER_CHANGES_SQL,
+    "current_customer_totals": landing.CURRENT_CUSTOMER_TOTALS_SQL,
     "project_columns": operations.PROJECT_COLUMNS_SQL,
     "filter_range": operations.FILTER_RANGE_SQL,
     "filter_having": operations.FILTER_HAVING_SQL,

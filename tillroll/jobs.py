@@ -468,3 +468,16 @@ def write_tuple_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The country report written, then written again over itself, and read back."""
     return _written(spark, country_stats_report(spark, data_dir), "write_overwrite", overwrite_twice=True)
+
+
+def register_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing.register_changes(read_customers(spark, data_dir), read_customer_lines(spark, data_dir))
+
+
+def current_customer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing.current_customer_totals(
+        read_customers(spark, data_dir),
+        read_trans_log(spark, data_dir),
+        read_customer_lines(spark, data_dir),
+        read_trans_lines(spark, data_dir),
+    )

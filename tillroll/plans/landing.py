@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators.activity import merge_activity, per_customer_aggregate
+from tillroll.plans.reports import customer_totals
 from tillroll.operators import lines as lines_sql
 from tillroll.operators.dedup import dedup_customers
 from tillroll.session import checkpoint_root
@@ -49,13 +50,63 @@ def upsert_customer_register(customers: DataFrame, lines: DataFrame) -> DataFram
     (file_name, line_no), nulls included; other register rows are kept as
     they are. Running the merge again on its own output changes nothing.
     """
+    feed = latest_feed_rows(lines)
+    kept = dedup_customers(customers).join(feed.select("cid"), "cid", "left_anti")
+    return kept.unionByName(feed)
+
+
+def latest_feed_rows(lines: DataFrame) -> DataFrame:
+    """Per cid of the good feed lines, the values of its line with the greatest (file_name, line_no)."""
     good = good_customer_lines(lines)
     latest = good.groupBy("cid").agg(
         F.max(F.struct("file_name", "line_no", *_CUSTOMER_COLUMNS[1:])).alias("latest")
     )
-    feed = latest.select("cid", *[F.col(f"latest.{c}").alias(c) for c in _CUSTOMER_COLUMNS[1:]])
-    kept = dedup_customers(customers).join(feed.select("cid"), "cid", "left_anti")
-    return kept.unionByName(feed)
+    return latest.select("cid", *[F.col(f"latest.{c}").alias(c) for c in _CUSTOMER_COLUMNS[1:]])
+
+
+def register_changes(customers: DataFrame, lines: DataFrame) -> DataFrame:
+    """Field-level audit of what merging the feed sets in the register.
+
+    One row per (cid, field) whose merged value differs from the register's
+    (nulls compare as values), both values as text. A customer new to the
+    register (``is_new``) compares against an absent row, so each of its
+    non-null fields appears with a null old value.
+    """
+    feed = latest_feed_rows(lines).alias("n")
+    register = dedup_customers(customers).alias("o")
+    both = feed.join(register, F.col("o.cid") == F.col("n.cid"), "left")
+    fields = _CUSTOMER_COLUMNS[1:]
+    pairs = both.select(
+        F.col("n.cid").alias("cid"),
+        F.col("o.cid").isNull().alias("is_new"),
+        F.explode(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(c).alias("field"),
+                        F.col(f"o.{c}").cast("string").alias("old_value"),
+                        F.col(f"n.{c}").cast("string").alias("new_value"),
+                        (~F.col(f"o.{c}").eqNullSafe(F.col(f"n.{c}"))).alias("changed"),
+                    )
+                    for c in fields
+                ]
+            )
+        ).alias("change"),
+    )
+    return pairs.where("change.changed").select(
+        "cid", "is_new", "change.field", "change.old_value", "change.new_value"
+    )
+
+
+def current_customer_totals(
+    customers: DataFrame, trans_log: DataFrame, customer_lines: DataFrame, trans_lines: DataFrame
+) -> DataFrame:
+    """``customer_totals`` as of the latest landings: the register with the feed
+    merged in, and the log with the landed transactions it does not hold yet."""
+    register = upsert_customer_register(customers, customer_lines)
+    new_rows = unseen_transactions(trans_log, ingest_trans_lines(trans_lines))
+    log = trans_log.select(*_TRANSACTION_COLUMNS).unionByName(new_rows.select(*_TRANSACTION_COLUMNS))
+    return customer_totals(register, log)
 
 
 def _good_with_shard(lines: DataFrame) -> DataFrame:
@@ -254,3 +305,34 @@ LEFT JOIN late ON late.file_name = l.file_name AND late.line_no = l.line_no
 LEFT JOIN firsts ON firsts.file_name = l.file_name AND firsts.line_no = l.line_no
 GROUP BY 1, 2
 """
+
+REGISTER_CHANGES_SQL = f"""
+WITH n AS (SELECT * FROM ({UPSERT_CUSTOMER_REGISTER_SQL}) WHERE cid IN (
+             SELECT cid FROM ({lines_sql.GOOD_CUSTOMER_LINES_SQL}))),
+o AS (SELECT DISTINCT * FROM customers),
+b AS (SELECT n.cid, o.cid IS NULL AS is_new,
+             o.name AS o_name, n.name AS n_name, o.age AS o_age, n.age AS n_age,
+             o.gender AS o_gender, n.gender AS n_gender, o.country_code AS o_country_code,
+             n.country_code AS n_country_code, o.salary AS o_salary, n.salary AS n_salary
+      FROM n LEFT JOIN o ON o.cid = n.cid)
+SELECT cid, is_new, 'name' AS field, o_name AS old_value, n_name AS new_value FROM b
+  WHERE o_name IS DISTINCT FROM n_name
+UNION ALL SELECT cid, is_new, 'age', CAST(o_age AS VARCHAR), CAST(n_age AS VARCHAR) FROM b
+  WHERE o_age IS DISTINCT FROM n_age
+UNION ALL SELECT cid, is_new, 'gender', o_gender, n_gender FROM b WHERE o_gender IS DISTINCT FROM n_gender
+UNION ALL SELECT cid, is_new, 'country_code', CAST(o_country_code AS VARCHAR), CAST(n_country_code AS VARCHAR)
+  FROM b WHERE o_country_code IS DISTINCT FROM n_country_code
+UNION ALL SELECT cid, is_new, 'salary', CAST(o_salary AS VARCHAR), CAST(n_salary AS VARCHAR)
+  FROM b WHERE o_salary IS DISTINCT FROM n_salary
+"""
+
+CURRENT_CUSTOMER_TOTALS_SQL = f"""
+WITH c AS ({UPSERT_CUSTOMER_REGISTER_SQL}),
+old AS (SELECT DISTINCT tid, cid, trans_total FROM trans_log),
+new AS (SELECT tid, cid, trans_total FROM ({INGEST_TRANS_LINES_SQL}) WHERE tid NOT IN (SELECT tid FROM old)),
+t AS (SELECT * FROM old UNION ALL SELECT * FROM new),
+a AS (SELECT cid, COUNT(*) AS n, SUM(trans_total) AS s FROM t GROUP BY cid)
+SELECT COALESCE(c.cid, a.cid) AS cid, c.name AS name, COALESCE(a.n, 0) AS num_trans,
+       CAST(COALESCE(a.s, 0) AS DECIMAL(22,2)) AS total_sum
+FROM c FULL JOIN a ON c.cid = a.cid
+"""
