@@ -15,7 +15,13 @@ from pyspark.sql import SparkSession
 # Settings every job relies on. AQE re-plans joins from real shuffle sizes
 # (broadcasting a side that turns out small, splitting skewed partitions,
 # coalescing tiny ones); UTC keeps date bucketing independent of the host.
+# Streaming state (every tid seen by the deduplicating streams) lives in
+# RocksDB off the JVM heap, with incremental changelog checkpoints.
 SESSION_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
