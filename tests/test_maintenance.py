@@ -60,3 +60,18 @@ def test_merge_totals_matches_full_recount_and_is_stable(spark, odd):
     full_log = log.unionByName(landing.ingest_trans_lines(lines))
     maintenance.merge_totals(spark, maintenance.stored_totals(spark, f"{work}/t1"), full_log, lines, f"{work}/t2")
     assert normalise(spark.read.parquet(f"{work}/t2").collect()) == normalise(expected.collect())
+
+
+def test_bucketed_log_skips_the_tid_shuffle(spark, odd):
+    import re
+
+    from tillroll.plans import reports
+
+    work = tempfile.mkdtemp(prefix="tillroll-bucketed-")
+    maintenance.write_bucketed_log(read_trans_log(spark, odd), "trans_log_by_tid_test", f"{work}/log", 8)
+    bucketed = spark.table("trans_log_by_tid_test")
+    df = reports.customer_profile(read_customers(spark, odd), bucketed)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert re.findall(r"Exchange hashpartitioning\((\w+)", plan) == ["cid", "cid"]
+    plain = reports.customer_profile(read_customers(spark, odd), read_trans_log(spark, odd))
+    assert normalise(df.collect()) == normalise(plain.collect())

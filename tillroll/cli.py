@@ -182,6 +182,8 @@ def main(argv: list[str] | None = None) -> None:
     dedup.add_argument("--table", choices=["transactions", "customers"], required=True)
     dedup.add_argument("--path", required=True)
     dedup.add_argument("--out", required=True)
+    dedup.add_argument("--table-name", help="store the log as this catalog table, bucketed by tid")
+    dedup.add_argument("--buckets", type=int, default=512)
 
     bench = sub.add_parser("benchmark", help="generate data and time the nine reports")
     bench.add_argument("--work", required=True)
@@ -220,8 +222,12 @@ def main(argv: list[str] | None = None) -> None:
             args.out,
         )
     elif args.command == "dedup":
-        key = "tid" if args.table == "transactions" else "cid"
-        maintenance.write_deduplicated(load_input(spark, args.table, args.path), args.out, key)
+        table = load_input(spark, args.table, args.path)
+        if args.table_name and args.table == "transactions":
+            maintenance.write_bucketed_log(table, args.table_name, args.out, args.buckets)
+        else:
+            key = "tid" if args.table == "transactions" else "cid"
+            maintenance.write_deduplicated(table, args.out, key)
     else:
         for name, lines, seconds in benchmark(spark, args.work, args.customers, args.transactions, args.seed):
             print(f"{name}\t{lines}\t{seconds:.2f}")

@@ -11,7 +11,9 @@ input without changing the result.
   folder; the merge is deterministic, so a rerun writes the same rows.
 * ``merge_totals`` updates stored per-customer totals with landed lines,
   counting each tid once across old and new data.
-* ``write_deduplicated`` writes the log or the register without copies.
+* ``write_deduplicated`` writes the log or the register without copies;
+  ``write_bucketed_log`` stores the log bucketed by tid for shuffle-free
+  deduplication in later jobs.
 
 With ``strict=True`` a job fails when any input line is bad, after writing
 the quarantine so the lines can be inspected.
@@ -106,5 +108,23 @@ def write_deduplicated(table: DataFrame, out_path: str, key: str) -> None:
     deduped.write.mode("errorifexists").parquet(out_path)
 
 
+def write_bucketed_log(trans: DataFrame, table_name: str, path: str, buckets: int) -> None:
+    """Store the deduplicated log as a catalog table bucketed and sorted by tid.
+
+    Reading it back with ``spark.table(table_name)`` lets every per-customer
+    job skip its largest shuffle: the deduplication on tid is satisfied by
+    the bucket layout, and only pre-aggregated per-customer rows are
+    exchanged. Choose ``buckets`` so that one bucket file is a few hundred MB.
+    """
+    (
+        dedup_transactions(trans)
+        .write.bucketBy(buckets, "tid")
+        .sortBy("tid")
+        .option("path", path)
+        .mode("errorifexists")
+        .saveAsTable(table_name)
+    )
+
+
 def stored_totals(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select("cid", "num_trans", F.col("total_sum").cast("decimal(22,2)"), "min_items")
