@@ -17,7 +17,11 @@ def spark():
     builder = SparkSession.builder.master("local[4]").appName("tillroll-tests")
     for key, value in SESSION_DEFAULTS.items():
         builder = builder.config(key, value)
-    session = builder.config("spark.sql.shuffle.partitions", "8").getOrCreate()
+    session = (
+        builder.config("spark.sql.shuffle.partitions", "8")
+        .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="tillroll-test-warehouse-"))
+        .getOrCreate()
+    )
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tillroll-test-checkpoints-"))
