@@ -143,3 +143,13 @@ def test_register_changes_lists_changed_and_new_fields(spark):
         (3, True, "name", None, "New"),
         (3, True, "salary", None, "1.00"),
     ]
+
+
+def test_carriage_return_inside_a_field_is_not_a_number(spark):
+    # Made-up lines: only one trailing CR is removed, so the second stays in the field.
+    rows = [("f", 1, TS, "0\r\r"), ("f", 2, TS, "7,1,2.50 \r,1,x"), ("f", 3, TS, "8,1,2.50,1,x\r")]
+    df = spark.createDataFrame(rows, schemas.TRANS_LINES)
+    parsed = {r.line_no: (r.tid, r.trans_total) for r in lines.parse_trans_lines(df).collect()}
+    assert parsed == {1: (None, None), 2: (7, None), 3: (8, D("2.50"))}
+    bad = {r.line_no: r.reason for r in lines.quarantine_trans_lines(df).collect()}
+    assert bad == {1: "field_count", 2: "bad_number"}

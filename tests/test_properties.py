@@ -3,7 +3,7 @@
 import re
 from decimal import ROUND_HALF_UP, Decimal
 
-from hypothesis import given, settings
+from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
 
 from tillroll import schemas
@@ -14,7 +14,7 @@ cents = st.integers(min_value=-(10**15), max_value=10**15)
 counts = st.integers(min_value=1, max_value=10**12)
 
 
-@settings(max_examples=4, deadline=None)
+@settings(max_examples=4, deadline=None, phases=[Phase.explicit, Phase.reuse, Phase.generate])
 @given(st.lists(st.tuples(cents, counts), min_size=50, max_size=50))
 def test_rounded_mean_matches_decimal(spark, pairs):
     rows = [(Decimal(c) / 100, n) for c, n in pairs]
@@ -78,7 +78,7 @@ def model(line):
     return (None if blank else tuple(parsed)), reason
 
 
-@settings(max_examples=4, deadline=None)
+@settings(max_examples=4, deadline=None, phases=[Phase.explicit, Phase.reuse, Phase.generate])
 @given(st.lists(line_text, min_size=200, max_size=200))
 def test_trans_line_parsing_matches_model(spark, texts):
     import datetime

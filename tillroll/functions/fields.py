@@ -10,10 +10,12 @@ including a value that overflows its type, does not parse.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-MONEY_PATTERN = r"^[+-]?[0-9]+(\.[0-9]{1,2})?$"
-BLANK_PATTERN = r"^[ \t\r]*$"
-_EDGE_SPACE = r"^[ \t]+|[ \t]+$"
+# Patterns end in \z, the very end of the text: Java's $ would also match before
+# a final line terminator, accepting a field such as "12\r" as a number.
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
+MONEY_PATTERN = r"^[+-]?[0-9]+(\.[0-9]{1,2})?\z"
+BLANK_PATTERN = r"^[ \t\r]*\z"
+_EDGE_SPACE = r"^[ \t]+|[ \t]+\z"
 
 
 def _col(c: Column | str) -> Column:
