@@ -2,7 +2,6 @@
 
 from decimal import Decimal as D
 
-from pyspark.sql import functions as F
 
 from tillroll.functions import age_band, double_text, rounded_mean
 

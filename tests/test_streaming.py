@@ -8,7 +8,6 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tillroll import schemas
 from tillroll.operators.activity import per_customer_aggregate
 from tillroll.operators.dedup import dedup_transactions
 from tillroll.plans import landing, reports
