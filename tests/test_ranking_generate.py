@@ -49,3 +49,18 @@ def test_hot_key_split_equals_plain_join(spark):
         got = sorted(map(tuple, join_splitting_hot_keys(big, small, "cid", how).collect()), key=repr)
         want = sorted(map(tuple, big.join(small, "cid", how).collect()), key=repr)
         assert got == want, how
+
+
+def test_fill_forward_matches_a_window_with_a_hot_group(spark):
+    # Group 0 holds a third of the rows; values appear sparsely.
+    df = spark.range(0, 3000, numPartitions=5).select(
+        F.col("id"),
+        F.when(F.col("id") % 3 == 0, F.lit(0)).otherwise(F.col("id") % 7).alias("g"),
+        F.when(F.col("id") % 97 == 0, F.col("id")).alias("v"),
+    )
+    from tillroll.operators.ranking import fill_forward
+
+    got = {r.id: r.f for r in fill_forward(df, ["g", "id"], "v", "f").collect()}
+    w = Window.orderBy("g", "id").rowsBetween(Window.unboundedPreceding, 0)
+    exact = {r.id: r.f for r in df.select("id", F.last("v", ignorenulls=True).over(w).alias("f")).collect()}
+    assert got == exact

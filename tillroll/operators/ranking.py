@@ -1,11 +1,15 @@
-"""Consecutive ranks over a global order, without a single-partition window.
-
-``row_number()`` over an unpartitioned window moves every row into one task.
-Instead the rows are range-partitioned by the sort (Spark samples the keys,
-so a heavily repeated leading key is still split by the following keys),
-numbered inside each partition, and shifted by the number of rows in all
-earlier partitions. The offset table has one row per partition, so its
-size is bounded by the partition count and it is broadcast safely.
+"""Computations over one global order without a single-partition window.
+
+``row_number()`` or ``last()`` over an unpartitioned window moves every row
+into one task. Instead the rows are range-partitioned by the sort (Spark
+samples the keys, so a heavily repeated leading key is still split by the
+following keys), each partition is processed on its own, and whatever has
+to flow across partition boundaries (a row count, the last value seen) is
+carried through a table with one row per partition. That table's size is
+bounded by the partition count, so it is broadcast safely.
+
+The ordered rows are checkpointed to the shared checkpoint folder so that
+the per-partition pass and the carry see the same partitioning.
 """
 
 from __future__ import annotations
@@ -20,22 +24,26 @@ from tillroll.session import checkpoint_root
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33 bits
 
 
-def sequential_rank(df: DataFrame, order_by: Sequence[Column | str], name: str) -> DataFrame:
-    """Add ``name``: 1-based position of each row in ``order_by`` order.
-
-    The order must be total (include a unique column last) for the ranks to
-    be deterministic. The ordered rows are checkpointed to the shared
-    checkpoint folder so that counting and numbering see the same
-    partitioning.
-    """
+def _ordered(df: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
+    """Rows sorted globally, with their partition (_part) and position (_position), checkpointed."""
     checkpoint_root(df.sparkSession)
     ordered = (
         df.orderBy(*order_by)
         .withColumn("_position", F.monotonically_increasing_id())
         .checkpoint(eager=True)
     )
-    part = F.shiftright("_position", _ROW_BITS)
-    counts = ordered.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_rows"))
+    return ordered.withColumn("_part", F.shiftright("_position", _ROW_BITS))
+
+
+def sequential_rank(df: DataFrame, order_by: Sequence[Column | str], name: str) -> DataFrame:
+    """Add ``name``: 1-based position of each row in ``order_by`` order.
+
+    The order must be total (include a unique column last) for the ranks to
+    be deterministic. Rows are numbered inside their range partition and
+    shifted by the number of rows in all earlier partitions.
+    """
+    ordered = _ordered(df, order_by)
+    counts = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
     offsets = counts.select(
         "_part",
         F.coalesce(
@@ -45,8 +53,37 @@ def sequential_rank(df: DataFrame, order_by: Sequence[Column | str], name: str)
     )
     within = F.col("_position").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
     return (
-        ordered.withColumn("_part", part)
-        .join(F.broadcast(offsets), "_part")
+        ordered.join(F.broadcast(offsets), "_part")
         .withColumn(name, (F.col("_offset") + within + 1).cast("bigint"))
         .drop("_part", "_offset", "_position")
     )
+
+
+def fill_forward(df: DataFrame, order_by: Sequence[Column | str], value: str, name: str) -> DataFrame:
+    """Add ``name``: the last non-null ``value`` at or before each row in ``order_by`` order.
+
+    ``value`` may be a struct, so a caller can carry a group key along and
+    discard fills that come from another group. The fill inside a partition
+    is a window over that partition only; the value entering each partition
+    is the last non-null value of the partitions before it.
+    """
+    ordered = _ordered(df, order_by)
+    inside = Window.partitionBy("_part").orderBy("_position").rowsBetween(Window.unboundedPreceding, 0)
+    filled = ordered.withColumn("_inside", F.last(value, ignorenulls=True).over(inside))
+    lasts = (
+        ordered.where(F.col(value).isNotNull())
+        .groupBy("_part")
+        .agg(F.max_by(value, "_position").alias("_last"))
+    )
+    parts = ordered.select("_part").distinct()
+    carry = parts.join(lasts, "_part", "left").select(
+        "_part",
+        F.last("_last", ignorenulls=True)
+        .over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
+        .alias("_carry"),
+    )
+    return (
+        filled.join(F.broadcast(carry), "_part", "left")
+        .withColumn(name, F.coalesce("_inside", "_carry"))
+        .drop("_part", "_position", "_inside", "_carry")
+    )

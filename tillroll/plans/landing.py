@@ -15,6 +15,7 @@ from tillroll.operators.activity import merge_activity, per_customer_aggregate
 from tillroll.plans.reports import customer_totals
 from tillroll.operators import lines as lines_sql
 from tillroll.operators.dedup import dedup_customers
+from tillroll.operators.ranking import fill_forward
 from tillroll.session import checkpoint_root
 from tillroll.operators.lines import (
     TRANSACTION_LAYOUT,
@@ -121,19 +122,17 @@ def late_trans_lines(lines: DataFrame) -> DataFrame:
     Per shard and landing time the largest tid is computed (one row per
     landed file time, not per line). A line is late when its tid is below
     the largest tid of strictly earlier landings. Its delay is measured from
-    the earliest landing holding a larger tid, found by an interval lookup:
-    the landings where the running maximum rises split the tid axis into
-    disjoint ranges ``[low, high)``, each owned by the landing that first
-    exceeded it. The lookup is an equi-join on (shard, tid bucket), with the
-    bucket width per shard chosen so that ranges span about one bucket on
-    average; it never pairs a line with every landing of its shard.
+    the earliest landing holding a larger tid: the landings where the
+    running maximum rises form an increasing step function, and the answer
+    is the first rise whose maximum exceeds the line's tid. That is an as-of
+    lookup: late lines and rises are sorted together by (shard, tid), and
+    each line takes the nearest following rise (``fill_forward`` over the
+    reversed order), so no line is ever paired with several landings.
     """
     good = _good_with_shard(lines)
-    landings = good.groupBy("shard", "loaded_at").agg(
-        F.max("tid").alias("max_tid"), F.min("tid").alias("min_tid")
-    )
+    landings = good.groupBy("shard", "loaded_at").agg(F.max("tid").alias("max_tid"))
     earlier = Window.partitionBy("shard").orderBy("loaded_at").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per landed file time; checkpointed so the branches below reuse it
+    # One row per landed file time; checkpointed so both uses below share it
     # instead of re-reading and re-parsing the feed.
     checkpoint_root(lines.sparkSession)
     landings = landings.withColumn("prior_max", F.max("max_tid").over(earlier)).checkpoint(eager=True)
@@ -141,41 +140,37 @@ def late_trans_lines(lines: DataFrame) -> DataFrame:
     late = good.join(landings.select("shard", "loaded_at", "prior_max"), ["shard", "loaded_at"]).where(
         F.col("tid") < F.col("prior_max")
     )
+    rises = landings.where(F.col("prior_max").isNull() | (F.col("max_tid") > F.col("prior_max")))
 
-    # Landings where the running maximum rises own the tid range [low, high).
-    shard_low = landings.groupBy("shard").agg(F.min("min_tid").alias("shard_min"))
-    rises = (
-        landings.where(F.col("prior_max").isNull() | (F.col("max_tid") > F.col("prior_max")))
-        .join(shard_low, "shard")
-        .select(
+    # Sorted by (shard, key, kind) descending, a line's nearest following rise
+    # (greater maximum, same shard) is the last rise seen before it; at equal
+    # keys lines sort first in this order, so a rise equal to the tid is skipped.
+    events = late.select(
+        "shard",
+        F.col("tid").alias("key"),
+        F.lit(1).alias("kind"),
+        "file_name",
+        "line_no",
+        "tid",
+        "loaded_at",
+        F.lit(None).cast("struct<shard:string,at:timestamp>").alias("rise"),
+    ).unionByName(
+        rises.select(
             "shard",
-            F.col("loaded_at").alias("first_larger_at"),
-            F.coalesce(F.col("prior_max"), F.col("shard_min")).alias("low"),
-            F.col("max_tid").alias("high"),
-            "shard_min",
+            F.col("max_tid").alias("key"),
+            F.lit(0).alias("kind"),
+            F.lit(None).cast("string").alias("file_name"),
+            F.lit(None).cast("bigint").alias("line_no"),
+            F.lit(None).cast("bigint").alias("tid"),
+            F.lit(None).cast("timestamp").alias("loaded_at"),
+            F.struct(F.col("shard").alias("shard"), F.col("loaded_at").alias("at")).alias("rise"),
         )
     )
-    widths = rises.groupBy("shard").agg(
-        F.greatest(
-            F.lit(1).cast("bigint"),
-            F.ceil((F.max("high") - F.min("low") + 1) / F.count(F.lit(1))).cast("bigint"),
-        ).alias("width")
-    )
-    rises = rises.join(widths, "shard")
-    base = F.col("shard_min")
-    first_bucket = F.floor((F.col("low") - base) / F.col("width"))
-    last_bucket = F.floor((F.col("high") - 1 - base) / F.col("width"))
-    ranges = rises.select(
-        "shard", "first_larger_at", "low", "high",
-        F.explode(F.sequence(first_bucket, last_bucket)).alias("bucket"),
-    )
-    probe = late.join(shard_low, "shard").join(widths, "shard").withColumn(
-        "bucket", F.floor((F.col("tid") - base) / F.col("width"))
-    )
-    matched = probe.join(ranges, ["shard", "bucket"]).where(
-        (F.col("tid") >= F.col("low")) & (F.col("tid") < F.col("high"))
+    order = [F.col("shard").desc(), F.col("key").desc(), F.col("kind").desc()]
+    matched = fill_forward(events, order, "rise", "next_rise").where(
+        (F.col("kind") == 1) & (F.col("next_rise.shard") == F.col("shard"))
     )
-    delay = F.floor((F.unix_micros("loaded_at") - F.unix_micros("first_larger_at")) / 1_000_000)
+    delay = F.floor((F.unix_micros("loaded_at") - F.unix_micros(F.col("next_rise.at"))) / 1_000_000)
     return matched.select(
         "file_name", "line_no", "tid", "loaded_at", delay.cast("bigint").alias("delay_seconds")
     )
