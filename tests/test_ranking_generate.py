@@ -64,3 +64,23 @@ def test_fill_forward_matches_a_window_with_a_hot_group(spark):
     w = Window.orderBy("g", "id").rowsBetween(Window.unboundedPreceding, 0)
     exact = {r.id: r.f for r in df.select("id", F.last("v", ignorenulls=True).over(w).alias("f")).collect()}
     assert got == exact
+
+
+def test_skew_safe_lookup_takes_both_routes(spark, monkeypatch, data_root):
+    import os
+
+    from tillroll.operators import lookup
+    from tillroll.operators.dedup import transaction_facts
+    from tillroll.sources.tables import read_customers, read_trans_log
+
+    d = os.path.join(data_root, "odd")
+    customers, trans = read_customers(spark, d), read_trans_log(spark, d)
+    facts = transaction_facts(trans)
+    plain = sorted(map(tuple, lookup.with_customer(facts, customers, ["name"], "left").collect()), key=repr)
+    small = lookup.with_customer(facts, customers, ["name"], "left", skew_safe=True)
+    assert "BroadcastHashJoin" in small._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, small.collect()), key=repr) == plain
+    monkeypatch.setattr(lookup, "BROADCAST_ROW_LIMIT", 0)
+    split = lookup.with_customer(facts, customers, ["name"], "left", skew_safe=True, hot_from=trans)
+    assert "Union" in split._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, split.collect()), key=repr) == plain

@@ -14,28 +14,58 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillroll.operators.dedup import dedup_customers
 from tillroll.operators.skew import join_splitting_hot_keys
 
 
+# Largest customer table copied to every task, in rows (a row is a few dozen bytes).
+BROADCAST_ROW_LIMIT = 500_000
+
+
+def checked_broadcast(
+    df: DataFrame, max_rows: int | None = None, rows_of: DataFrame | None = None
+) -> DataFrame | None:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows
+    (default ``BROADCAST_ROW_LIMIT``), else None.
+
+    ``rows_of`` is a table whose row count bounds ``df``'s (for instance the
+    raw table ``df`` deduplicates, whose count Parquet answers from metadata).
+    """
+    limit = BROADCAST_ROW_LIMIT if max_rows is None else max_rows
+    bound = (rows_of if rows_of is not None else df).count()
+    return F.broadcast(df) if bound <= limit else None
+
+
+def broadcast_if_small(df: DataFrame, rows_of: DataFrame | None = None) -> DataFrame:
+    """``df`` with a broadcast mark when its row count is within the limit, else unchanged."""
+    small = checked_broadcast(df, rows_of=rows_of)
+    return small if small is not None else df
+
+
 def with_customer(
     rows: DataFrame,
     customers: DataFrame,
     columns: Sequence[str],
     how: str = "left",
-    split_hot_keys: bool = False,
+    skew_safe: bool = False,
     hot_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join distinct customers' ``columns`` onto ``rows`` by ``cid``.
 
-    With ``split_hot_keys`` (for row-level joins of the log, where one
-    customer may hold a large share of the rows) hot customers are joined
-    through a bounded broadcast and null cids bypass the join; see
-    ``operators.skew``. ``hot_from`` is the table to count hot customers
-    on, when cheaper than ``rows``.
+    With ``skew_safe`` (for row-level joins of the log, where one customer
+    may hold a large share of the rows) the register is broadcast when its
+    row count is within ``BROADCAST_ROW_LIMIT`` -- a broadcast join cannot be
+    skewed -- and otherwise hot customers are joined through a bounded
+    broadcast while null cids bypass the join (see ``operators.skew``).
+    ``hot_from`` is the table to count hot customers on, when cheaper than
+    ``rows``.
     """
     register = dedup_customers(customers, columns)
-    if split_hot_keys:
+    if skew_safe:
+        small = checked_broadcast(register, rows_of=customers)
+        if small is not None:
+            return rows.join(small, "cid", how)
         return join_splitting_hot_keys(rows, register, "cid", how, hot_from=hot_from)
     return rows.join(register, "cid", how)

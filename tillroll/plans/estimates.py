@@ -32,7 +32,7 @@ def approx_country_stats(customers: DataFrame, trans: DataFrame, rsd: float = 0.
     standard deviation.
     """
     located = with_customer(
-        trans.select("cid", "trans_total"), customers, ["country_code"], "left", split_hot_keys=True
+        trans.select("cid", "trans_total"), customers, ["country_code"], "left", skew_safe=True
     )
     return located.groupBy("country_code").agg(
         F.approx_count_distinct("cid", rsd).alias("num_customers"),
@@ -49,7 +49,7 @@ def approx_amount_quantiles(customers: DataFrame, trans: DataFrame, accuracy: in
     n / ``accuracy``. ``num_amounts`` is exact.
     """
     facts = transaction_facts(trans, with_cid_only=True).select("cid", "trans_total")
-    joined = with_customer(facts, customers, ["age", "gender"], "inner", split_hot_keys=True, hot_from=trans)
+    joined = with_customer(facts, customers, ["age", "gender"], "inner", skew_safe=True, hot_from=trans)
     banded = joined.withColumn("age_range", age_band("age"))
     grouped = banded.groupBy("age_range", "gender").agg(
         F.count("trans_total").alias("num_amounts"),

@@ -19,11 +19,7 @@ from tillroll.functions.fields import parse_number as parse_number_field
 from tillroll.operators import lines as _lines_sql
 from tillroll.operators.activity import customer_activity
 from tillroll.operators.dedup import dedup_customers, transaction_facts
-from tillroll.operators.lookup import with_customer
-
-# Largest customer table broadcast to every task by the broadcast joins, in rows.
-BROADCAST_ROW_LIMIT = 2_000_000
-
+from tillroll.operators.lookup import broadcast_if_small, with_customer
 
 # Projections and filters -------------------------------------------------------------
 
@@ -75,25 +71,16 @@ def join_left_outer(customers: DataFrame, trans: DataFrame) -> DataFrame:
     return dedup_customers(customers, ["name", "salary"]).join(_counts(trans), "cid", "left")
 
 
-def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``df`` marked for broadcast only when it has at most ``max_rows`` rows.
-
-    The count is taken first, so the broadcast side has a proven size;
-    above the limit the join is left to the optimizer (a shuffle join).
-    """
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def join_broadcast(customers: DataFrame, trans: DataFrame) -> DataFrame:
     """Each distinct transaction of a registered customer with its country, the
-    register copied to every task when small enough."""
-    register = checked_broadcast(dedup_customers(customers, ["country_code"]))
+    register copied to every task when its row count is within the limit."""
+    register = broadcast_if_small(dedup_customers(customers, ["country_code"]), rows_of=customers)
     return transaction_facts(trans, with_cid_only=True).join(register, "cid", "inner")
 
 
 def join_broadcast_left(customers: DataFrame, trans: DataFrame) -> DataFrame:
     """As ``join_broadcast`` but keeping transactions without a known customer."""
-    register = checked_broadcast(dedup_customers(customers, ["country_code"]))
+    register = broadcast_if_small(dedup_customers(customers, ["country_code"]), rows_of=customers)
     return transaction_facts(trans).join(register, "cid", "left")
 
 
@@ -148,7 +135,7 @@ def agg_avg(trans: DataFrame) -> DataFrame:
 
 def agg_count_distinct(customers: DataFrame, trans: DataFrame) -> DataFrame:
     """Exact distinct buyers per country (two-level aggregate planned by Spark)."""
-    located = with_customer(trans.select("cid"), customers, ["country_code"], "left", split_hot_keys=True)
+    located = with_customer(trans.select("cid"), customers, ["country_code"], "left", skew_safe=True)
     return located.groupBy("country_code").agg(F.count_distinct("cid").alias("num_customers"))
 
 

@@ -36,7 +36,7 @@ def transactions_with_customer(customers: DataFrame, trans: DataFrame) -> DataFr
     """Every distinct transaction with its customer's attributes (null when unknown)."""
     facts = transaction_facts(trans)
     attributes = ["name", "age", "gender", "country_code", "salary"]
-    return with_customer(facts, customers, attributes, "left", split_hot_keys=True, hot_from=trans).select(
+    return with_customer(facts, customers, attributes, "left", skew_safe=True, hot_from=trans).select(
         "tid", "cid", "trans_total", "trans_num_items", "name", "age", "gender", "country_code", "salary"
     )
 
@@ -107,7 +107,7 @@ WHERE cid NOT IN (SELECT cid FROM t WHERE cid IS NOT NULL)
 def orphan_transactions(customers: DataFrame, trans: DataFrame) -> DataFrame:
     """Distinct transactions whose cid is null or not a registered customer."""
     return with_customer(
-        transaction_facts(trans), customers, [], "left_anti", split_hot_keys=True, hot_from=trans
+        transaction_facts(trans), customers, [], "left_anti", skew_safe=True, hot_from=trans
     ).select(
         "tid", "cid", "trans_total", "trans_num_items"
     )
