@@ -126,4 +126,8 @@ def test_replayed_batch_does_not_duplicate(spark):
     write(df, 0)
     write(df, 0)
     write(spark.createDataFrame([(1, 11)], "k long, v long"), 1)
-    assert sorted(map(tuple, latest_rows(spark, path, ["k"], ["v"]).collect())) == [(1, 11), (2, 20)]
+    schema = "k long, v long"
+    from pyspark.sql.types import StructType
+
+    struct = StructType.fromDDL(schema)
+    assert sorted(map(tuple, latest_rows(spark, path, ["k"], struct).collect())) == [(1, 11), (2, 20)]

@@ -149,6 +149,8 @@ def customer_spend_segments(customers: DataFrame, trans: DataFrame, k: int = 4,
     checkpoint_root(customers.sparkSession)
     points = spend_features(customers, trans).select("cid", *SEGMENT_FEATURES).dropna()
     scaled = _standardised(points, SEGMENT_FEATURES).checkpoint(eager=True)
+    if scaled.isEmpty():
+        return scaled.select("cid", F.lit(0).cast("int").alias("segment"))
     return kmeans_fixed_point(scaled, k, SEGMENT_FEATURES, seed)
 
 

@@ -279,7 +279,7 @@ def _checks_table(counters: DataFrame, names: list[str]) -> DataFrame:
 
 
 def _flag(condition) -> F.Column:
-    return F.sum(F.when(condition, 1).otherwise(0)).cast("bigint")
+    return F.count(F.when(condition, 1))
 
 
 TRANS_LOG_CHECKS = [

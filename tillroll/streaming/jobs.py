@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from tillroll import schemas
 from tillroll.functions import age_band, rounded_mean, zero_if_null
@@ -30,6 +31,35 @@ from tillroll.streaming.tables import (
 )
 
 
+# Columns of the running results the streams write per batch.
+CUSTOMER_TOTALS_SCHEMA = StructType(
+    [
+        StructField("cid", LongType()),
+        StructField("num_trans", LongType()),
+        StructField("amount_sum", schemas.MONEY_SUM),
+        StructField("min_items", IntegerType()),
+    ]
+)
+COUNTRY_EXTREMES_SCHEMA = StructType(
+    [
+        StructField("country_code", IntegerType()),
+        StructField("cid", LongType()),
+        StructField("min_total", schemas.MONEY),
+        StructField("max_total", schemas.MONEY),
+    ]
+)
+AGE_GENDER_SCHEMA = StructType(
+    [
+        StructField("age_range", StringType()),
+        StructField("gender", StringType()),
+        StructField("amount_sum", schemas.MONEY_SUM),
+        StructField("num_amounts", LongType()),
+        StructField("min_total", schemas.MONEY),
+        StructField("max_total", schemas.MONEY),
+    ]
+)
+
+
 # Deduplicated log -------------------------------------------------------------------
 
 
@@ -80,7 +110,7 @@ def run_customer_totals(
 
 
 def read_customer_totals(spark: SparkSession, out: str) -> DataFrame:
-    latest = latest_rows(spark, out, ["cid"], ["num_trans", "amount_sum", "min_items"])
+    latest = latest_rows(spark, out, ["cid"], CUSTOMER_TOTALS_SCHEMA)
     return latest.select("cid", "num_trans", zero_if_null("amount_sum").alias("total_sum"), "min_items")
 
 
@@ -110,7 +140,7 @@ def run_country_stats(
 
 
 def read_country_stats(spark: SparkSession, out: str) -> DataFrame:
-    latest = latest_rows(spark, out, ["country_code", "cid"], ["min_total", "max_total"])
+    latest = latest_rows(spark, out, ["country_code", "cid"], COUNTRY_EXTREMES_SCHEMA)
     return latest.groupBy("country_code").agg(
         F.count("cid").alias("num_customers"),
         F.min("min_total").alias("min_total"),
@@ -144,9 +174,7 @@ def run_age_gender_stats(
 
 
 def read_age_gender_stats(spark: SparkSession, out: str) -> DataFrame:
-    latest = latest_rows(
-        spark, out, ["age_range", "gender"], ["amount_sum", "num_amounts", "min_total", "max_total"]
-    )
+    latest = latest_rows(spark, out, ["age_range", "gender"], AGE_GENDER_SCHEMA)
     return latest.select(
         "age_range",
         "gender",

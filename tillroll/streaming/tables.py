@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 BATCH_COLUMN = "batch"
 
@@ -72,16 +72,29 @@ def run_to_end(query: StreamingQuery) -> None:
     query.awaitTermination()
 
 
-def latest_rows(spark: SparkSession, path: str, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Per key, the values written by the latest batch of a versioned table."""
-    table = spark.read.parquet(path)
+def _read_versioned(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """All rows of a versioned table with their batch id; empty when nothing was written yet."""
+    full = StructType([*schema.fields, StructField(BATCH_COLUMN, LongType())])
+    try:
+        return spark.read.schema(full).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], full)
+
+
+def latest_rows(spark: SparkSession, path: str, keys: Sequence[str], schema: StructType) -> DataFrame:
+    """Per key, the values written by the latest batch of a versioned table.
+
+    ``schema`` lists the key and value columns the batches wrote.
+    """
+    columns = [f.name for f in schema.fields if f.name not in keys]
+    table = _read_versioned(spark, path, schema)
     latest = table.groupBy(*keys).agg(F.max(F.struct(BATCH_COLUMN, *columns)).alias("_latest"))
     return latest.select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in columns])
 
 
 def all_rows(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Every row of an append-only versioned table, without the batch column."""
-    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+    return _read_versioned(spark, path, schema).select(*schema.fieldNames())
 
 
 def rows_before(spark: SparkSession, path: str, batch_id: int, columns: Sequence[str]) -> DataFrame | None:
@@ -93,6 +106,6 @@ def rows_before(spark: SparkSession, path: str, batch_id: int, columns: Sequence
     return table.where(F.col(BATCH_COLUMN) < batch_id).select(*columns)
 
 
-def compact(spark: SparkSession, path: str, keys: Sequence[str], columns: Sequence[str], target: str) -> None:
+def compact(spark: SparkSession, path: str, keys: Sequence[str], schema: StructType, target: str) -> None:
     """Write the latest row per key of a versioned table as one snapshot folder."""
-    latest_rows(spark, path, keys, columns).write.mode("errorifexists").parquet(target)
+    latest_rows(spark, path, keys, schema).write.mode("errorifexists").parquet(target)
