@@ -1,23 +1,24 @@
 """Named jobs over a data folder.
 
 Each function takes a session and a folder holding ``<table>.parquet`` files
-and returns the job's result as a lazy DataFrame; nothing is collected.
-The command-line entry (``python -m tillroll``) runs the same jobs on given
-input paths and writes their reports.
+and returns the job's result as a DataFrame for the caller to collect or
+write. Most are lazy plans; jobs that checkpoint ordered data, run a stream
+to the end, write and read back text, or size a broadcast do that work
+before returning. The command-line entry (``python -m tillroll``) runs the
+same plans on given input paths and writes their reports.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll import cli
 from tillroll.operators import activity, dedup, lines
 from tillroll.plans import estimates, landing, models, operations, reports, summaries, text_reports
-from tillroll.sinks.text import delimited_lines, write_lines
-from tillroll.sources import text as text_sources
-from tillroll.streaming import jobs as streams
-from tillroll import cli
 from tillroll.session import fresh_work_dir
+from tillroll.sinks.text import delimited_lines, write_lines
 from tillroll.sources import adapt
+from tillroll.sources import text as text_sources
 from tillroll.sources.tables import (
     read_bench_customer,
     read_bench_orders,
@@ -27,6 +28,7 @@ from tillroll.sources.tables import (
     read_trans_log,
     table_path,
 )
+from tillroll.streaming import jobs as streams
 
 
 def customers_in_age_range(spark: SparkSession, data_dir: str) -> DataFrame:
