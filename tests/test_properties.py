@@ -99,3 +99,57 @@ def test_trans_line_parsing_matches_model(spark, texts):
                 None if v is None else (Decimal(v) if k < 4 else v) for k, v in enumerate(want_row)
             ), t
         assert reasons.get(i) == want_reason, t
+
+
+CUSTOMER_LIMITS = {
+    0: (INT, -(2**63), 2**63 - 1),
+    2: (INT, -(2**31), 2**31 - 1),
+    4: (INT, -(2**31), 2**31 - 1),
+    5: (MONEY, Decimal("-9999999999.99"), Decimal("9999999999.99")),
+}
+
+
+def customer_model(line):
+    """Expected (parsed row or None for a blank line, rejection reason) of a register line."""
+    blank = re.fullmatch(r"[ \t\r]*", line) is not None
+    body = line[:-1] if line.endswith("\r") else line
+    f = body.split(",")
+    parsed = []
+    for i in range(6):
+        v = f[i] if i < len(f) else None
+        if v is None or v == "":
+            parsed.append(None)
+        elif i in CUSTOMER_LIMITS:
+            parsed.append(_number(v, *CUSTOMER_LIMITS[i]))
+        else:
+            parsed.append(v)
+    if blank:
+        reason = "blank"
+    elif len(f) != 6:
+        reason = "field_count"
+    elif f[0] == "":
+        reason = "missing_id"
+    elif any(f[i] != "" and _number(f[i], *CUSTOMER_LIMITS[i]) is None for i in CUSTOMER_LIMITS):
+        reason = "bad_number"
+    else:
+        reason = None
+    return (None if blank else tuple(parsed)), reason
+
+
+@settings(max_examples=4, deadline=None, phases=[Phase.explicit, Phase.reuse, Phase.generate])
+@given(st.lists(line_text, min_size=200, max_size=200))
+def test_customer_line_parsing_matches_model(spark, texts):
+    rows = [("f", i, t) for i, t in enumerate(texts)]
+    df = spark.createDataFrame(rows, schemas.CUSTOMER_LINES)
+    parsed = {r.line_no: tuple(r)[2:] for r in lines.parse_customer_lines(df).collect()}
+    reasons = {r.line_no: r.reason for r in lines.quarantine_customer_lines(df).collect()}
+    numeric = set(CUSTOMER_LIMITS)
+    for i, t in enumerate(texts):
+        want_row, want_reason = customer_model(t)
+        got = parsed.get(i)
+        if want_row is None:
+            assert got is None, t
+        else:
+            norm = [None if v is None else (Decimal(v) if k in numeric else v) for k, v in enumerate(got)]
+            assert norm == [None if v is None else v for v in want_row], t
+        assert reasons.get(i) == want_reason, t
