@@ -75,3 +75,19 @@ def test_bucketed_log_skips_the_tid_shuffle(spark, odd):
     assert re.findall(r"Exchange hashpartitioning\((\w+)", plan) == ["cid", "cid"]
     plain = reports.customer_profile(read_customers(spark, odd), read_trans_log(spark, odd))
     assert normalise(df.collect()) == normalise(plain.collect())
+
+
+def test_command_line_commands(spark, odd):
+    from tillroll import cli
+
+    work = tempfile.mkdtemp(prefix="tillroll-cli-")
+    cli.main(["dedup", "--table", "transactions", "--path", f"{odd}/trans_log.parquet", "--out", f"{work}/log"])
+    cli.main(["ingest", "--trans-lines", f"{odd}/trans_lines.parquet", "--log", f"{work}/log", "--quarantine", f"{work}/q"])
+    cli.main(["ingest", "--trans-lines", f"{odd}/trans_lines.parquet", "--log", f"{work}/log", "--quarantine", f"{work}/q"])
+    logged = spark.read.parquet(f"{work}/log")
+    assert logged.count() == logged.select("tid").distinct().count() == 20000 + 1988
+    cli.main(["run", "least_active_report", "--customers", f"{odd}/customers.parquet",
+              "--transactions", f"{work}/log", "--out", f"{work}/least"])
+    assert len(spark.read.text(f"{work}/least").collect()) == 1
+    with pytest.raises(SystemExit):
+        cli.main(["run", "no_such_job", "--out", f"{work}/x"])

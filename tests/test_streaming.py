@@ -131,3 +131,15 @@ def test_replayed_batch_does_not_duplicate(spark):
 
     struct = StructType.fromDDL(schema)
     assert sorted(map(tuple, latest_rows(spark, path, ["k"], struct).collect())) == [(1, 11), (2, 20)]
+
+
+def test_landing_monitor_stream_restarts(spark, odd_dir):
+    lines = read_trans_lines(spark, odd_dir)
+    pdf = lines.toPandas().sort_values(["loaded_at", "file_name", "line_no"])
+    work = _stream_twice(
+        spark, pdf, LINES_ARROW,
+        lambda src, w: streams.run_land_trans_lines(spark, src, f"{w}/landed", f"{w}/ck", max_files_per_trigger=1),
+    )
+    assert normalise(streams.read_daily_landing_summary(spark, f"{work}/landed").collect()) == normalise(
+        landing.daily_landing_summary(lines).collect()
+    )
