@@ -80,7 +80,21 @@ def test_skew_safe_lookup_takes_both_routes(spark, monkeypatch, data_root):
     small = lookup.with_customer(facts, customers, ["name"], "left", skew_safe=True)
     assert "BroadcastHashJoin" in small._jdf.queryExecution().executedPlan().toString()
     assert sorted(map(tuple, small.collect()), key=repr) == plain
-    monkeypatch.setattr(lookup, "BROADCAST_ROW_LIMIT", 0)
+    monkeypatch.setattr(lookup, "BROADCAST_BYTE_LIMIT", 0)
     split = lookup.with_customer(facts, customers, ["name"], "left", skew_safe=True, hot_from=trans)
     assert "Union" in split._jdf.queryExecution().executedPlan().toString()
     assert sorted(map(tuple, split.collect()), key=repr) == plain
+
+
+def test_broadcast_bytes_bounds_the_register(spark, data_root):
+    import os
+
+    from tillroll.operators.dedup import dedup_customers
+    from tillroll.operators.lookup import broadcast_bytes
+    from tillroll.sources.tables import read_customers
+
+    customers = read_customers(spark, os.path.join(data_root, "odd"))
+    register = dedup_customers(customers, ["name"])
+    names = [r.name for r in register.collect()]
+    exact = sum(len((n or "").encode()) for n in names)
+    assert broadcast_bytes(register, rows_of=customers) >= exact + 8 * len(names)

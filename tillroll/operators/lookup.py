@@ -15,31 +15,49 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tillroll.operators.dedup import dedup_customers
 from tillroll.operators.skew import join_splitting_hot_keys
 
 
-# Largest customer table copied to every task, in rows (a row is a few dozen bytes).
-BROADCAST_ROW_LIMIT = 500_000
+# Largest customer table copied to every task: at most this many bytes of
+# column data (an upper bound measured on the raw register before any join).
+BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
 
+_FIXED_WIDTH_BYTES = 16  # per value of a non-string column, generously
 
-def checked_broadcast(
-    df: DataFrame, max_rows: int | None = None, rows_of: DataFrame | None = None
-) -> DataFrame | None:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows
-    (default ``BROADCAST_ROW_LIMIT``), else None.
 
-    ``rows_of`` is a table whose row count bounds ``df``'s (for instance the
-    raw table ``df`` deduplicates, whose count Parquet answers from metadata).
+def broadcast_bytes(df: DataFrame, rows_of: DataFrame | None = None) -> int:
+    """Upper bound on the bytes of ``df``'s columns, from one aggregation.
+
+    Measured on ``rows_of`` (a table ``df`` is derived from by filtering or
+    deduplicating, so it has at least ``df``'s rows) when given: string
+    columns count their UTF-8 length, other columns a fixed width.
     """
-    limit = BROADCAST_ROW_LIMIT if max_rows is None else max_rows
-    bound = (rows_of if rows_of is not None else df).count()
-    return F.broadcast(df) if bound <= limit else None
+    source = (rows_of if rows_of is not None else df).select(*df.columns)
+    strings = [f.name for f in source.schema.fields if isinstance(f.dataType, StringType)]
+    fixed = len(source.columns) - len(strings)
+    stats = source.agg(
+        F.count(F.lit(1)).alias("rows"),
+        *[F.coalesce(F.sum(F.octet_length(c)), F.lit(0)).alias(f"b{i}") for i, c in enumerate(strings)],
+    ).first()
+    return int(stats["rows"]) * (fixed * _FIXED_WIDTH_BYTES + 8 * len(strings)) + sum(
+        int(stats[f"b{i}"]) for i in range(len(strings))
+    )
+
+
+def checked_broadcast(
+    df: DataFrame, max_bytes: int | None = None, rows_of: DataFrame | None = None
+) -> DataFrame | None:
+    """``df`` marked for broadcast when its measured size is within ``max_bytes``
+    (default ``BROADCAST_BYTE_LIMIT``), else None."""
+    limit = BROADCAST_BYTE_LIMIT if max_bytes is None else max_bytes
+    return F.broadcast(df) if broadcast_bytes(df, rows_of) <= limit else None
 
 
 def broadcast_if_small(df: DataFrame, rows_of: DataFrame | None = None) -> DataFrame:
-    """``df`` with a broadcast mark when its row count is within the limit, else unchanged."""
+    """``df`` with a broadcast mark when its measured size is within the limit, else unchanged."""
     small = checked_broadcast(df, rows_of=rows_of)
     return small if small is not None else df
 
@@ -56,8 +74,8 @@ def with_customer(
 
     With ``skew_safe`` (for row-level joins of the log, where one customer
     may hold a large share of the rows) the register is broadcast when its
-    row count is within ``BROADCAST_ROW_LIMIT`` -- a broadcast join cannot be
-    skewed -- and otherwise hot customers are joined through a bounded
+    columns measure within ``BROADCAST_BYTE_LIMIT`` -- a broadcast join cannot
+    be skewed -- and otherwise hot customers are joined through a bounded
     broadcast while null cids bypass the join (see ``operators.skew``).
     ``hot_from`` is the table to count hot customers on, when cheaper than
     ``rows``.
