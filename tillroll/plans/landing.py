@@ -17,6 +17,7 @@ from tillroll.operators import lines as lines_sql
 from tillroll.operators.dedup import dedup_customers
 from tillroll.operators.ranking import fill_forward
 from tillroll.session import checkpoint_root
+from tillroll.functions.fields import field, parse_number, split_fields
 from tillroll.operators.lines import (
     TRANSACTION_LAYOUT,
     feed_shard,
@@ -110,13 +111,31 @@ def current_customer_totals(
     return customer_totals(register, log)
 
 
-def _good_with_shard(lines: DataFrame) -> DataFrame:
-    return good_trans_lines(lines).select(
-        "file_name", "line_no", "loaded_at", "tid", feed_shard("file_name").alias("shard")
+def landing_facts(lines: DataFrame) -> DataFrame:
+    """What monitoring needs of each landed line: where and when it landed,
+    whether a strict read rejects it, and its tid when it is good.
+
+    Columns: file_name, line_no, loaded_at, tid (null for bad lines), bad.
+    Much smaller than the raw lines, so streams land these instead.
+    """
+    reason = rejection_reason(TRANSACTION_LAYOUT)
+    tid = parse_number(field(split_fields("line"), 0), "bigint")
+    return lines.select(
+        "file_name",
+        "line_no",
+        "loaded_at",
+        F.when(reason.isNull(), tid).alias("tid"),
+        reason.isNotNull().alias("bad"),
     )
 
 
 def late_trans_lines(lines: DataFrame) -> DataFrame:
+    """Good lines that landed after a larger tid of the same shard had landed
+    (see ``late_lines_from_facts``)."""
+    return late_lines_from_facts(landing_facts(lines))
+
+
+def late_lines_from_facts(facts: DataFrame) -> DataFrame:
     """Good lines that landed after a larger tid of the same shard had landed.
 
     Per shard and landing time the largest tid is computed (one row per
@@ -129,12 +148,14 @@ def late_trans_lines(lines: DataFrame) -> DataFrame:
     each line takes the nearest following rise (``fill_forward`` over the
     reversed order), so no line is ever paired with several landings.
     """
-    good = _good_with_shard(lines)
+    good = facts.where(~F.col("bad")).select(
+        "file_name", "line_no", "loaded_at", "tid", feed_shard("file_name").alias("shard")
+    )
     landings = good.groupBy("shard", "loaded_at").agg(F.max("tid").alias("max_tid"))
     earlier = Window.partitionBy("shard").orderBy("loaded_at").rowsBetween(Window.unboundedPreceding, -1)
     # One row per landed file time; checkpointed so both uses below share it
     # instead of re-reading and re-parsing the feed.
-    checkpoint_root(lines.sparkSession)
+    checkpoint_root(facts.sparkSession)
     landings = landings.withColumn("prior_max", F.max("max_tid").over(earlier)).checkpoint(eager=True)
 
     late = good.join(landings.select("shard", "loaded_at", "prior_max"), ["shard", "loaded_at"]).where(
@@ -181,31 +202,36 @@ def load_date(loaded_at: str = "loaded_at") -> F.Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(loaded_at) / _MICROS_PER_DAY).cast("int"))
 
 
-def first_lines_per_tid(lines: DataFrame) -> DataFrame:
-    """(file_name, loaded_at) of each tid's earliest good line."""
-    good = good_trans_lines(lines)
+def first_lines_per_tid(facts: DataFrame) -> DataFrame:
+    """(file_name, loaded_at) of each tid's earliest good line, from landing facts."""
+    good = facts.where(~F.col("bad"))
     first = good.groupBy("tid").agg(F.min(F.struct("loaded_at", "file_name", "line_no")).alias("first"))
     return first.select(F.col("first.loaded_at").alias("loaded_at"), F.col("first.file_name").alias("file_name"))
 
 
 def daily_landing_summary(lines: DataFrame) -> DataFrame:
-    """Per UTC landing day and shard: files, lines, bad, late and new-tid lines.
+    """Per UTC landing day and shard: files, lines, bad, late and new-tid lines."""
+    return landing_summary_from_facts(landing_facts(lines))
+
+
+def landing_summary_from_facts(facts: DataFrame) -> DataFrame:
+    """``daily_landing_summary`` over landing facts.
 
-    Bad lines are a column expression; late lines and first lines per tid
-    are counted per (day, shard) before being joined to the line counts, so
-    the joins are between small per-group tables.
+    Late lines and first lines per tid are counted per (day, shard) before
+    being joined to the line counts, so the joins are between small
+    per-group tables.
     """
     groups = [load_date().alias("load_date"), feed_shard("file_name").alias("shard")]
-    base = lines.groupBy(*groups).agg(
+    base = facts.groupBy(*groups).agg(
         F.count_distinct("file_name").alias("num_files"),
         F.count(F.lit(1)).alias("num_lines"),
-        F.count(rejection_reason(TRANSACTION_LAYOUT)).alias("num_bad"),
+        F.count(F.when(F.col("bad"), 1)).alias("num_bad"),
     )
-    late = late_trans_lines(lines).withColumn("shard", feed_shard("file_name"))
+    late = late_lines_from_facts(facts).withColumn("shard", feed_shard("file_name"))
     late_counts = late.groupBy(load_date().alias("load_date"), "shard").agg(
         F.count(F.lit(1)).alias("num_late")
     )
-    new_counts = first_lines_per_tid(lines).groupBy(*groups).agg(F.count(F.lit(1)).alias("num_new_tids"))
+    new_counts = first_lines_per_tid(facts).groupBy(*groups).agg(F.count(F.lit(1)).alias("num_new_tids"))
     summary = base.join(late_counts, ["load_date", "shard"], "left").join(new_counts, ["load_date", "shard"], "left")
     return summary.select(
         "load_date",

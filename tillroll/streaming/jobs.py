@@ -13,13 +13,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import (
+    BooleanType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
 
 from tillroll import schemas
 from tillroll.functions import age_band, rounded_mean, zero_if_null
 from tillroll.operators.dedup import TRANSACTION_FACTS, dedup_customers
 from tillroll.operators.lines import quarantine_trans_lines
-from tillroll.plans.landing import daily_landing_summary, ingest_trans_lines, unseen_transactions
+from tillroll.plans.landing import (
+    ingest_trans_lines,
+    landing_facts,
+    landing_summary_from_facts,
+    unseen_transactions,
+)
 from tillroll.streaming.tables import (
     BATCH_COLUMN,
     all_rows,
@@ -229,17 +242,29 @@ def read_ingested(spark: SparkSession, log_path: str) -> DataFrame:
     return all_rows(spark, log_path, schemas.TRANSACTIONS)
 
 
+LANDING_FACTS_SCHEMA = StructType(
+    [
+        StructField("file_name", StringType()),
+        StructField("line_no", LongType()),
+        StructField("loaded_at", TimestampType()),
+        StructField("tid", LongType()),
+        StructField("bad", BooleanType()),
+    ]
+)
+
+
 def run_land_trans_lines(
     spark: SparkSession, source: str, landed_path: str, checkpoint: str,
     file_glob: str | None = None, max_files_per_trigger: int | None = None, available_now: bool = True,
 ) -> StreamingQuery:
-    """Copy arriving landing lines into a per-batch table for monitoring."""
+    """Parse arriving landing lines per micro-batch and keep their monitoring facts
+    (where and when each line landed, bad or not, its tid) in a per-batch table."""
     stream = read_table_stream(spark, source, schemas.TRANS_LINES, file_glob, max_files_per_trigger)
     return start_versioned(
-        stream, landed_path, checkpoint, output_mode="append", available_now=available_now,
+        landing_facts(stream), landed_path, checkpoint, output_mode="append", available_now=available_now,
         writer=batch_writer(landed_path),
     )
 
 
 def read_daily_landing_summary(spark: SparkSession, landed_path: str) -> DataFrame:
-    return daily_landing_summary(all_rows(spark, landed_path, schemas.TRANS_LINES))
+    return landing_summary_from_facts(all_rows(spark, landed_path, LANDING_FACTS_SCHEMA))
