@@ -26,20 +26,14 @@ from pyspark.sql.types import (
 from tillroll import schemas
 from tillroll.functions import age_band, rounded_mean, zero_if_null
 from tillroll.operators.dedup import TRANSACTION_FACTS, dedup_customers
-from tillroll.operators.lines import quarantine_trans_lines
-from tillroll.plans.landing import (
-    ingest_trans_lines,
-    landing_facts,
-    landing_summary_from_facts,
-    unseen_transactions,
-)
+from tillroll.operators.lines import good_trans_lines, quarantine_trans_lines
+from tillroll.plans.landing import landing_facts, landing_summary_from_facts
 from tillroll.streaming.tables import (
     BATCH_COLUMN,
     all_rows,
     batch_writer,
     latest_rows,
     read_table_stream,
-    rows_before,
     start_versioned,
 )
 
@@ -200,29 +194,45 @@ def read_age_gender_stats(spark: SparkSession, out: str) -> DataFrame:
 # Landing feed ingestion --------------------------------------------------------------
 
 
-def ingest_batch_writer(log_path: str, quarantine_path: str):
-    """foreachBatch function: quarantine bad lines, append unseen tids to the log.
+class QueryGroup:
+    """Streaming queries started together for one job."""
+
+    def __init__(self, *queries: StreamingQuery):
+        self.queries = queries
+
+    def awaitTermination(self) -> None:
+        for query in self.queries:
+            query.awaitTermination()
+
+    def stop(self) -> None:
+        for query in self.queries:
+            query.stop()
 
-    Within a batch each tid takes its earliest line; tids already written by
-    earlier batches are skipped. Both outputs go to this batch's own folder,
-    so a replayed batch rewrites them. Batches must arrive in landing order
-    (the file source takes files oldest first).
+
+def first_lines_stream(lines_stream: DataFrame) -> DataFrame:
+    """Per tid, its earliest good line so far and when the stream first and last saw it.
+
+    The state store keeps one entry per tid. ``current_timestamp()`` is the
+    micro-batch's own timestamp (kept in the offset log, so a replayed batch
+    sees the same value); a tid whose first and last sighting share it was
+    first seen in that batch.
     """
+    good = good_trans_lines(lines_stream).withColumn("seen", F.current_timestamp())
+    return good.groupBy("tid").agg(
+        F.min(F.struct("loaded_at", "file_name", "line_no", *TRANSACTION_FACTS[1:], "transdesc")).alias("first"),
+        F.min("seen").alias("first_seen"),
+        F.max("seen").alias("last_seen"),
+    )
+
+
+def new_rows_writer(log_path: str):
+    """foreachBatch function appending the tids first seen in the batch to the log."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch = batch.persist()
-        try:
-            quarantine_trans_lines(batch).write.mode("overwrite").parquet(
-                f"{quarantine_path}/{BATCH_COLUMN}={batch_id}"
-            )
-            new = ingest_trans_lines(batch)
-            seen = rows_before(spark, log_path, batch_id, ["tid"])
-            if seen is not None:
-                new = unseen_transactions(seen, new)
-            new.write.mode("overwrite").parquet(f"{log_path}/{BATCH_COLUMN}={batch_id}")
-        finally:
-            batch.unpersist()
+        new = batch.where(F.col("first_seen") == F.col("last_seen")).select(
+            "tid", *[F.col(f"first.{c}").alias(c) for c in schemas.TRANSACTIONS.fieldNames()[1:]]
+        )
+        new.write.mode("overwrite").parquet(f"{log_path}/{BATCH_COLUMN}={batch_id}")
 
     return write
 
@@ -230,12 +240,25 @@ def ingest_batch_writer(log_path: str, quarantine_path: str):
 def run_ingest_trans_lines(
     spark: SparkSession, source: str, log_path: str, quarantine_path: str, checkpoint: str,
     file_glob: str | None = None, max_files_per_trigger: int | None = None, available_now: bool = True,
-) -> StreamingQuery:
-    stream = read_table_stream(spark, source, schemas.TRANS_LINES, file_glob, max_files_per_trigger)
-    return start_versioned(
-        stream, log_path, checkpoint, output_mode="append", available_now=available_now,
-        writer=ingest_batch_writer(log_path, quarantine_path),
+) -> QueryGroup:
+    """Two queries over the landing folder: bad lines appended to the quarantine,
+    and each new tid's earliest line appended to the log once.
+
+    Deduplication is streaming state keyed by tid, so a micro-batch costs its
+    own size, not the log's. Batches must arrive in landing order (the file
+    source takes files oldest first) for a tid's row to come from its
+    earliest line.
+    """
+    lines = read_table_stream(spark, source, schemas.TRANS_LINES, file_glob, max_files_per_trigger)
+    quarantine = start_versioned(
+        quarantine_trans_lines(lines), quarantine_path, f"{checkpoint}/quarantine",
+        output_mode="append", available_now=available_now,
+    )
+    log = start_versioned(
+        first_lines_stream(lines), log_path, f"{checkpoint}/log",
+        output_mode="update", available_now=available_now, writer=new_rows_writer(log_path),
     )
+    return QueryGroup(quarantine, log)
 
 
 def read_ingested(spark: SparkSession, log_path: str) -> DataFrame:

@@ -97,15 +97,6 @@ def all_rows(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return _read_versioned(spark, path, schema).select(*schema.fieldNames())
 
 
-def rows_before(spark: SparkSession, path: str, batch_id: int, columns: Sequence[str]) -> DataFrame | None:
-    """Rows that batches before ``batch_id`` wrote, or None when nothing was written yet."""
-    try:
-        table = spark.read.parquet(path)
-    except AnalysisException:
-        return None
-    return table.where(F.col(BATCH_COLUMN) < batch_id).select(*columns)
-
-
 def compact(spark: SparkSession, path: str, keys: Sequence[str], schema: StructType, target: str) -> None:
     """Write the latest row per key of a versioned table as one snapshot folder."""
     latest_rows(spark, path, keys, schema).write.mode("errorifexists").parquet(target)
