@@ -118,14 +118,16 @@ def landing_facts(lines: DataFrame) -> DataFrame:
     Columns: file_name, line_no, loaded_at, tid (null for bad lines), bad.
     Much smaller than the raw lines, so streams land these instead.
     """
-    reason = rejection_reason(TRANSACTION_LAYOUT)
+    checked = lines.select(
+        "file_name", "line_no", "loaded_at", "line", rejection_reason(TRANSACTION_LAYOUT).alias("reason")
+    )
     tid = parse_number(field(split_fields("line"), 0), "bigint")
-    return lines.select(
+    return checked.select(
         "file_name",
         "line_no",
         "loaded_at",
-        F.when(reason.isNull(), tid).alias("tid"),
-        reason.isNotNull().alias("bad"),
+        F.when(F.col("reason").isNull(), tid).alias("tid"),
+        F.col("reason").isNotNull().alias("bad"),
     )
 
 
@@ -148,15 +150,18 @@ def late_lines_from_facts(facts: DataFrame) -> DataFrame:
     each line takes the nearest following rise (``fill_forward`` over the
     reversed order), so no line is ever paired with several landings.
     """
-    good = facts.where(~F.col("bad")).select(
-        "file_name", "line_no", "loaded_at", "tid", feed_shard("file_name").alias("shard")
+    # The good lines' facts are checkpointed once, so the feed is read and
+    # parsed a single time; everything below reads that compact table.
+    checkpoint_root(facts.sparkSession)
+    good = (
+        facts.where(~F.col("bad"))
+        .select("file_name", "line_no", "loaded_at", "tid", feed_shard("file_name").alias("shard"))
+        .checkpoint(eager=True)
     )
+    # One row per landed file time.
     landings = good.groupBy("shard", "loaded_at").agg(F.max("tid").alias("max_tid"))
     earlier = Window.partitionBy("shard").orderBy("loaded_at").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per landed file time; checkpointed so both uses below share it
-    # instead of re-reading and re-parsing the feed.
-    checkpoint_root(facts.sparkSession)
-    landings = landings.withColumn("prior_max", F.max("max_tid").over(earlier)).checkpoint(eager=True)
+    landings = landings.withColumn("prior_max", F.max("max_tid").over(earlier))
 
     late = good.join(landings.select("shard", "loaded_at", "prior_max"), ["shard", "loaded_at"]).where(
         F.col("tid") < F.col("prior_max")
