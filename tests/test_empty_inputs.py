@@ -19,7 +19,7 @@ TABLES = {
     "orders": schemas.BENCH_ORDERS,
 }
 
-SKIP = {"reference_scale_benchmark"}
+SKIP = {"benchmark_core_reports"}
 
 
 @pytest.fixture(scope="module")

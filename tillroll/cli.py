@@ -64,8 +64,8 @@ JOBS: dict[str, Job] = {
     "upsert_customer_register": Job(landing.upsert_customer_register, ("customers", "customer_lines")),
 }
 
-# The nine reports of the original workload, as the benchmark runs them.
-REFERENCE_REPORTS = (
+# The nine core reports, in the order the benchmark runs them.
+CORE_REPORTS = (
     "names_in_age_range_report",
     "customer_totals_report",
     "customer_profile_report",
@@ -130,7 +130,7 @@ def benchmark(
     cpath, tpath = f"{work}/customers", f"{work}/transactions"
     write_dataset(spark, cpath, tpath, n_customers, n_transactions, seed, fmt=input_format)
     timings = [("generate", n_customers + n_transactions, time.perf_counter() - start)]
-    for name in REFERENCE_REPORTS:
+    for name in CORE_REPORTS:
         start = time.perf_counter()
         run_job(spark, name, {"customers": cpath, "transactions": tpath}, f"{work}/{name}", input_format=input_format)
         lines = spark.read.text(f"{work}/{name}").count()

@@ -297,7 +297,7 @@ def run_named_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.text(out).withColumnRenamed("value", "line")
 
 
-def reference_scale_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+def benchmark_core_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Generate a data set as large as the folder's register and log, run the nine
     reports on it as text input and return (job, lines, seconds) per step."""
     n_customers = read_customers(spark, data_dir).count()

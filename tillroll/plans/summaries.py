@@ -271,7 +271,7 @@ FROM c JOIN t ON c.cid = t.cid GROUP BY c.cid, c.salary
 """
 
 
-def _checks_table(counters: DataFrame, names: list[str]) -> DataFrame:
+def _counts_per_check(counters: DataFrame, names: list[str]) -> DataFrame:
     """Turn a one-row table of counters into one (check_name, num_rows) row per check."""
     return counters.unpivot([], names, "check_name", "num_rows").select(
         "check_name", F.col("num_rows").cast("bigint").alias("num_rows")
@@ -311,7 +311,7 @@ def trans_log_quality_report(customers: DataFrame, trans: DataFrame) -> DataFram
         _flag((items < 1) | (items > 10)).alias("items_outside_1_10"),
         _flag(F.col("transdesc").isNull()).alias("null_desc"),
     ).withColumn("orphan_cid", F.coalesce(orphan_rows, F.lit(0)).cast("bigint"))
-    return _checks_table(counters, TRANS_LOG_CHECKS)
+    return _counts_per_check(counters, TRANS_LOG_CHECKS)
 
 
 TRANS_LOG_QUALITY_REPORT_SQL = """
@@ -355,7 +355,7 @@ def customers_quality_report(customers: DataFrame) -> DataFrame:
         _flag(country.isNull() | (country < 1) | (country > 10)).alias("country_outside_1_10"),
         _flag(salary.isNull() | (salary < 100) | (salary > 10001)).alias("salary_outside_100_10001"),
     )
-    return _checks_table(counters, CUSTOMER_CHECKS)
+    return _counts_per_check(counters, CUSTOMER_CHECKS)
 
 
 CUSTOMERS_QUALITY_REPORT_SQL = """
