@@ -91,3 +91,17 @@ def test_command_line_commands(spark, odd):
     assert len(spark.read.text(f"{work}/least").collect()) == 1
     with pytest.raises(SystemExit):
         cli.main(["run", "no_such_job", "--out", f"{work}/x"])
+
+
+def test_stream_command_runs_to_the_end(spark, odd):
+    from tillroll import cli
+    from tillroll.streaming import jobs as streams
+
+    work = tempfile.mkdtemp(prefix="tillroll-stream-cli-")
+    cli.main(["stream", "ingest", "--source", odd, "--glob", "trans_lines.parquet", "--out", f"{work}/log",
+              "--quarantine", f"{work}/q", "--checkpoint", f"{work}/ck", "--once"])
+    got = streams.read_ingested(spark, f"{work}/log")
+    assert normalise(got.collect()) == normalise(landing.ingest_trans_lines(read_trans_lines(spark, odd)).collect())
+    cli.main(["stream", "country-stats", "--source", odd, "--glob", "trans_log.parquet", "--customers",
+              f"{odd}/customers.parquet", "--out", f"{work}/c", "--checkpoint", f"{work}/ck2", "--once"])
+    assert streams.read_country_stats(spark, f"{work}/c").count() > 0

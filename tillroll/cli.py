@@ -3,6 +3,7 @@
     python -m tillroll run customer_totals_report \\
         --customers data/customers --transactions data/trans_log --out reports/totals
     python -m tillroll ingest --trans-lines landing/ --log data/trans_log --quarantine q/
+    python -m tillroll stream ingest --source landing/ --out log/ --quarantine q/ --checkpoint ck/
     python -m tillroll generate --customers-out data/c --transactions-out data/t
     python -m tillroll benchmark --work /shared/bench
 
@@ -138,6 +139,32 @@ def benchmark(
     return timings
 
 
+def run_stream(spark: SparkSession, args: argparse.Namespace):
+    """Start the streaming job named on the command line; returns its query (or queries)."""
+    from tillroll.streaming import jobs as streams
+
+    common = {
+        "file_glob": args.glob,
+        "max_files_per_trigger": args.max_files_per_trigger,
+        "available_now": args.once,
+    }
+    if args.job == "dedup":
+        return streams.run_dedup_transactions(spark, args.source, args.out, args.checkpoint, **common)
+    if args.job == "customer-totals":
+        return streams.run_customer_totals(spark, args.source, args.out, args.checkpoint, **common)
+    if args.job in ("country-stats", "age-gender-stats"):
+        if not args.customers:
+            raise SystemExit("--customers is required for this job")
+        customers = load_input(spark, "customers", args.customers)
+        run = streams.run_country_stats if args.job == "country-stats" else streams.run_age_gender_stats
+        return run(spark, args.source, customers, args.out, args.checkpoint, **common)
+    if args.job == "ingest":
+        if not args.quarantine:
+            raise SystemExit("--quarantine is required for ingest")
+        return streams.run_ingest_trans_lines(spark, args.source, args.out, args.quarantine, args.checkpoint, **common)
+    return streams.run_land_trans_lines(spark, args.source, args.out, args.checkpoint, **common)
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="tillroll", description=__doc__.splitlines()[0])
     parser.add_argument("--master", default=None, help="Spark master URL (default: from spark-submit)")
@@ -185,6 +212,19 @@ def main(argv: list[str] | None = None) -> None:
     dedup.add_argument("--table-name", help="store the log as this catalog table, bucketed by tid")
     dedup.add_argument("--buckets", type=int, default=512)
 
+    stream = sub.add_parser("stream", help="run a streaming job over a landing folder")
+    stream.add_argument(
+        "job", choices=["dedup", "customer-totals", "country-stats", "age-gender-stats", "ingest", "landing-monitor"]
+    )
+    stream.add_argument("--source", required=True, help="folder the table's Parquet files arrive in")
+    stream.add_argument("--glob", default=None, help="file name pattern of the table within the folder")
+    stream.add_argument("--out", required=True)
+    stream.add_argument("--checkpoint", required=True)
+    stream.add_argument("--customers", help="register, for country-stats and age-gender-stats")
+    stream.add_argument("--quarantine", help="bad lines, for ingest")
+    stream.add_argument("--max-files-per-trigger", type=int, default=None)
+    stream.add_argument("--once", action="store_true", help="process what is there, then stop")
+
     bench = sub.add_parser("benchmark", help="generate data and time the nine reports")
     bench.add_argument("--work", required=True)
     bench.add_argument("--customers", type=int, default=50_000)
@@ -228,6 +268,8 @@ def main(argv: list[str] | None = None) -> None:
         else:
             key = "tid" if args.table == "transactions" else "cid"
             maintenance.write_deduplicated(table, args.out, key)
+    elif args.command == "stream":
+        run_stream(spark, args).awaitTermination()
     else:
         for name, lines, seconds in benchmark(spark, args.work, args.customers, args.transactions, args.seed):
             print(f"{name}\t{lines}\t{seconds:.2f}")
