@@ -11,13 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.operators.activity import merge_activity, per_customer_aggregate
-from tillroll.plans.reports import customer_totals
+from tillroll.functions.fields import field, parse_number, split_fields
 from tillroll.operators import lines as lines_sql
+from tillroll.operators.activity import merge_activity, per_customer_aggregate
 from tillroll.operators.dedup import dedup_customers
-from tillroll.operators.ranking import fill_forward
-from tillroll.session import checkpoint_root
-from tillroll.functions.fields import field, parse_number, split_fields
 from tillroll.operators.lines import (
     TRANSACTION_LAYOUT,
     feed_shard,
@@ -25,6 +22,9 @@ from tillroll.operators.lines import (
     good_trans_lines,
     rejection_reason,
 )
+from tillroll.operators.ranking import fill_forward
+from tillroll.plans.reports import customer_totals
+from tillroll.session import checkpoint_root
 
 _TRANSACTION_COLUMNS = ["tid", "cid", "trans_total", "trans_num_items", "transdesc"]
 _CUSTOMER_COLUMNS = ["cid", "name", "age", "gender", "country_code", "salary"]
@@ -226,6 +226,9 @@ def landing_summary_from_facts(facts: DataFrame) -> DataFrame:
     being joined to the line counts, so the joins are between small
     per-group tables.
     """
+    # Facts are checkpointed once so the three branches below share one parse.
+    checkpoint_root(facts.sparkSession)
+    facts = facts.checkpoint(eager=True)
     groups = [load_date().alias("load_date"), feed_shard("file_name").alias("shard")]
     base = facts.groupBy(*groups).agg(
         F.count_distinct("file_name").alias("num_files"),
