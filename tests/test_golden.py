@@ -133,3 +133,28 @@ def test_delimited_and_tuple_reports(golden):
     assert "(Female,[50,60)),500.00,500.00,500.0" in gender_age
     assert sorted(lines(text_reports.outlier_countries_report(c, 1, 3))) == ["1", "10", "3"]
     assert lines(text_reports.names_in_age_range_report(c)) == ["Bob Bravo", "Bob Bravo", "Cy Charlie"]
+
+
+def test_true_extremes_and_intact_attributes(spark):
+    from tillroll import schemas
+
+    # Made-up rows: amounts outside the usual range, large item counts,
+    # a hyphenated name and a negative salary.
+    customers = spark.createDataFrame(
+        [(1, "Ann-Marie O'Neil", 30, "Female", 1, D("-250.75")), (2, "Bo", 40, "Male", 1, D("10.00"))],
+        schemas.CUSTOMERS,
+    )
+    trans = spark.createDataFrame(
+        [(1, 1, D("1500.00"), 12, "x"), (2, 1, D("2500.00"), 30, "y"), (3, 2, D("-40.00"), 15, "z"),
+         (4, 2, D("-10.00"), 99, "w")],
+        schemas.TRANSACTIONS,
+    )
+    profile = {r.cid: tuple(r) for r in reports.customer_profile(customers, trans).collect()}
+    assert profile[1] == (1, "Ann-Marie O'Neil", D("-250.75"), 2, D("4000.00"), 12)
+    assert profile[2] == (2, "Bo", D("10.00"), 2, D("-50.00"), 15)
+    stats = reports.country_stats(customers, trans).collect()
+    assert [(r.country_code, r.num_customers, r.min_total, r.max_total) for r in stats] == [
+        (1, 2, D("-40.00"), D("2500.00"))
+    ]
+    bands = {(r.age_range, r.gender): r.avg_total for r in reports.age_gender_stats(customers, trans).collect()}
+    assert bands == {("[30,40)", "Female"): D("2000.00"), ("[40,50)", "Male"): D("-25.00")}
