@@ -66,6 +66,7 @@ CASES = {
     "adapt_transactions": adapt.ADAPT_TRANSACTIONS_SQL,
     "register_changes": landing.REGISTER_CHANGES_SQL,
     "current_customer_totals": landing.CURRENT_CUSTOMER_TOTALS_SQL,
+    "customer_recency": landing.CUSTOMER_RECENCY_SQL,
     "project_columns": operations.PROJECT_COLUMNS_SQL,
     "filter_range": operations.FILTER_RANGE_SQL,
     "filter_having": operations.FILTER_HAVING_SQL,

@@ -483,3 +483,7 @@ def current_customer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
         read_customer_lines(spark, data_dir),
         read_trans_lines(spark, data_dir),
     )
+
+
+def customer_recency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing.customer_recency(read_trans_lines(spark, data_dir))

@@ -252,6 +252,22 @@ def landing_summary_from_facts(facts: DataFrame) -> DataFrame:
     )
 
 
+def customer_recency(lines: DataFrame) -> DataFrame:
+    """Per customer of the good landed lines: first and latest landing time of its
+    transactions and how many distinct tids landed for it.
+
+    Null cids are ignored. The distinct count is planned as a two-level
+    aggregate (per cid and tid, then per cid), so a very active customer is
+    spread over the first exchange.
+    """
+    good = good_trans_lines(lines).where(F.col("cid").isNotNull())
+    return good.groupBy("cid").agg(
+        F.min("loaded_at").alias("first_landed_at"),
+        F.max("loaded_at").alias("last_landed_at"),
+        F.count_distinct("tid").alias("num_tids"),
+    )
+
+
 def unseen_transactions(trans_log: DataFrame, new_rows: DataFrame) -> DataFrame:
     """New log rows whose tid the log does not hold yet.
 
@@ -365,3 +381,8 @@ SELECT COALESCE(c.cid, a.cid) AS cid, c.name AS name, COALESCE(a.n, 0) AS num_tr
        CAST(COALESCE(a.s, 0) AS DECIMAL(22,2)) AS total_sum
 FROM c FULL JOIN a ON c.cid = a.cid
 """
+
+CUSTOMER_RECENCY_SQL = f"""
+SELECT cid, MIN(loaded_at) AS first_landed_at, MAX(loaded_at) AS last_landed_at, COUNT(DISTINCT tid) AS num_tids
+FROM ({lines_sql.GOOD_TRANS_LINES_SQL}) WHERE cid IS NOT NULL GROUP BY cid
+"""
