@@ -105,3 +105,17 @@ def test_stream_command_runs_to_the_end(spark, odd):
     cli.main(["stream", "country-stats", "--source", odd, "--glob", "trans_log.parquet", "--customers",
               f"{odd}/customers.parquet", "--out", f"{work}/c", "--checkpoint", f"{work}/ck2", "--once"])
     assert streams.read_country_stats(spark, f"{work}/c").count() > 0
+
+
+def test_command_line_reads_the_bucketed_log_table(spark, odd):
+    from tillroll import cli
+
+    work = tempfile.mkdtemp(prefix="tillroll-cli-table-")
+    cli.main(["dedup", "--table", "transactions", "--path", f"{odd}/trans_log.parquet", "--out", f"{work}/log",
+              "--table-name", "trans_log_cli_test", "--buckets", "4"])
+    cli.main(["run", "customer_totals_report", "--customers", f"{odd}/customers.parquet",
+              "--transactions", "table:trans_log_cli_test", "--out", f"{work}/report"])
+    from tillroll.plans import text_reports
+
+    want = text_reports.customer_totals_report(read_customers(spark, odd), read_trans_log(spark, odd))
+    assert sorted(r.value for r in spark.read.text(f"{work}/report").collect()) == sorted(r.line for r in want.collect())

@@ -7,8 +7,8 @@
     python -m tillroll generate --customers-out data/c --transactions-out data/t
     python -m tillroll benchmark --work /shared/bench
 
-Inputs are Parquet folders or files by default, or headerless comma-delimited
-text with ``--input-format text``. Jobs whose result is a ``line`` column are
+Inputs are Parquet folders or files by default, headerless comma-delimited
+text with ``--input-format text``, or catalog tables written ``table:NAME``. Jobs whose result is a ``line`` column are
 written as plain text files; others as a Parquet table. An existing output
 folder is an error, unless ``--overwrite`` is given and the job allows it.
 """
@@ -87,6 +87,10 @@ _SCHEMAS = {
 
 
 def load_input(spark: SparkSession, kind: str, path: str, input_format: str = "parquet") -> DataFrame:
+    """An input by path, or a catalog table written ``table:NAME`` (for instance the
+    tid-bucketed log, which spares the per-customer jobs their tid shuffle)."""
+    if path.startswith("table:"):
+        return spark.table(path.removeprefix("table:"))
     if input_format == "text" and kind == "customers":
         return scan_customers(spark, path)
     if input_format == "text" and kind == "transactions":
