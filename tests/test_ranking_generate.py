@@ -98,3 +98,21 @@ def test_broadcast_bytes_bounds_the_register(spark, data_root):
     names = [r.name for r in register.collect()]
     exact = sum(len((n or "").encode()) for n in names)
     assert broadcast_bytes(register, rows_of=customers) >= exact + 8 * len(names)
+
+
+def test_generate_write_scan_query_report(spark):
+    import tempfile
+
+    from tillroll.generate import write_dataset
+    from tillroll.plans import reports, text_reports
+    from tillroll.sources.text import scan_customers, scan_transactions
+
+    work = tempfile.mkdtemp(prefix="tillroll-generated-")
+    write_dataset(spark, f"{work}/c", f"{work}/t", n_customers=300, n_transactions=6000, seed=9)
+    customers = scan_customers(spark, f"{work}/c")
+    trans = scan_transactions(spark, f"{work}/t")
+    assert customers.count() == 300 and trans.count() == 6000
+    totals = {r.cid: r.num_trans for r in reports.customer_totals(customers, trans).collect()}
+    assert sum(totals.values()) == 6000 and totals[300] == 0 and len(totals) == 300
+    lines = [r.line for r in text_reports.customer_totals_report(customers, trans).collect()]
+    assert len(lines) == 300 and lines[0].startswith("1\t") and lines[1].startswith("10\t")
