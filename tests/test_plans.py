@@ -28,3 +28,16 @@ def test_log_is_deduplicated_on_tid_and_aggregated_before_the_cid_exchange(spark
 
 def test_top_k_is_a_distributed_limit(spark, data_root):
     assert "TakeOrderedAndProject" in plan(jobs.least_active_customer(spark, f"{data_root}/sf0.01"))
+
+
+def test_log_reaches_the_cid_exchange_only_pre_aggregated(spark, data_root):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for name in ["customer_profile", "customer_totals", "age_gender_stats", "active_customer_profile",
+                     "country_stats", "top_spending_customers", "per_customer_aggregate"]:
+            lines = plan(getattr(jobs, name)(spark, f"{data_root}/sf0.01")).splitlines()
+            for i, line in enumerate(lines):
+                if "Exchange hashpartitioning(cid" in line and "REPARTITION_BY_COL" not in line:
+                    assert "HashAggregate" in lines[i + 1] and "partial_" in lines[i + 1], (name, line)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
