@@ -119,3 +119,19 @@ def test_command_line_reads_the_bucketed_log_table(spark, odd):
 
     want = text_reports.customer_totals_report(read_customers(spark, odd), read_trans_log(spark, odd))
     assert sorted(r.value for r in spark.read.text(f"{work}/report").collect()) == sorted(r.line for r in want.collect())
+
+
+def test_validate_and_core_job_commands(spark, odd):
+    from tillroll import cli
+
+    work = tempfile.mkdtemp(prefix="tillroll-validate-")
+    cli.main(["validate", "trans-lines", "--lines", f"{odd}/trans_lines.parquet", "--good", f"{work}/good",
+              "--quarantine", f"{work}/q"])
+    assert spark.read.parquet(f"{work}/q").count() == 12
+    assert spark.read.parquet(f"{work}/good").count() == 2011 - 12
+    with pytest.raises(maintenance.BadLinesError):
+        cli.main(["validate", "customer-lines", "--lines", f"{odd}/customer_lines.parquet", "--good",
+                  f"{work}/good2", "--quarantine", f"{work}/q2", "--strict"])
+    cli.main(["run", "customers_in_age_range", "--customers", f"{odd}/customers.parquet", "--out", f"{work}/names"])
+    names = [r.value for r in spark.read.text(f"{work}/names").collect()]
+    assert len(names) == 95 and names == sorted(names, key=lambda t: t.encode())

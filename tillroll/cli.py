@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll import schemas
 from tillroll.generate import generate_customers, generate_transactions, write_dataset
 from tillroll.operators import lines as line_ops
-from tillroll.plans import landing, maintenance, reports, text_reports
+from tillroll.plans import landing, maintenance, text_reports
 from tillroll.session import build_session
 from tillroll.sinks.text import write_lines, write_table
 from tillroll.sources.tables import read_table
@@ -41,15 +41,16 @@ class Job:
 
 # Jobs runnable from the command line, with the inputs they read in order.
 JOBS: dict[str, Job] = {
-    "customers_in_age_range": Job(reports.customers_in_age_range, ("customers",)),
-    "customer_totals": Job(reports.customer_totals, ("customers", "transactions")),
-    "customer_profile": Job(reports.customer_profile, ("customers", "transactions")),
-    "country_stats": Job(reports.country_stats, ("customers", "transactions")),
-    "age_gender_stats": Job(reports.age_gender_stats, ("customers", "transactions")),
-    "least_active_customer": Job(reports.least_active_customer, ("customers", "transactions"), False),
-    "active_customer_profile": Job(reports.active_customer_profile, ("customers", "transactions"), False),
-    "outlier_countries": Job(reports.outlier_countries, ("customers",), False),
-    "gender_age_stats": Job(reports.gender_age_stats, ("customers", "transactions"), False),
+    # The nine core jobs write their text reports.
+    "customers_in_age_range": Job(text_reports.names_in_age_range_report, ("customers",)),
+    "customer_totals": Job(text_reports.customer_totals_report, ("customers", "transactions")),
+    "customer_profile": Job(text_reports.customer_profile_report, ("customers", "transactions")),
+    "country_stats": Job(text_reports.country_stats_report, ("customers", "transactions")),
+    "age_gender_stats": Job(text_reports.age_gender_report, ("customers", "transactions")),
+    "least_active_customer": Job(text_reports.least_active_report, ("customers", "transactions"), False),
+    "active_customer_profile": Job(text_reports.active_profile_report, ("customers", "transactions"), False),
+    "outlier_countries": Job(text_reports.outlier_countries_report, ("customers",), False),
+    "gender_age_stats": Job(text_reports.gender_age_report, ("customers", "transactions"), False),
     "names_in_age_range_report": Job(text_reports.names_in_age_range_report, ("customers",)),
     "customer_totals_report": Job(text_reports.customer_totals_report, ("customers", "transactions")),
     "customer_profile_report": Job(text_reports.customer_profile_report, ("customers", "transactions")),
@@ -203,6 +204,13 @@ def main(argv: list[str] | None = None) -> None:
     upsert.add_argument("--quarantine", required=True)
     upsert.add_argument("--strict", action="store_true")
 
+    validate = sub.add_parser("validate", help="split landed lines into typed good rows and a quarantine")
+    validate.add_argument("kind", choices=["customer-lines", "trans-lines"])
+    validate.add_argument("--lines", required=True)
+    validate.add_argument("--good", required=True)
+    validate.add_argument("--quarantine", required=True)
+    validate.add_argument("--strict", action="store_true")
+
     totals = sub.add_parser("merge-totals", help="update stored per-customer totals with landed lines")
     totals.add_argument("--totals", required=True)
     totals.add_argument("--transactions", required=True)
@@ -257,6 +265,9 @@ def main(argv: list[str] | None = None) -> None:
             args.quarantine,
             args.strict,
         )
+    elif args.command == "validate":
+        kind = args.kind.replace("-", "_")
+        maintenance.validate_lines(load_input(spark, kind, args.lines), kind, args.good, args.quarantine, args.strict)
     elif args.command == "merge-totals":
         maintenance.merge_totals(
             spark,

@@ -28,7 +28,12 @@ from pyspark.sql import functions as F
 from tillroll import schemas
 from tillroll.operators.activity import merge_activity, per_customer_aggregate
 from tillroll.operators.dedup import dedup_customers, dedup_transactions
-from tillroll.operators.lines import quarantine_customer_lines, quarantine_trans_lines
+from tillroll.operators.lines import (
+    good_customer_lines,
+    good_trans_lines,
+    quarantine_customer_lines,
+    quarantine_trans_lines,
+)
 from tillroll.plans.landing import ingest_trans_lines, unseen_transactions, upsert_customer_register
 from tillroll.session import checkpoint_root
 
@@ -76,6 +81,20 @@ def ingest_into_log(
     return count
 
 
+def validate_lines(lines: DataFrame, kind: str, good_path: str, quarantine_path: str, strict: bool = False) -> int:
+    """Write the lines a strict read rejects to ``quarantine_path`` (with the reason)
+    and the others as typed rows to ``good_path``; ``kind`` is 'customer_lines' or
+    'trans_lines'. In strict mode the run fails, after the quarantine is written,
+    when any line is bad. Returns the number of bad lines."""
+    if kind == "customer_lines":
+        bad, good = quarantine_customer_lines(lines), good_customer_lines(lines)
+    else:
+        bad, good = quarantine_trans_lines(lines), good_trans_lines(lines)
+    count = _quarantine(bad, quarantine_path, strict)
+    good.write.mode("errorifexists").parquet(good_path)
+    return count
+
+
 def upsert_register(
     spark: SparkSession,
     register: DataFrame,
