@@ -33,7 +33,7 @@ _LOWER[ord("A") : ord("Z") + 1] = _BYTES[ord("a") : ord("z") + 1]
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
-def _power_tables(length: int) -> list[np.ndarray]:
+def power_tables(length: int) -> list[np.ndarray]:
     """Powers 0..length-1 of an odd number and of its inverse modulo 2**64."""
     if len(_powers[0]) < length:
         for i, base in enumerate((_ODD, _INVERSE)):
@@ -88,7 +88,7 @@ def split(texts: pa.Array | pa.ChunkedArray, lower: bool = False) -> Words:
     while i < len(starts):
         j = max(i + 1, int(np.searchsorted(ends, starts[i] + SLICE_BYTES, "right")))
         low, high = starts[i], ends[j - 1]
-        power, inverse = _power_tables(int(high - low))
+        power, inverse = power_tables(int(high - low))
         sums = np.zeros(high - low + 1, np.uint64)
         np.cumsum(codes[data[low:high]] * power[: high - low], out=sums[1:])
         hashes[i:j] = (sums[ends[i:j] - low] - sums[starts[i:j] - low]) * inverse[starts[i:j] - low]
