@@ -8,6 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from tillroll import jobs
 from tillroll.operators.activity import per_customer_aggregate
 from tillroll.operators.dedup import dedup_transactions
 from tillroll.plans import landing, reports
@@ -143,3 +144,31 @@ def test_landing_monitor_stream_restarts(spark, odd_dir):
     assert normalise(streams.read_daily_landing_summary(spark, f"{work}/landed").collect()) == normalise(
         landing.daily_landing_summary(lines).collect()
     )
+
+
+STREAM_AND_BATCH = [
+    ("stream_dedup_transactions", "dedup_transactions"),
+    ("stream_customer_totals", "per_customer_aggregate"),
+    ("stream_country_stats", "country_stats"),
+    ("stream_age_gender_stats", "age_gender_stats"),
+    ("stream_ingest_trans_lines", "ingest_trans_lines"),
+]
+
+
+@pytest.mark.parametrize("stream, batch", STREAM_AND_BATCH)
+def test_streams_read_a_table_of_part_files(spark, data_root, tmp_path_factory, stream, batch):
+    source = os.path.join(data_root, "sf0.001")
+    folder = str(tmp_path_factory.mktemp("parts"))
+    for name in ("customers", "trans_log", "trans_lines"):
+        spark.read.parquet(f"{source}/{name}.parquet").repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    expected = normalise(getattr(jobs, batch)(spark, source).collect())
+    assert expected
+    for data_dir in (source, folder):
+        assert normalise(getattr(jobs, stream)(spark, data_dir).collect()) == expected
+
+
+def test_landing_summary_of_a_table_of_part_files(spark, data_root, tmp_path):
+    source = os.path.join(data_root, "sf0.001")
+    spark.read.parquet(f"{source}/trans_lines.parquet").repartition(3).write.parquet(f"{tmp_path}/trans_lines.parquet")
+    expected = normalise(jobs.daily_landing_summary(spark, source).collect())
+    assert expected and normalise(jobs.daily_landing_summary(spark, str(tmp_path)).collect()) == expected

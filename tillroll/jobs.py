@@ -29,6 +29,7 @@ from tillroll.sources.tables import (
     table_path,
 )
 from tillroll.streaming import jobs as streams
+from tillroll.streaming.tables import whole_table
 
 
 def customers_in_age_range(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -250,41 +251,41 @@ def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
 
 def stream_dedup_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     out, checkpoint = _stream_dirs(spark, "stream_dedup_transactions")
-    streams.run_dedup_transactions(spark, data_dir, out, checkpoint, "trans_log.parquet").awaitTermination()
+    streams.run_dedup_transactions(spark, whole_table(table_path(data_dir, "trans_log")), out, checkpoint).awaitTermination()
     return streams.read_dedup_transactions(spark, out)
 
 
 def stream_customer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     out, checkpoint = _stream_dirs(spark, "stream_customer_totals")
-    streams.run_customer_totals(spark, data_dir, out, checkpoint, "trans_log.parquet").awaitTermination()
+    streams.run_customer_totals(spark, whole_table(table_path(data_dir, "trans_log")), out, checkpoint).awaitTermination()
     return streams.read_customer_totals(spark, out)
 
 
 def stream_country_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     out, checkpoint = _stream_dirs(spark, "stream_country_stats")
     customers = read_customers(spark, data_dir)
-    streams.run_country_stats(spark, data_dir, customers, out, checkpoint, "trans_log.parquet").awaitTermination()
+    streams.run_country_stats(spark, whole_table(table_path(data_dir, "trans_log")), customers, out, checkpoint).awaitTermination()
     return streams.read_country_stats(spark, out)
 
 
 def stream_age_gender_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     out, checkpoint = _stream_dirs(spark, "stream_age_gender_stats")
     customers = read_customers(spark, data_dir)
-    streams.run_age_gender_stats(spark, data_dir, customers, out, checkpoint, "trans_log.parquet").awaitTermination()
+    streams.run_age_gender_stats(spark, whole_table(table_path(data_dir, "trans_log")), customers, out, checkpoint).awaitTermination()
     return streams.read_age_gender_stats(spark, out)
 
 
 def stream_ingest_trans_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     out, checkpoint = _stream_dirs(spark, "stream_ingest_trans_lines")
     streams.run_ingest_trans_lines(
-        spark, data_dir, f"{out}/log", f"{out}/quarantine", checkpoint, "trans_lines.parquet"
+        spark, whole_table(table_path(data_dir, "trans_lines")), f"{out}/log", f"{out}/quarantine", checkpoint
     ).awaitTermination()
     return streams.read_ingested(spark, f"{out}/log")
 
 
 def daily_landing_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     out, checkpoint = _stream_dirs(spark, "daily_landing_summary")
-    streams.run_land_trans_lines(spark, data_dir, out, checkpoint, "trans_lines.parquet").awaitTermination()
+    streams.run_land_trans_lines(spark, whole_table(table_path(data_dir, "trans_lines")), out, checkpoint).awaitTermination()
     return streams.read_daily_landing_summary(spark, out)
 
 

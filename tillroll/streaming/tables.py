@@ -20,6 +20,16 @@ from pyspark.sql.types import LongType, StructField, StructType
 BATCH_COLUMN = "batch"
 
 
+def whole_table(path: str) -> str:
+    """A stream source for a stored table, be it one file or a folder of part files.
+
+    Streams accept a single file only through a pattern, so the last
+    character becomes one that matches itself.
+    """
+    path = path.rstrip("/")
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def read_table_stream(
     spark: SparkSession,
     folder: str,
