@@ -16,7 +16,8 @@ def components(edges: DataFrame) -> DataFrame:
     the logarithm of a component's width; edges between equal nodes and
     repeated edges are allowed, null ends are dropped. No graph part is
     gathered in one task or on the driver. Every round is checkpointed, so
-    a lost executor costs at most one round.
+    a lost executor costs at most one round. Joins merge sorted rows: many
+    rounds would fill the driver with tables to broadcast.
     """
     checkpoint_root(edges.sparkSession)
     edges = edges.select("a", "b").dropna().distinct().checkpoint()
@@ -28,8 +29,8 @@ def components(edges: DataFrame) -> DataFrame:
             labels = moves
         else:
             step = moves.select(F.col("node").alias("to"), F.col("to").alias("next"))
-            labels = labels.join(step, "to", "left").select("node", F.coalesce("next", "to").alias("to")).checkpoint()
+            labels = labels.join(step.hint("merge"), "to", "left").select("node", F.coalesce("next", "to").alias("to")).checkpoint()
         for end in ("a", "b"):
-            edges = edges.join(moves.withColumnRenamed("node", end), end).drop(end).withColumnRenamed("to", end)
+            edges = edges.join(moves.withColumnRenamed("node", end).hint("merge"), end).drop(end).withColumnRenamed("to", end)
         edges = edges.where("a != b").distinct().checkpoint()
     return labels.select("node", F.col("to").alias("component"))
