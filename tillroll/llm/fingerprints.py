@@ -103,9 +103,10 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     following = following.withColumn("rank", F.when(F.col("rank") == 0, F.lit(last)).otherwise(F.col("rank")))
     pairs = order.join(following, "rank").select("doc_id", "next_id", F.floor(F.col("n_chars") / 2).cast("int").alias("half"))
 
-    sources = docs.select(F.col("doc_id").alias("next_id"), "text")
-    starts = sources.join(pairs, "next_id").select("doc_id", "half", F.substring("text", F.lit(1), F.col("half")).alias("start"), fingerprint(F.col("text")).alias("next"))
-    both = docs.join(starts, "doc_id").withColumn("n_chars", F.length("text").cast("long"))
+    # Both joins take the documents by doc_id, so their texts are shuffled once.
+    starts = docs.join(pairs.withColumnRenamed("doc_id", "owner"), F.col("doc_id") == F.col("next_id"))
+    starts = starts.select("owner", "half", F.substring("text", F.lit(1), F.col("half")).alias("start"), fingerprint(F.col("text")).alias("next"))
+    both = docs.join(starts, F.col("doc_id") == F.col("owner")).withColumn("n_chars", F.length("text").cast("long"))
     edited = F.concat(F.substring("text", F.lit(1), (F.col("n_chars") - F.col("half")).cast("int")), "start")
     both = both.select("doc_id", "n_chars", "next", "text", edited.alias("edited"))
     both = both.select("doc_id", "n_chars", "next", F.sha2("edited", 256).alias("edited_sha256"), fingerprint(F.col("text")).alias("own"), fingerprint(F.col("edited")).alias("other"))
