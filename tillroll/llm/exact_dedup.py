@@ -34,6 +34,8 @@ def track(spark: SparkSession, path: str, state_dir: str, digest_chars: int = 64
     for key, value in SESSION_DEFAULTS.items():
         if "stateStore" in key:
             session.conf.set(key, value)
+    # Many small stores would otherwise reserve megabytes each.
+    session.conf.set("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false")
     session.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
     rows = session.readStream.schema(spark.read.parquet(path).select("doc_id", "text").schema).parquet(whole_table(path))
     seen = (
