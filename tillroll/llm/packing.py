@@ -12,8 +12,6 @@ from __future__ import annotations
 
 import base64
 import os
-import re
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,15 +22,10 @@ from tillroll.llm.tables import read
 
 # How the byte-level BPE vocabulary cuts a text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Coarser cuts at the same places: a word with the space before it, or white space.
-CHUNK = re.compile(r" ?\S+|\s+(?!\S)|\s+")
-# White space to Python but not to the pattern.
-SEPARATORS = re.compile("[\x1c-\x1f]")
-CACHED_CHUNKS = 400_000
 
 
 class ByteTokenizer:
-    """Byte-level BPE ids from a rank file, remembering the ids of frequent chunks."""
+    """Byte-level BPE ids from a rank file; special tokens in a text are ordinary text."""
 
     def __init__(self, rank_file: str):
         import tiktoken
@@ -40,18 +33,9 @@ class ByteTokenizer:
         with open(rank_file, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self.known: dict[str, list[int]] = {}
 
     def __call__(self, text: str) -> np.ndarray:
-        if SEPARATORS.search(text):
-            return np.array(self.encoding.encode_ordinary(text), np.uint32)
-        chunks = CHUNK.findall(text)
-        if len(self.known) > CACHED_CHUNKS:
-            self.known.clear()
-        known, encode = self.known, self.encoding.encode_ordinary
-        for chunk in set(chunks).difference(known):
-            known[chunk] = encode(chunk)
-        return np.fromiter(chain.from_iterable(map(known.__getitem__, chunks)), np.uint32)
+        return self.encoding.encode_to_numpy(text, disallowed_special=())
 
 
 class SequencePacker:
@@ -143,7 +127,6 @@ def pack(docs: DataFrame, rank_file: str | None = None, length: int = 2048, end_
         tokenize = ByteTokenizer(rank_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
         packer, first = SequencePacker(length), TaskContext.get().partitionId() << 40
 
-
         def rows(pieces):
             if not pieces:
                 return
