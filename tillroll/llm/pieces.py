@@ -12,7 +12,7 @@ from __future__ import annotations
 import heapq
 import os
 import re
-from itertools import chain, count
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -28,10 +28,6 @@ UNKNOWN_COST = 10.0
 CACHED_CHUNKS = 500_000
 
 
-def _chunks(text: str) -> list[str]:
-    return CHUNK.findall(SPACE + text.replace(" ", SPACE)) if text else []
-
-
 def _hash_parts(chunks: list[str], longest: int) -> dict[tuple[int, int], np.ndarray]:
     """For every start and end the hashes of that part of all chunks, up to ``longest`` letters.
 
@@ -77,13 +73,22 @@ class Pieces:
         self.usable = usable
         self.longest = max(map(len, usable), default=1)
         self.worst = min((score for _, score in usable.values()), default=0.0) - UNKNOWN_COST
-        self.known: dict[str, tuple] = {}
+        self.forget()
         keys = _hash_parts(list(usable), self.longest)
         keys = np.array([keys[0, len(piece)][i] for i, piece in enumerate(usable)], np.uint64)
         order = np.argsort(keys)
         values = np.array(list(usable.values()))[order]
+        self.taken = np.zeros(1 << 22, bool)  # leading bits of the keys, to pass over most other parts
+        self.taken[keys >> np.uint64(42)] = True
         self.keys, self.ids, self.scores = keys[order], values[:, 0].astype(np.int64), values[:, 1]
 
+    def forget(self) -> None:
+        """Drop all remembered words."""
+        self.known: dict[str, int] = {}
+        # For each known word its best segmentation's score, the loss to the next one, and its ids' number.
+        self.best_scores, self.losses, self.counts = np.zeros((3, 0))
+        self.best_ids = np.zeros(0, np.int32)
+
     def learn(self, chunks: list[str]) -> None:
         """Remember for each word its best segmentation, that one's score and the loss to the next one.
 
@@ -94,21 +99,31 @@ class Pieces:
         groups: dict[int, list[str]] = {}
         for chunk in chunks:
             groups.setdefault(len(chunk), []).append(chunk)
+        found, single = [(self.best_scores, self.losses, self.counts, self.best_ids)], []
         for length, group in groups.items():
             for at in range(0, len(group), 20_000) if length <= 40 else ():
-                self._learn_equal(group[at : at + 20_000], length)
-            for chunk in group:
-                if chunk not in self.known:
-                    first, *second = self.best(chunk, 2)
-                    self.known[chunk] = first[1], first[0], first[0] - second[0][0] if second else np.inf
-
-    def _learn_equal(self, chunks: list[str], length: int) -> None:
+                done, results = self._learn_equal(group[at : at + 20_000], length)
+                self.known.update(zip(done, range(len(self.known), len(self.known) + len(done)), strict=True))
+                found.append(results)
+            single += [chunk for chunk in group if chunk not in self.known]
+        for chunk in single:  # very long, or with letters to be spelled in bytes
+            first, *second = self.best(chunk, 2)
+            self.known[chunk] = len(self.known)
+            found.append(([first[0]], [first[0] - second[0][0] if second else np.inf], [len(first[1])], np.array(first[1], np.int32)))
+        self.best_scores, self.losses, self.counts, self.best_ids = (np.concatenate(x) for x in zip(*found, strict=True))
+        self.counts = self.counts.astype(np.int64)
+        self.begins = np.cumsum(self.counts) - self.counts
+
+    def _learn_equal(self, chunks: list[str], length: int) -> tuple[list[str], tuple]:
         parts = {}
         for (start, end), keys in _hash_parts(chunks, self.longest).items():
-            place = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-            hit = self.keys[place] == keys
+            likely = np.flatnonzero(self.taken[keys >> np.uint64(42)])
+            place = np.minimum(np.searchsorted(self.keys, keys[likely]), len(self.keys) - 1)
+            hit = self.keys[place] == keys[likely]
             if hit.any():
-                parts[start, end] = np.where(hit, self.scores[place], -np.inf), self.ids[place]
+                score, ids = np.full(len(keys), -np.inf), np.zeros(len(keys), np.int64)
+                score[likely[hit]], ids[likely[hit]] = self.scores[place[hit]], self.ids[place[hit]]
+                parts[start, end] = score, ids
         rows = np.arange(len(chunks))
         forward, backward = np.full((2, length + 1, len(chunks)), -np.inf)
         forward[0] = backward[length] = 0
@@ -133,14 +148,9 @@ class Pieces:
         fine = np.isfinite(best)  # others have letters to be spelled in bytes
         loss = np.full(len(chunks), np.inf)
         np.subtract(best, second, out=loss, where=fine)
-        taken = (used.T >= 0) & fine[:, None]
-        flat = piece.T[taken].tolist()
-        ends = np.cumsum(taken.sum(1)).tolist()
-        begin = 0
-        for chunk, end, score, gap in zip(chunks, ends, best.tolist(), loss.tolist(), strict=True):
-            if end > begin:
-                self.known[chunk] = flat[begin:end], score, max(0.0, gap)
-            begin = end
+        taken = ((used.T >= 0) & fine[:, None])[fine]
+        done = chunks if fine.all() else [chunk for chunk, ok in zip(chunks, fine.tolist(), strict=True) if ok]
+        return done, (best[fine], np.maximum(loss[fine], 0.0), taken.sum(1), piece.T[fine][taken].astype(np.int32))
 
     def best(self, chunk: str, n: int) -> list[tuple[float, list[int]]]:
         """The up to ``n`` best segmentations of one word as (score, ids), the best first."""
@@ -173,32 +183,34 @@ class Pieces:
                 found.append((behind, ids))
         return found
 
-    def prepare(self, texts: list[str | None]) -> None:
-        """Learn the new words of many texts together, which is faster than text by text."""
-        if len(self.known) > CACHED_CHUNKS:
-            self.known.clear()
-        self.learn(list(set().union(*(_chunks(text) for text in texts if text)).difference(self.known)))
-
-    def encode(self, text: str, n: int) -> tuple[np.ndarray, float, list[tuple[float, list[tuple[int, int, list[int]]]]]]:
-        """Ids and score of the best segmentation, and the n - 1 next ones.
+    def encode(self, texts: list[str | None], n: int) -> list[tuple]:
+        """For each text the ids and score of its best segmentation, and the n - 1 next ones.
 
         Each of those is a score and the changes to the best one: from which
         piece on, how many pieces go, and the ids in their place.
         """
-        chunks = _chunks(text)
-        if missing := set(chunks).difference(self.known):
+        cut = [CHUNK.findall(SPACE + text.replace(" ", SPACE)) if text else [] for text in texts]
+        if len(self.known) > CACHED_CHUNKS:
+            self.forget()
+        if missing := set().union(*cut).difference(self.known):
             self.learn(list(missing))
-        entries = list(map(self.known.__getitem__, chunks))
-        ids = np.fromiter(chain.from_iterable(e[0] for e in entries), np.int32)
-        score = float(sum(e[1] for e in entries))
+        return [(None, None, None) if text is None else self._encode(chunks, n) for text, chunks in zip(texts, cut, strict=True)]
+
+    def _encode(self, chunks: list[str], n: int) -> tuple:
+        if not chunks:
+            return np.zeros(0, np.int32), 0.0, []
+        known = np.fromiter(map(self.known.__getitem__, chunks), np.int64, len(chunks))
+        counts, losses = self.counts[known], self.losses[known]
+        begins = np.cumsum(counts) - counts
+        ids = self.best_ids[np.repeat(self.begins[known] - begins, counts) + np.arange(counts.sum())]
+        score = float(self.best_scores[known].sum())
         # Only words with the smallest losses can differ from the best segmentation in the next n - 1.
-        near = heapq.nsmallest(n - 1, ((e[2], i) for i, e in enumerate(entries)))
-        options = {i: self.best(chunks[i], n) for loss, i in near if loss < np.inf}
+        near = np.argsort(losses, kind="stable")[: n - 1] if len(losses) < 64 else np.argpartition(losses, n - 2)[: n - 1]
+        options = {i: self.best(chunks[i], n) for i in near.tolist() if losses[i] < np.inf}
         ranked = [(0.0, ())]
         for i, found in options.items():
             ranked = heapq.nsmallest(n, ((loss + found[0][0] - s, (*picks, (i, k)) if k else picks) for loss, picks in ranked for k, (s, _) in enumerate(found)))
-        begins = np.concatenate([[0], np.cumsum([len(e[0]) for e in entries])]) if ranked[1:] else None
-        others = [(score - loss, sorted((int(begins[i]), len(entries[i][0]), options[i][k][1]) for i, k in picks)) for loss, picks in ranked[1:]]
+        others = [(score - loss, sorted((int(begins[i]), int(counts[i]), options[i][k][1]) for i, k in picks)) for loss, picks in ranked[1:]]
         return ids, score, others
 
     def decode(self, ids: np.ndarray) -> str:
@@ -227,9 +239,7 @@ def encode(docs: DataFrame, n: int = 4, model_file: str | None = None) -> DataFr
         for batch in batches:
             for at in range(0, len(batch), 2048):
                 part = batch.slice(at, 2048)
-                texts = part.column("text").to_pylist()
-                pieces.prepare(texts)
-                rows = [(None, None, None) if text is None else pieces.encode(text, n) for text in texts]
+                rows = pieces.encode(part.column("text").to_pylist(), n)
                 others = [o and [{"score": s, "changes": [dict(zip(("at", "drop", "ids"), c, strict=True)) for c in cs]} for s, cs in o] for _, _, o in rows]
                 ids = [None if i is None else i.astype("<i4").tobytes() for i, _, _ in rows]
                 yield pa.record_batch([part.column("doc_id"), pa.array(ids, pa.binary()), pa.array([s for _, s, _ in rows], pa.float64()), pa.array(others, kind)], ["doc_id", "ids", "score", "others"])
