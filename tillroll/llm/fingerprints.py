@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.tables import read
+from tillroll.llm.tables import read, stored
 from tillroll.operators.ranking import sequential_rank
 
 SIZE = 5
@@ -97,7 +97,7 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     a null doc_id are dropped, other columns are ignored.
     """
     docs = docs.where("doc_id IS NOT NULL").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    order = sequential_rank(docs.select("doc_id", F.length("text").alias("n_chars")), [F.col("doc_id").desc()], "rank").checkpoint()
+    order = stored(sequential_rank(docs.select("doc_id", F.length("text").alias("n_chars")), [F.col("doc_id").desc()], "rank"), "order")
     following = order.select(F.col("doc_id").alias("next_id"), (F.col("rank") - 1).alias("rank"))
     last = order.agg(F.max("rank")).first()[0] or 0
     following = following.withColumn("rank", F.when(F.col("rank") == 0, F.lit(last)).otherwise(F.col("rank")))

@@ -27,8 +27,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm import words
 from tillroll.llm.graph import components
-from tillroll.llm.tables import read
-from tillroll.session import checkpoint_root
+from tillroll.llm.tables import read, stored
 
 BLOCK_NGRAMS = 4_000_000
 LEVEL_RATIO = 1.5
@@ -178,7 +177,6 @@ def near_duplicates(docs: DataFrame, size: int = 5, threshold: float = 0.8, lowe
     null doc_id are dropped; other columns are ignored.
     """
     spark = docs.sparkSession
-    checkpoint_root(spark)
     limit = Fraction(str(threshold))
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id IS NOT NULL")
     shards = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
@@ -228,10 +226,10 @@ def near_duplicates(docs: DataFrame, size: int = 5, threshold: float = 0.8, lowe
             sets = pa.array([s.tobytes() for s in ngram_sets(batch.column("text"), size, lower)], pa.binary())
             yield pa.record_batch([batch.column(0), batch.column(1), batch.column(2), sets], ["doc_id", "family", "blocks", "ngrams"])
 
-    profiles = docs.mapInArrow(profile, "doc_id long, n_shingles long, sum_a long, sum_b long").checkpoint()
+    profiles = stored(docs.mapInArrow(profile, "doc_id long, n_shingles long, sum_a long, sum_b long"), "ngram-sets")
     same = ["n_shingles", "sum_a", "sum_b"]
     heads = profiles.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("head"))
-    profiles = profiles.join(heads, same, "left").select("doc_id", "n_shingles", F.coalesce("head", "doc_id").alias("head")).checkpoint()
+    profiles = stored(profiles.join(heads, same, "left").select("doc_id", "n_shingles", F.coalesce("head", "doc_id").alias("head")), "equal-sets")
 
     met = docs.mapInArrow(signatures, "shard int, keys binary, owners binary, met binary").groupBy("shard").applyInArrow(meet, "a long, b long")
     for end in ("a", "b"):

@@ -4,9 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.session import fresh_work_dir
 from tillroll.sources.tables import table_path
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``name`` of a data folder, with the columns that it has."""
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def stored(rows: DataFrame, purpose: str) -> DataFrame:
+    """``rows`` written to the shared work folder and read back.
+
+    Like a checkpoint it outlives lost executors. Unlike one it also drops what the
+    optimizer has inferred about the rows, which piles up from round to round in loops.
+    """
+    path = fresh_work_dir(rows.sparkSession, purpose)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)

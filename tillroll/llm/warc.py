@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.tables import read
-from tillroll.session import checkpoint_root, fresh_work_dir
+from tillroll.llm.tables import read, stored
+from tillroll.session import fresh_work_dir
 
 MAGIC = "WARC/1."
 END = "\r\n\r\n"
@@ -85,16 +85,17 @@ def verified_records(candidates: DataFrame) -> DataFrame:
     order = Window.partitionBy("file", "block").orderBy("start")
     breaks = F.coalesce(F.lag("next").over(order) != F.col("start"), F.lit(True)).cast("int")
     nodes = candidates.where("next IS NOT NULL").withColumn("new", breaks)
-    nodes = nodes.withColumn("run", F.struct("file", "block", F.sum("new").over(order).alias("number"))).drop("new").checkpoint()
+    nodes = nodes.withColumn("run", F.struct("file", "block", F.sum("new").over(order).alias("number"))).drop("new")
+    nodes = stored(nodes, "candidates")
     exits = nodes.groupBy("run").agg(F.max_by("next", "start").alias("exit"))
     entries = nodes.select("file", F.col("start").alias("exit"), F.col("run").alias("to"))
-    jumps = exits.withColumn("file", F.col("run.file")).join(entries, ["file", "exit"]).select("run", "to", F.col("exit").alias("entry")).checkpoint()
-    reached = nodes.where("start = 0").select("run", F.lit(0).cast("long").alias("entry")).checkpoint()
+    jumps = stored(exits.withColumn("file", F.col("run.file")).join(entries, ["file", "exit"]).select("run", "to", F.col("exit").alias("entry")), "jumps")
+    reached = nodes.where("start = 0").select("run", F.lit(0).cast("long").alias("entry"))
     while not jumps.isEmpty():
         ahead = reached.select("run").join(jumps, "run").select(F.col("to").alias("run"), "entry")
-        reached = reached.unionByName(ahead).checkpoint()
+        reached = stored(reached.unionByName(ahead), "reached")
         onward = jumps.select(F.col("run").alias("to"), F.col("to").alias("last"), F.col("entry").alias("at"))
-        jumps = jumps.join(onward, "to").select("run", F.col("last").alias("to"), F.col("at").alias("entry")).checkpoint()
+        jumps = stored(jumps.join(onward, "to").select("run", F.col("last").alias("to"), F.col("at").alias("entry")), "jumps")
     return nodes.join(reached, "run").where("start >= entry").drop("run", "entry")
 
 
@@ -104,9 +105,8 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     The digest of a response is taken from its payload, that of a revisit
     (whose payload is null) from its header. An archive folder without records gives no rows.
     """
-    checkpoint_root(spark)
     chunks = _chunks(spark, path)
-    candidates = _candidates(chunks).checkpoint()
+    candidates = stored(_candidates(chunks), "chunks")
     records = verified_records(candidates)
     # Records with a magic word inside lie in several chunks; each of those goes to the record before it.
     whole = (F.col("next") - F.col("start") == F.col("size")) | F.col("next").isNull()
