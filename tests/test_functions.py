@@ -23,6 +23,11 @@ def test_rounded_mean_is_exact_for_large_counts(spark):
         (D("-20.01"), 2, D("-10.01")),
         (D("10.00"), 3, D("3.33")),
         (D("1000049999999.99"), 100000000000, D("10.00")),
+        (D("100049999.99"), 10_000_000, D("10.00")),
+        (D("100050000.00"), 10_000_000, D("10.01")),
+        (D("100050000.01"), 10_000_000, D("10.01")),
+        (D("-100049999.99"), 10_000_000, D("-10.00")),
+        (D("-100050000.00"), 10_000_000, D("-10.01")),
         (D("0.00"), 0, None),
     ]
     df = spark.createDataFrame([(s, n) for s, n, _ in cases], "s decimal(22,2), n bigint")

@@ -62,6 +62,26 @@ def test_merge_totals_matches_full_recount_and_is_stable(spark, odd):
     assert normalise(spark.read.parquet(f"{work}/t2").collect()) == normalise(expected.collect())
 
 
+def test_merge_totals_in_any_order_with_ingest(spark, odd):
+    work = tempfile.mkdtemp(prefix="tillroll-totals-")
+    log, lines = read_trans_log(spark, odd), read_trans_lines(spark, odd)
+    per_customer_aggregate(log).write.parquet(f"{work}/t0")
+    expected = normalise(landing.merge_new_transactions_into_totals(log, lines).collect())
+    full_log = log.unionByName(landing.ingest_trans_lines(lines))
+    # Merged twice before the lines reach the log, and merged after they have.
+    for i, (source, known) in enumerate([("t0", log), ("r0", log), ("t0", full_log)]):
+        maintenance.merge_totals(spark, maintenance.stored_totals(spark, f"{work}/{source}"), known, lines, f"{work}/r{i}")
+        assert normalise(spark.read.parquet(f"{work}/r{i}").collect()) == expected
+
+
+def test_quarantine_keeps_the_lines_of_earlier_feeds(spark, odd):
+    work = tempfile.mkdtemp(prefix="tillroll-quarantine-")
+    lines = read_trans_lines(spark, odd)
+    for feed in (lines, lines.where("line_no = 1"), lines):
+        maintenance.ingest_into_log(spark, feed, f"{work}/log", f"{work}/quarantine")
+        assert spark.read.parquet(f"{work}/quarantine").count() == 12
+
+
 def test_bucketed_log_skips_the_tid_shuffle(spark, odd):
     import re
 
@@ -70,6 +90,7 @@ def test_bucketed_log_skips_the_tid_shuffle(spark, odd):
     work = tempfile.mkdtemp(prefix="tillroll-bucketed-")
     maintenance.write_bucketed_log(read_trans_log(spark, odd), "trans_log_by_tid_test", f"{work}/log", 8)
     bucketed = spark.table("trans_log_by_tid_test")
+    assert len(bucketed.inputFiles()) <= 8
     df = reports.customer_profile(read_customers(spark, odd), bucketed)
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert re.findall(r"Exchange hashpartitioning\((\w+)", plan) == ["cid", "cid"]

@@ -30,7 +30,7 @@ def rounded_mean(total: Column | str, count: Column | str) -> Column:
     cents = (total * 100).cast("decimal(38,0)")
     n = count.cast("decimal(38,0)")
     magnitude = (F.abs(cents) * 2 + n).cast("decimal(38,0)")
-    rounded = F.floor(magnitude / (n * 2))
+    rounded = F.call_function("div", magnitude, (n * 2).cast("decimal(38,0)"))  # whole division, no intermediate scale
     signed = F.when(cents < 0, -rounded).otherwise(rounded)
     value = (signed.cast("decimal(38,0)") * F.lit(0.01).cast("decimal(2,2)")).cast(MONEY_SUM)
     return F.when(count > 0, value)

@@ -72,11 +72,11 @@ def per_customer_aggregate(trans: DataFrame) -> DataFrame:
 def merge_activity(old: DataFrame, delta: DataFrame) -> DataFrame:
     """Combine two per-customer aggregates over disjoint transaction sets.
 
-    Both inputs have cid, num_trans, total_sum, min_items. Customers present
+    Both inputs have cid (never null), num_trans, total_sum, min_items. Customers present
     on one side only keep their row as it is.
     """
     o, d = old.alias("o"), delta.alias("d")
-    return o.join(d, F.col("o.cid").eqNullSafe(F.col("d.cid")), "full").select(
+    return o.join(d, F.col("o.cid") == F.col("d.cid"), "full").select(
         F.coalesce(F.col("o.cid"), F.col("d.cid")).alias("cid"),
         (F.coalesce(F.col("o.num_trans"), F.lit(0)) + F.coalesce(F.col("d.num_trans"), F.lit(0))).alias(
             "num_trans"

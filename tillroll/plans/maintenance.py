@@ -26,8 +26,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll import schemas
-from tillroll.operators.activity import merge_activity, per_customer_aggregate
-from tillroll.operators.dedup import dedup_customers, dedup_transactions
+from tillroll.operators.activity import per_customer_aggregate
+from tillroll.operators.dedup import TRANSACTION_FACTS, dedup_customers, dedup_transactions
 from tillroll.operators.lines import (
     good_customer_lines,
     good_trans_lines,
@@ -45,13 +45,20 @@ class BadLinesError(RuntimeError):
 def _existing(spark: SparkSession, path: str, schema) -> DataFrame | None:
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
 def _quarantine(bad: DataFrame, path: str, strict: bool) -> int:
-    bad.write.mode("overwrite").parquet(path)
-    count = bad.sparkSession.read.parquet(path).count()
+    """Add the bad lines that the quarantine at ``path`` lacks; return how many the feed has."""
+    checkpoint_root(bad.sparkSession)
+    bad = bad.checkpoint()
+    count = bad.count()
+    held = _existing(bad.sparkSession, path, bad.schema)
+    new = bad if held is None else bad.join(held, ["file_name", "line_no"], "left_anti").select(*bad.columns).checkpoint()
+    new.write.mode("append").parquet(path)
     if strict and count:
         raise BadLinesError(f"{count} bad lines; see {path}")
     return count
@@ -111,14 +118,18 @@ def upsert_register(
 def merge_totals(
     spark: SparkSession, totals: DataFrame, log: DataFrame, lines: DataFrame, out_path: str
 ) -> None:
-    """Write stored totals updated with the landed transactions the log lacks.
+    """Write stored totals brought up to date with the landed lines.
 
-    Only customers with unseen transactions get new values; all other rows
-    are copied unchanged. Once the new rows are in the log, merging the
-    same lines again changes nothing.
+    Customers with landed transactions are counted anew over the log and the
+    lines it lacks; all other rows are copied. The result is therefore the same
+    whether the lines are already in the log, in the totals, in both or in neither.
     """
-    unseen = unseen_transactions(log, ingest_trans_lines(lines))
-    merge_activity(totals, per_customer_aggregate(unseen)).write.mode("errorifexists").parquet(out_path)
+    landed = ingest_trans_lines(lines)
+    touched = landed.where("cid IS NOT NULL").select("cid").distinct()
+    facts = log.select(*TRANSACTION_FACTS).unionByName(unseen_transactions(log, landed).select(*TRANSACTION_FACTS))
+    renewed = per_customer_aggregate(facts.join(touched, "cid", "left_semi"))
+    kept = totals.join(touched, "cid", "left_anti")
+    kept.select(*renewed.columns).unionByName(renewed).write.mode("errorifexists").parquet(out_path)
 
 
 def write_deduplicated(table: DataFrame, out_path: str, key: str) -> None:
@@ -137,6 +148,7 @@ def write_bucketed_log(trans: DataFrame, table_name: str, path: str, buckets: in
     """
     (
         dedup_transactions(trans)
+        .repartition(buckets, "tid")  # one file for each bucket
         .write.bucketBy(buckets, "tid")
         .sortBy("tid")
         .option("path", path)

@@ -201,8 +201,10 @@ class QueryGroup:
         self.queries = queries
 
     def awaitTermination(self) -> None:
-        for query in self.queries:
-            query.awaitTermination()
+        """Wait until all queries have ended; a failed one raises its error at once."""
+        running = list(self.queries)
+        while running:
+            running = [query for query in running if not query.awaitTermination(1)]
 
     def stop(self) -> None:
         for query in self.queries:
