@@ -22,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillroll.llm import words
 from tillroll.llm.tables import read
@@ -108,21 +109,22 @@ def cut_words(found: words.Words, gone: np.ndarray) -> list[bytes]:
     return [kept[a:b] for a, b in zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True)]
 
 
-def remove_repeats(docs: DataFrame, size: int = 13) -> DataFrame:
+def remove_repeats(docs: DataFrame, size: int = 13, carry: tuple[str, ...] = ()) -> DataFrame:
     """(doc_id, n_words, n_removed, text) for every row of ``docs`` (doc_id, text).
 
     A word goes when it lies in a window of ``size`` consecutive words that
     also occurs in a document with a smaller doc_id; repeats within one
     document stay. ``text`` is the original without those words and the white
     space after each. A null text counts as empty. Rows with a null doc_id are
-    dropped; other columns are ignored.
+    dropped; other columns are ignored, but for those in ``carry``, which come back in the struct ``carried``.
     """
     spark = docs.sparkSession
     total = docs.select(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = int(total // BUCKET_BYTES) + 1
     shards = buckets
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text")).where("doc_id IS NOT NULL")
-    docs = docs.select(F.pmod(F.xxhash64("doc_id"), F.lit(buckets)).cast("int").alias("bucket"), "doc_id", "text").repartition(
+    carried = [F.struct(*carry).alias("carried")] if carry else []
+    docs = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"), *carried)
+    docs = docs.select(F.pmod(F.xxhash64("doc_id"), F.lit(buckets)).cast("int").alias("bucket"), *docs.columns).repartition(
         max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1), "bucket"
     )
 
@@ -183,21 +185,23 @@ def remove_repeats(docs: DataFrame, size: int = 13) -> DataFrame:
         order = np.argsort(hashes)
         found, gone = cover(table.column("text"), table.column("doc_id").to_numpy(), size, hashes[order], owners[order])
         removed = np.concatenate([[0], np.cumsum(gone)])
-        return pa.table(
-            {
-                "doc_id": table.column("doc_id"),
-                "n_words": np.diff(found.first),
-                "n_removed": np.diff(removed[found.first]),
-                "text": pa.array(cut_words(found, gone), pa.binary()).cast(pa.string()),
-            }
-        )
-
+        columns = {
+            "doc_id": table.column("doc_id"),
+            "n_words": np.diff(found.first),
+            "n_removed": np.diff(removed[found.first]),
+            "text": pa.array(cut_words(found, gone), pa.binary()).cast(pa.string()),
+        }
+        return pa.table(columns | ({"carried": table.column("carried")} if carry else {}))
+
+    schema = StructType().add("doc_id", "long").add("n_words", "long").add("n_removed", "long").add("text", "string")
+    if carry:
+        schema = schema.add(docs.schema["carried"])
     look = "shard int, bucket int, windows binary"
     told = look + ", owners binary"
     candidates = docs.groupBy("bucket").applyInArrow(first_look, look).groupBy("shard").applyInArrow(may_recur, look)
     sent = docs.groupBy("bucket").cogroup(candidates.groupBy("bucket")).applyInArrow(second_look, told)
     confirmed = sent.groupBy("shard").applyInArrow(confirm, told)
-    return docs.groupBy("bucket").cogroup(confirmed.groupBy("bucket")).applyInArrow(locate, "doc_id long, n_words long, n_removed long, text string")
+    return docs.groupBy("bucket").cogroup(confirmed.groupBy("bucket")).applyInArrow(locate, schema)
 
 
 def _rows(rows: list[tuple], names: list[str]) -> pa.Table:
@@ -216,8 +220,9 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """``docs`` with every passage of 13 words or more kept only in the first document that has it.
 
-    Documents of which nothing is left go; n_chars follows the new text.
+    Documents of which nothing is left go; n_chars follows the new text, which is
+    empty where it was null.
     """
-    found = remove_repeats(docs).where("n_removed < n_words OR n_words = 0").select("doc_id", F.col("text").alias("rest"))
-    docs = docs.join(found, "doc_id").withColumn("text", F.when(F.col("text").isNotNull(), F.col("rest"))).drop("rest")
-    return docs.withColumn("n_chars", F.length("text").cast("long"))
+    found = remove_repeats(docs, carry=tuple(c for c in docs.columns if c != "text")).where("n_removed < n_words OR n_words = 0")
+    new = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return found.select(*[(new[c] if c in new else F.col("carried")[c]).alias(c) for c in docs.columns])
