@@ -30,6 +30,7 @@ from tillroll.llm.graph import components
 from tillroll.llm.tables import read, stored
 
 BLOCK_NGRAMS = 4_000_000
+BATCH_BYTES = 16_000_000
 LEVEL_RATIO = 1.5
 HEAP_POSTINGS = 256
 
@@ -182,14 +183,14 @@ def near_duplicates(docs: DataFrame, size: int = 5, threshold: float = 0.8, lowe
     shards = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
     def profile(batches):
-        for batch in batches:
+        for batch in words.portions(batches, BATCH_BYTES):
             sets = ngram_sets(batch.column("text"), size, lower)
             sums = [np.array([s.sum(), words.mix(s ^ np.uint64(size)).sum()], np.uint64).view(np.int64) for s in sets]
             a, b = np.array(sums, np.int64).reshape(-1, 2).T
             yield pa.record_batch([batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(a), pa.array(b)], ["doc_id", "n_shingles", "sum_a", "sum_b"])
 
     def signatures(batches):
-        for batch in batches:
+        for batch in words.portions(batches, BATCH_BYTES):
             ids = batch.column("doc_id").to_numpy()
             parts = [part_signatures(s, limit) for s in ngram_sets(batch.column("text"), size, lower)]
             keys = np.concatenate([np.empty(0, np.uint64), *parts])
@@ -222,7 +223,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, threshold: float = 0.8, lowe
         return pa.table({"a": ids[pairs[:, 0]], "b": ids[pairs[:, 1]]})
 
     def as_sets(batches):
-        for batch in batches:
+        for batch in words.portions(batches, BATCH_BYTES):
             sets = pa.array([s.tobytes() for s in ngram_sets(batch.column("text"), size, lower)], pa.binary())
             yield pa.record_batch([batch.column(0), batch.column(1), batch.column(2), sets], ["doc_id", "family", "blocks", "ngrams"])
 

@@ -115,7 +115,7 @@ def train(docs: DataFrame, labels: DataFrame, most: int = 8000) -> Model:
     picked = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20)))
 
     def extract(batches):
-        for batch in batches:
+        for batch in words.portions(batches):
             found = [f.astype(np.int32) for f in features(batch.column("text"))]
             yield pa.record_batch([batch.column("doc_id"), batch.column("quality"), pa.array(found, pa.list_(pa.int32()))], ["doc_id", "quality", "found"])
 
@@ -136,7 +136,7 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     """
 
     def scored(batches):
-        for batch in batches:
+        for batch in words.portions(batches):
             values = [model.score(f) for f in features(batch.column("text"))]
             yield pa.record_batch([batch.column("doc_id"), pa.array(values, pa.float64())], ["doc_id", "score"])
 
@@ -160,7 +160,7 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     model = train(docs, read(spark, data_dir, "labels").where(~held_out()))
 
     def keep(batches):
-        for batch in batches:
+        for batch in words.portions(batches):
             good = [model.score(f) >= 0.3 for f in features(batch.column("text"))]
             yield batch.filter(pa.array(good, pa.bool_()))
 

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 SLICE_BYTES = 1 << 20
 _ODD = 0x9E3779B97F4A7C15
@@ -68,6 +69,18 @@ def column(values: pa.Array | pa.ChunkedArray) -> pa.Array:
     return values
 
 
+def portions(batches, most: int = 4_000_000):
+    """The rows of Arrow batches in smaller ones with about ``most`` bytes of ``text`` each.
+
+    Long texts then don't multiply the memory that a task needs.
+    """
+    for batch in batches:
+        ends = np.cumsum(pc.binary_length(batch.column("text")).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64))
+        cuts = np.flatnonzero(np.diff(ends // most)) + 1
+        for begin, end in zip([0, *cuts.tolist()], [*cuts.tolist(), len(batch)], strict=True):
+            yield batch.slice(begin, end - begin)
+
+
 def split(texts: pa.Array | pa.ChunkedArray, lower: bool = False) -> Words:
     """Find and hash the words of every text; a null text has none. ``lower``: A-Z count as a-z."""
     texts = column(texts).fill_null("").cast(pa.large_string())
