@@ -225,7 +225,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, threshold: float = 0.8, lowe
     def as_sets(batches):
         for batch in words.portions(batches, BATCH_BYTES):
             sets = pa.array([s.tobytes() for s in ngram_sets(batch.column("text"), size, lower)], pa.binary())
-            yield pa.record_batch([batch.column(0), batch.column(1), batch.column(2), sets], ["doc_id", "family", "blocks", "ngrams"])
+            yield pa.record_batch([batch.column("doc_id"), batch.column("groups"), sets], ["doc_id", "groups", "ngrams"])
 
     profiles = stored(docs.mapInArrow(profile, "doc_id long, n_shingles long, sum_a long, sum_b long"), "ngram-sets")
     same = ["n_shingles", "sum_a", "sum_b"]
@@ -237,18 +237,25 @@ def near_duplicates(docs: DataFrame, size: int = 5, threshold: float = 0.8, lowe
         met = met.join(profiles.select(F.col("doc_id").alias(end), "head"), end).drop(end).withColumnRenamed("head", end)
     families = components(met.where("a != b")).withColumnsRenamed({"node": "doc_id", "component": "family"})
 
+    # Linked sets have similar sizes. A family too large for one task is therefore cut into bands of
+    # sizes, each searched with the next one; what is still too large is cut into blocks, and each pair
+    # of blocks is searched on its own.
     members = families.join(profiles.select("doc_id", "n_shingles"), "doc_id")
-    widths = members.groupBy("family").agg(F.ceil(F.sum("n_shingles") / BLOCK_NGRAMS).cast("int").alias("blocks"))
-    members = members.join(widths, "family").select("doc_id", "family", "blocks")
-    # A family too large for one task is cut into blocks, and each pair of blocks is searched on its own.
+    large = members.groupBy("family").agg((F.sum("n_shingles") > BLOCK_NGRAMS).alias("large"))
+    band = F.floor(F.log("n_shingles") / (-1.000001 * math.log(limit))).cast("int")
+    bands = F.when(F.col("large"), F.array(band, band - 1)).otherwise(F.array(F.lit(0)))
+    members = members.join(large, "family").select("doc_id", "n_shingles", "family", F.explode(bands).alias("band"))
+    widths = members.groupBy("family", "band").agg(F.ceil(F.sum("n_shingles") / BLOCK_NGRAMS).cast("int").alias("blocks"))
+    members = members.join(widths, ["family", "band"]).groupBy("doc_id").agg(F.collect_list(F.struct("family", "band", "blocks")).alias("groups"))
     own = F.pmod(F.xxhash64("doc_id"), "blocks").cast("int")
     pairs = F.transform(F.sequence(F.lit(0), F.greatest(F.col("blocks") - 1, F.lit(1))), lambda i: F.struct(F.least(i, own).alias("i"), F.greatest(i, own).alias("j")))
     pairs = F.when(F.col("blocks") == 1, F.array(F.struct(F.lit(0).alias("i"), F.lit(0).alias("j")))).otherwise(F.filter(pairs, lambda p: p.i != p.j))
     links = (
-        docs.join(members, "doc_id").select("doc_id", "family", "blocks", "text")
-        .mapInArrow(as_sets, "doc_id long, family long, blocks int, ngrams binary")
-        .select("doc_id", "family", F.explode(pairs).alias("pair"), "ngrams")
-        .groupBy("family", "pair").applyInArrow(search, "a long, b long")
+        docs.join(members, "doc_id").select("doc_id", "groups", "text")
+        .mapInArrow(as_sets, "doc_id long, groups array<struct<family: long, band: int, blocks: int>>, ngrams binary")
+        .select("doc_id", F.inline("groups"), "ngrams")
+        .select("doc_id", "family", "band", F.explode(pairs).alias("pair"), "ngrams")
+        .groupBy("family", "band", "pair").applyInArrow(search, "a long, b long")
     )
     found = components(links).withColumnRenamed("node", "head")
     return profiles.join(found, "head", "left").select("doc_id", "n_shingles", F.coalesce("component", "head").alias("component_id"))
