@@ -106,10 +106,26 @@ def _merge_short(lists: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Sets on the short lists, and on how many of them each is."""
     if sum(map(len, lists)) <= HEAP_POSTINGS:
         counts = Counter(heapq.merge(*map(np.ndarray.tolist, lists)))
-        return np.fromiter(counts, np.int64, len(counts)), np.fromiter(counts.values(), np.int64, len(counts))
+        return np.fromiter(counts, np.int32, len(counts)), np.fromiter(counts.values(), np.int64, len(counts))
     return np.unique(np.concatenate(lists), return_counts=True)
 
 
+def _inverted_index(sets: list[np.ndarray], sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Number of each n-gram, set by set; the lists of all n-grams in one array; where each list starts.
+
+    One stable sort gives all three, in 32-bit numbers, since this is where a task's memory peaks.
+    """
+    ngrams = np.concatenate(sets)
+    place = np.argsort(ngrams, kind="stable")
+    ngrams = ngrams[place]
+    first = np.diff(ngrams, prepend=~ngrams[:1]) != 0
+    del ngrams
+    tokens = np.empty(len(place), np.int32)
+    tokens[place] = np.cumsum(first, dtype=np.int32) - np.int32(1)
+    postings = np.repeat(np.arange(len(sets), dtype=np.int32), sizes)[place]
+    return tokens, postings, np.flatnonzero(first).astype(np.int32)
+
+
 def linked_pairs(sets: list[np.ndarray], threshold: Fraction) -> list[tuple[int, int]]:
     """Pairs of positions in ``sets`` that connect all sets linked at the threshold.
 
@@ -120,12 +136,9 @@ def linked_pairs(sets: list[np.ndarray], threshold: Fraction) -> list[tuple[int,
     sizes = np.array([len(sets[i]) for i in order], np.int64)
     if not len(sizes):
         return []
-    _, tokens = np.unique(np.concatenate([sets[i] for i in order]), return_inverse=True)
     bounds = np.concatenate([[0], np.cumsum(sizes)])
-    owner = np.repeat(np.arange(len(order)), sizes)
-    postings = owner[np.argsort(tokens, kind="stable")]
-    low = np.concatenate([[0], np.cumsum(np.bincount(tokens))])[:-1]  # list of each n-gram: sets from low to high
-    high = low.copy()
+    tokens, postings, low = _inverted_index([sets[i] for i in order], sizes)
+    high = low.copy()  # list of each n-gram: sets from low to high
     num, den = threshold.numerator, threshold.denominator
     groups, links, smallest = _Groups(len(order)), [], 0
     for x, size in enumerate(sizes.tolist()):
@@ -218,7 +231,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, threshold: float = 0.8, lowe
 
     def search(table):
         ids = table.column("doc_id").to_numpy()
-        sets = [np.frombuffer(s, np.uint64) for s in table.column("ngrams").to_pylist()]
+        sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in table.column("ngrams")]
         pairs = np.array(linked_pairs(sets, limit), np.int64).reshape(-1, 2)
         return pa.table({"a": ids[pairs[:, 0]], "b": ids[pairs[:, 1]]})
 
