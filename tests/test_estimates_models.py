@@ -91,6 +91,31 @@ def test_heavy_customers_on_the_log(tables):
     assert all(counts[c] >= 0.005 * n and abs(est - counts[c]) <= 0.001 * n for c, est in got.items())
 
 
+def test_heavy_customers_keeps_large_ids(spark):
+    ids = [2**60 + 1] * 50 + [2**60 + 3] * 40 + [None] * 10
+    t = spark.createDataFrame([(i,) for i in ids], "cid long")
+    got = {r.cid: r.est_rows for r in estimates.approx_heavy_customers(t).collect()}
+    assert got == {2**60 + 1: 50, 2**60 + 3: 40}
+    assert estimates.approx_heavy_customers(t.limit(0)).collect() == []
+
+
+def test_sample_estimates_within_bounds(spark, data_root):
+    d = f"{data_root}/sf0.1"
+    c, t = read_customers(spark, d), read_trans_log(spark, d)
+    exact = {
+        (r.age_range, r.gender): r
+        for r in t.dropDuplicates(["tid"]).join(c.dropDuplicates(["cid"]), "cid")
+        .groupBy(age_band("age").alias("age_range"), "gender")
+        .agg(F.count(F.lit(1)).alias("n"), F.avg(F.col("trans_total").cast("double")).alias("mean")).collect()
+        if r.n >= 10_000
+    }
+    got = {(r.age_range, r.gender): r for r in estimates.sampled_age_gender_stats(c, t).collect()}
+    assert exact
+    for group, r in exact.items():
+        assert abs(got[group].est_num_trans - r.n) <= 0.1 * r.n
+        assert abs(got[group].avg_total - r["mean"]) <= 0.05 * r["mean"]
+
+
 def test_segments_are_a_fixed_point(tables):
     c, t = tables
     segs = {r.cid: r.segment for r in models.customer_spend_segments(c, t, k=4).collect()}

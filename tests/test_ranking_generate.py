@@ -1,5 +1,6 @@
 """Distributed ranking against row_number, and generator properties."""
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -34,21 +35,44 @@ def test_generator_domains_and_partition_independence(spark):
     assert all(20 <= len(r.transdesc) <= 49 and set(r.transdesc) <= set(DESCRIPTION_SYMBOLS) for r in t)
 
 
-def test_hot_key_split_equals_plain_join(spark):
-    from tillroll.operators.skew import hot_keys, join_splitting_hot_keys
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+def test_join_splits_a_hot_customer(spark, how):
+    from tillroll.operators.dedup import transaction_facts
+    from tillroll.operators.lookup import with_customer_per_transaction
 
-    # A third of the rows on key 1, some null keys, keys without a match.
-    big = spark.range(0, 6000, numPartitions=4).select(
-        F.col("id").alias("tid"),
-        F.when(F.col("id") % 3 == 0, F.lit(1)).when(F.col("id") % 50 == 1, F.lit(None)).otherwise(F.col("id") % 300)
-        .cast("long").alias("cid"),
+    # A third of the rows on customer 1, some null cids, customers without a match.
+    cid = F.when(F.col("id") % 3 == 0, 1).when(F.col("id") % 50 == 1, None).otherwise(F.col("id") % 3000)
+    trans = spark.range(0, 60000, numPartitions=8).select(
+        F.col("id").alias("tid"), cid.cast("long").alias("cid"),
+        F.lit(10).cast("decimal(12,2)").alias("trans_total"), F.lit(1).alias("trans_num_items"),
     )
-    small = spark.range(1, 250).select(F.col("id").alias("cid"), (F.col("id") * 10).alias("attr"))
-    assert hot_keys(big, "cid") == [1]
-    for how in ["left", "inner", "left_anti"]:
-        got = sorted(map(tuple, join_splitting_hot_keys(big, small, "cid", how).collect()), key=repr)
-        want = sorted(map(tuple, big.join(small, "cid", how).collect()), key=repr)
-        assert got == want, how
+    register = spark.range(2 if how == "left_anti" else 1, 2500).select(F.col("id").alias("cid"), (F.col("id") * 10).alias("attr"))
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    }
+    want = sorted(map(tuple, transaction_facts(trans).join(register, "cid", how).collect()), key=repr)
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        joined = with_customer_per_transaction(transaction_facts(trans), register.union(register), ["attr"], how)
+        assert sorted(map(tuple, joined.collect()), key=repr) == want
+        assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+def test_sorted_results_come_in_order(spark, data_dir):
+    from tillroll import jobs
+
+    counts = [(r.num_trans, r.cid) for r in jobs.order_by(spark, data_dir).collect()]
+    assert counts and counts == sorted(counts)
+    texts = [r.cid_text for r in jobs.order_by_text_key(spark, data_dir).collect()]
+    assert texts and texts == sorted(texts)
 
 
 def test_fill_forward_matches_a_window_with_a_hot_group(spark):
@@ -66,40 +90,6 @@ def test_fill_forward_matches_a_window_with_a_hot_group(spark):
     assert got == exact
 
 
-def test_skew_safe_lookup_takes_both_routes(spark, monkeypatch, data_root):
-    import os
-
-    from tillroll.operators import lookup
-    from tillroll.operators.dedup import transaction_facts
-    from tillroll.sources.tables import read_customers, read_trans_log
-
-    d = os.path.join(data_root, "odd")
-    customers, trans = read_customers(spark, d), read_trans_log(spark, d)
-    facts = transaction_facts(trans)
-    plain = sorted(map(tuple, lookup.with_customer(facts, customers, ["name"], "left").collect()), key=repr)
-    small = lookup.with_customer(facts, customers, ["name"], "left", skew_safe=True)
-    assert "BroadcastHashJoin" in small._jdf.queryExecution().executedPlan().toString()
-    assert sorted(map(tuple, small.collect()), key=repr) == plain
-    monkeypatch.setattr(lookup, "BROADCAST_BYTE_LIMIT", 0)
-    split = lookup.with_customer(facts, customers, ["name"], "left", skew_safe=True, hot_from=trans)
-    assert "Union" in split._jdf.queryExecution().executedPlan().toString()
-    assert sorted(map(tuple, split.collect()), key=repr) == plain
-
-
-def test_broadcast_bytes_bounds_the_register(spark, data_root):
-    import os
-
-    from tillroll.operators.dedup import dedup_customers
-    from tillroll.operators.lookup import broadcast_bytes
-    from tillroll.sources.tables import read_customers
-
-    customers = read_customers(spark, os.path.join(data_root, "odd"))
-    register = dedup_customers(customers, ["name"])
-    names = [r.name for r in register.collect()]
-    exact = sum(len((n or "").encode()) for n in names)
-    assert broadcast_bytes(register, rows_of=customers) >= exact + 8 * len(names)
-
-
 def test_generate_write_scan_query_report(spark):
     import tempfile
 

@@ -1,12 +1,11 @@
 """Attaching customer attributes to per-customer or per-transaction rows.
 
 No broadcast hint is forced: the customer register grows with the business,
-so the choice is left to the optimizer's size check
-(``spark.sql.autoBroadcastJoinThreshold`` against the scan's estimated size)
-and to adaptive execution, which switches to a broadcast when the real
-shuffle output is small and splits skewed partitions of a sort-merge join
-otherwise. Jobs join after aggregating per customer wherever the semantics
-allow, so the large side of the join has one row per customer.
+so the choice is left to the optimizer's size check and to adaptive
+execution, which switches to a broadcast when the real shuffle output is
+small and otherwise splits the partition of a hot customer. Jobs join after
+aggregating per customer wherever the semantics allow, so the large side of
+the join has one row per customer.
 """
 
 from __future__ import annotations
@@ -14,76 +13,27 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from tillroll.operators.dedup import dedup_customers
-from tillroll.operators.skew import join_splitting_hot_keys
 
 
-# Largest customer table copied to every task: at most this many bytes of
-# column data (an upper bound measured on the raw register before any join).
-BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
-
-_FIXED_WIDTH_BYTES = 16  # per value of a non-string column, generously
-
-
-def broadcast_bytes(df: DataFrame, rows_of: DataFrame | None = None) -> int:
-    """Upper bound on the bytes of ``df``'s columns, from one aggregation.
-
-    Measured on ``rows_of`` (a table ``df`` is derived from by filtering or
-    deduplicating, so it has at least ``df``'s rows) when given: string
-    columns count their UTF-8 length, other columns a fixed width.
-    """
-    source = (rows_of if rows_of is not None else df).select(*df.columns)
-    strings = [f.name for f in source.schema.fields if isinstance(f.dataType, StringType)]
-    fixed = len(source.columns) - len(strings)
-    stats = source.agg(
-        F.count(F.lit(1)).alias("rows"),
-        *[F.coalesce(F.sum(F.octet_length(c)), F.lit(0)).alias(f"b{i}") for i, c in enumerate(strings)],
-    ).first()
-    return int(stats["rows"]) * (fixed * _FIXED_WIDTH_BYTES + 8 * len(strings)) + sum(
-        int(stats[f"b{i}"]) for i in range(len(strings))
-    )
-
-
-def checked_broadcast(
-    df: DataFrame, max_bytes: int | None = None, rows_of: DataFrame | None = None
-) -> DataFrame | None:
-    """``df`` marked for broadcast when its measured size is within ``max_bytes``
-    (default ``BROADCAST_BYTE_LIMIT``), else None."""
-    limit = BROADCAST_BYTE_LIMIT if max_bytes is None else max_bytes
-    return F.broadcast(df) if broadcast_bytes(df, rows_of) <= limit else None
-
-
-def broadcast_if_small(df: DataFrame, rows_of: DataFrame | None = None) -> DataFrame:
-    """``df`` with a broadcast mark when its measured size is within the limit, else unchanged."""
-    small = checked_broadcast(df, rows_of=rows_of)
-    return small if small is not None else df
+def with_customer(
+    rows: DataFrame, customers: DataFrame, columns: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """Join distinct customers' ``columns`` onto rows with at most one row per ``cid``."""
+    return rows.join(dedup_customers(customers, columns), "cid", how)
 
 
-def with_customer(
-    rows: DataFrame,
-    customers: DataFrame,
-    columns: Sequence[str],
-    how: str = "left",
-    skew_safe: bool = False,
-    hot_from: DataFrame | None = None,
+def with_customer_per_transaction(
+    rows: DataFrame, customers: DataFrame, columns: Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """Join distinct customers' ``columns`` onto ``rows`` by ``cid``.
+    """As ``with_customer`` for rows of which one customer may hold a large share.
 
-    With ``skew_safe`` (for row-level joins of the log, where one customer
-    may hold a large share of the rows) the register is broadcast when its
-    columns measure within ``BROADCAST_BYTE_LIMIT`` -- a broadcast join cannot
-    be skewed -- and otherwise hot customers are joined through a bounded
-    broadcast while null cids bypass the join (see ``operators.skew``).
-    ``hot_from`` is the table to count hot customers on, when cheaper than
-    ``rows``.
+    The register is deduplicated on all its columns, so both sides get their
+    own exchange on cid right below the join. Adaptive execution can split a
+    hot customer's partition only then; ``columns`` must not be empty for
+    that reason, even in an anti join.
     """
-    register = dedup_customers(customers, columns)
-    if skew_safe:
-        small = checked_broadcast(register, rows_of=customers)
-        if small is not None:
-            return rows.join(small, "cid", how)
-        return join_splitting_hot_keys(rows, register, "cid", how, hot_from=hot_from)
-    return rows.join(register, "cid", how)
+    if not columns:
+        raise ValueError("at least one column besides cid is needed")
+    return rows.join(customers.select("cid", *columns).distinct(), "cid", how)

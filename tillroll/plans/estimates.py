@@ -2,21 +2,21 @@
 
 These trade exactness for fewer or smaller shuffles: duplicate-insensitive
 sketches need no deduplication pass, a hash-based sample is taken before
-anything is shuffled, and the heavy-hitter search keeps a bounded summary
+anything is shuffled, and the heavy-hitter search keeps a bounded sketch
 per task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions import age_band
+from tillroll.operators.activity import customer_extremes
 from tillroll.operators.dedup import transaction_facts
-from tillroll.operators.lookup import with_customer
+from tillroll.operators.lookup import with_customer, with_customer_per_transaction
 
 QUANTILES = (0.5, 0.9, 0.99)
 
@@ -25,19 +25,15 @@ def approx_country_stats(customers: DataFrame, trans: DataFrame, rsd: float = 0.
     """``country_stats`` with a HyperLogLog++ estimate of distinct buyers.
 
     Distinct counts, minimum and maximum are all insensitive to repeated
-    rows, so no deduplication pass is needed: each transaction takes its
-    country through the join and the partial aggregates per task are merged
-    per country. Hot customers are joined through a bounded broadcast so a
-    counter account does not load one task. ``rsd`` is the sketch's relative
-    standard deviation.
+    rows, so no deduplication pass is needed: the log is reduced to one row
+    per customer before the join. ``rsd`` is the sketch's relative standard
+    deviation.
     """
-    located = with_customer(
-        trans.select("cid", "trans_total"), customers, ["country_code"], "left", skew_safe=True
-    )
+    located = with_customer(customer_extremes(trans), customers, ["country_code"], "left")
     return located.groupBy("country_code").agg(
         F.approx_count_distinct("cid", rsd).alias("num_customers"),
-        F.min("trans_total").alias("min_total"),
-        F.max("trans_total").alias("max_total"),
+        F.min("min_total").alias("min_total"),
+        F.max("max_total").alias("max_total"),
     )
 
 
@@ -49,7 +45,7 @@ def approx_amount_quantiles(customers: DataFrame, trans: DataFrame, accuracy: in
     n / ``accuracy``. ``num_amounts`` is exact.
     """
     facts = transaction_facts(trans, with_cid_only=True).select("cid", "trans_total")
-    joined = with_customer(facts, customers, ["age", "gender"], "inner", skew_safe=True, hot_from=trans)
+    joined = with_customer_per_transaction(facts, customers, ["age", "gender"], "inner")
     banded = joined.withColumn("age_range", age_band("age"))
     grouped = banded.groupBy("age_range", "gender").agg(
         F.count("trans_total").alias("num_amounts"),
@@ -100,45 +96,20 @@ def sampled_age_gender_stats(
     )
 
 
-def _frequent_items(capacity: int):
-    """Per-task Misra-Gries summary of the ``cid`` column with ``capacity`` counters.
-
-    Counters underestimate a cid's rows in the task by at most rows/(capacity+1).
-    Batches are merged with vectorised pandas operations. A row with a null
-    cid carries the task's total row count.
-    """
-
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = pd.Series(dtype="int64")
-        rows = 0
-        for batch in batches:
-            rows += len(batch)
-            counts = batch["cid"].dropna().astype("int64").value_counts()
-            counters = counters.add(counts, fill_value=0).astype("int64")
-            if len(counters) > capacity:
-                cut = counters.nlargest(capacity + 1).iloc[-1]
-                counters = counters[counters > cut] - cut
-        out = pd.DataFrame({"cid": counters.index.astype("int64"), "n": counters.values.astype("int64")})
-        total = pd.DataFrame({"cid": pd.array([None], dtype="Int64"), "n": [rows]})
-        yield pd.concat([out.astype({"cid": "Int64"}), total], ignore_index=True)
-
-    return summarise
-
-
 def approx_heavy_customers(trans: DataFrame, min_share: float = 0.01, capacity: int = 2000) -> DataFrame:
     """Customer ids holding a large share of all log rows, found in one bounded pass.
 
-    Each task keeps at most ``capacity`` counters (a Misra-Gries summary);
-    the summaries are summed per cid, so the estimate undercounts by at most
-    N/(capacity+1) rows. Ids with an estimate of at least 0.75*min_share*N
-    are returned. Every id with min_share*N rows appears and none with fewer
-    than half of that as long as N/(capacity+1) stays below a quarter of
-    min_share*N (capacity > 4/min_share); estimates are within 0.1% of N
-    from capacity 1000 on.
+    Each task keeps a frequent-items sketch of at most ``4 * capacity`` ids,
+    enough for estimates within N/capacity rows of the truth; the sketches
+    and the row count N are merged in one aggregate. Ids with an estimate of
+    at least 0.75*min_share*N are returned, so every id with min_share*N rows
+    appears and none with fewer than half of that.
     """
     if capacity <= 4 / min_share:
         raise ValueError("capacity must exceed 4 / min_share")
-    summaries = trans.select("cid").mapInPandas(_frequent_items(capacity), "cid long, n long")
-    merged = summaries.groupBy("cid").agg(F.sum("n").alias("est_rows"))
-    total = merged.where(F.col("cid").isNull()).select(F.sum("est_rows")).scalar()
-    return merged.where(F.col("cid").isNotNull() & (F.col("est_rows") >= total * (0.75 * min_share)))
+    most = math.ceil(2 / min_share) + 1  # ids that can reach half the share, and null
+    sketch = F.expr(f"approx_top_k(cid, {most}, {4 * capacity})")
+    found = trans.agg(F.count(F.lit(1)).alias("n"), sketch.alias("top")).select("n", F.explode("top").alias("top"))
+    return found.select(F.col("top.item").alias("cid"), F.col("top.count").alias("est_rows"), "n").where(
+        F.col("cid").isNotNull() & (F.col("est_rows") >= F.col("n") * (0.75 * min_share))
+    ).drop("n")

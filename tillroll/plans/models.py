@@ -94,8 +94,12 @@ def _initial_centers(points: DataFrame, k: int, seed: int, features: tuple[str,
     return centers
 
 
+# Standardised features as decimals whose sums don't depend on the order of rows.
+EXACT = "decimal(28,15)"
+
+
 def kmeans_fixed_point(
-    points: DataFrame, k: int, features: tuple[str, ...], seed: int = 7, max_rounds: int = 500
+    points: DataFrame, k: int, features: tuple[str, ...], seed: int = 7
 ) -> DataFrame:
     """Lloyd iterations until the assignment stops changing.
 
@@ -104,13 +108,15 @@ def kmeans_fixed_point(
     number of points whose segment changed. When nothing changed, every
     point sits in the segment whose mean is nearest (the means are the
     centers it was assigned by), which is the fixed point. Only the k means
-    reach the driver. An empty segment is re-seeded with the point farthest
+    reach the driver. Sums are exact decimals, so a segment always has the same
+    mean whatever the row order: each round lowers the cost and no assignment
+    comes back, however many rounds it takes. An empty segment is re-seeded with the point farthest
     from its current mean. Returns (cid, segment).
     """
     centers = _initial_centers(points, k, seed, features)
     k = len(centers)
     previous: list[list[float]] | None = None
-    for _ in range(max_rounds):
+    while True:
         index, _ = _nearest(centers, features)
         assigned = points.withColumn("segment", index)
         if previous is None:
@@ -121,10 +127,14 @@ def kmeans_fixed_point(
         stats = (
             assigned.withColumn("changed", changed)
             .groupBy("segment")
-            .agg(*[F.avg(f).alias(f) for f in features], F.sum("changed").alias("changed"))
+            .agg(
+                *[F.sum(F.col(f).cast(EXACT)).alias(f) for f in features],
+                F.count(F.lit(1)).alias("n"),
+                F.sum("changed").alias("changed"),
+            )
             .collect()
         )
-        by_segment = {r["segment"]: [float(r[f]) for f in features] for r in stats}
+        by_segment = {r["segment"]: [float(r[f] / r["n"]) for f in features] for r in stats}
         moved = sum(int(r["changed"]) for r in stats)
         if previous is not None and moved == 0 and len(by_segment) == k:
             return assigned.select("cid", F.col("segment").cast("int").alias("segment"))
@@ -137,7 +147,6 @@ def kmeans_fixed_point(
                 far = points.orderBy(d.desc(), "cid").select(*features).first()
                 new_centers.append([float(far[f]) for f in features])
         previous, centers = centers, new_centers
-    raise RuntimeError(f"k-means did not reach a fixed point in {max_rounds} rounds")
 
 
 def customer_spend_segments(customers: DataFrame, trans: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:

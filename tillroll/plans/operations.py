@@ -19,7 +19,7 @@ from tillroll.functions.fields import parse_number as parse_number_field
 from tillroll.operators import lines as _lines_sql
 from tillroll.operators.activity import customer_activity
 from tillroll.operators.dedup import dedup_customers, transaction_facts
-from tillroll.operators.lookup import broadcast_if_small, with_customer
+from tillroll.operators.lookup import with_customer, with_customer_per_transaction
 
 # Projections and filters -------------------------------------------------------------
 
@@ -72,16 +72,15 @@ def join_left_outer(customers: DataFrame, trans: DataFrame) -> DataFrame:
 
 
 def join_broadcast(customers: DataFrame, trans: DataFrame) -> DataFrame:
-    """Each distinct transaction of a registered customer with its country, the
-    register copied to every task when its row count is within the limit."""
-    register = broadcast_if_small(dedup_customers(customers, ["country_code"]), rows_of=customers)
-    return transaction_facts(trans, with_cid_only=True).join(register, "cid", "inner")
+    """Each distinct transaction of a registered customer with its country; Spark
+    copies the register to every task when it is small enough."""
+    facts = transaction_facts(trans, with_cid_only=True)
+    return with_customer_per_transaction(facts, customers, ["country_code"], "inner")
 
 
 def join_broadcast_left(customers: DataFrame, trans: DataFrame) -> DataFrame:
     """As ``join_broadcast`` but keeping transactions without a known customer."""
-    register = broadcast_if_small(dedup_customers(customers, ["country_code"]), rows_of=customers)
-    return transaction_facts(trans).join(register, "cid", "left")
+    return with_customer_per_transaction(transaction_facts(trans), customers, ["country_code"], "left")
 
 
 # Aggregates -----------------------------------------------------------------------------
@@ -134,8 +133,8 @@ def agg_avg(trans: DataFrame) -> DataFrame:
 
 
 def agg_count_distinct(customers: DataFrame, trans: DataFrame) -> DataFrame:
-    """Exact distinct buyers per country (two-level aggregate planned by Spark)."""
-    located = with_customer(trans.select("cid"), customers, ["country_code"], "left", skew_safe=True)
+    """Exact distinct buyers per country; the log is reduced to its cids before the join."""
+    located = with_customer(trans.select("cid").distinct(), customers, ["country_code"], "left")
     return located.groupBy("country_code").agg(F.count_distinct("cid").alias("num_customers"))
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillroll.functions import age_band, rounded_mean, zero_if_null
 from tillroll.operators.activity import customer_activity, per_customer_aggregate
 from tillroll.operators.dedup import dedup_customers, transaction_facts
-from tillroll.operators.lookup import with_customer
+from tillroll.operators.lookup import with_customer, with_customer_per_transaction
 from tillroll.operators.ranking import sequential_rank
 from tillroll.session import checkpoint_root
 from tillroll.plans.reports import _SQL_BAND, _SQL_TABLES
@@ -36,7 +36,7 @@ def transactions_with_customer(customers: DataFrame, trans: DataFrame) -> DataFr
     """Every distinct transaction with its customer's attributes (null when unknown)."""
     facts = transaction_facts(trans)
     attributes = ["name", "age", "gender", "country_code", "salary"]
-    return with_customer(facts, customers, attributes, "left", skew_safe=True, hot_from=trans).select(
+    return with_customer_per_transaction(facts, customers, attributes, "left").select(
         "tid", "cid", "trans_total", "trans_num_items", "name", "age", "gender", "country_code", "salary"
     )
 
@@ -106,9 +106,8 @@ WHERE cid NOT IN (SELECT cid FROM t WHERE cid IS NOT NULL)
 
 def orphan_transactions(customers: DataFrame, trans: DataFrame) -> DataFrame:
     """Distinct transactions whose cid is null or not a registered customer."""
-    return with_customer(
-        transaction_facts(trans), customers, [], "left_anti", skew_safe=True, hot_from=trans
-    ).select(
+    facts = transaction_facts(trans)
+    return with_customer_per_transaction(facts, customers, ["country_code"], "left_anti").select(
         "tid", "cid", "trans_total", "trans_num_items"
     )
 
@@ -301,8 +300,10 @@ def trans_log_quality_report(customers: DataFrame, trans: DataFrame) -> DataFram
     known = customers.select("cid").distinct()
     rows_per_cid = trans.where(F.col("cid").isNotNull()).groupBy("cid").agg(F.count(F.lit(1)).alias("n"))
     orphan_rows = rows_per_cid.join(known, "cid", "left_anti").select(F.sum("n")).scalar()
+    # Counted apart, so that only tids and none of the counters are shuffled by tid.
+    transactions = trans.select(F.count_distinct("tid")).scalar()
     counters = trans.agg(
-        (F.count(F.lit(1)) - F.count_distinct("tid")).alias("repeated_row"),
+        F.count(F.lit(1)).alias("num_rows"),
         _flag(F.col("cid").isNull()).alias("null_cid"),
         _flag(total.isNull()).alias("null_total"),
         _flag(total < 10).alias("total_below_10"),
@@ -310,7 +311,10 @@ def trans_log_quality_report(customers: DataFrame, trans: DataFrame) -> DataFram
         _flag(items.isNull()).alias("null_items"),
         _flag((items < 1) | (items > 10)).alias("items_outside_1_10"),
         _flag(F.col("transdesc").isNull()).alias("null_desc"),
-    ).withColumn("orphan_cid", F.coalesce(orphan_rows, F.lit(0)).cast("bigint"))
+    )
+    counters = counters.withColumn("repeated_row", F.col("num_rows") - transactions).withColumn(
+        "orphan_cid", F.coalesce(orphan_rows, F.lit(0)).cast("bigint")
+    )
     return _counts_per_check(counters, TRANS_LOG_CHECKS)
 
 
