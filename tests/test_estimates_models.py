@@ -131,6 +131,15 @@ def test_segments_are_a_fixed_point(tables):
     assert np.all(dist[np.arange(len(labels)), labels] <= dist.min(1) + 1e-9)
 
 
+@pytest.mark.parametrize("distinct", [1, 3, 6])
+def test_segments_of_few_distinct_points(spark, distinct):
+    rows = [(i, float(i % distinct) / 3, 0.1) for i in range(12)]
+    found = models.kmeans_fixed_point(spark.createDataFrame(rows, "cid long, x double, y double"), 4, ("x", "y"))
+    segments = {r.cid: r.segment for r in found.collect()}
+    assert len(segments) == 12 and len(set(segments.values())) == min(distinct, 4)
+    assert all(segments[i] == segments[i % distinct] for i in segments)
+
+
 def test_salary_model_matches_least_squares(tables):
     c, t = tables
     got = {r.term: (r.coefficient, r.n_rows) for r in models.salary_from_spend_model(c, t).collect()}

@@ -82,10 +82,13 @@ def _seed_centers(points: DataFrame, k: int, seed: int, features: tuple[str, ...
 
 def _initial_centers(points: DataFrame, k: int, seed: int, features: tuple[str, ...]) -> list[list[float]]:
     """Near-converged starting means from MLlib's k-means (k-means|| seeding),
-    falling back to k-means++ seeding when MLlib finds fewer distinct centers."""
+    falling back to k-means++ seeding when MLlib finds fewer distinct centers.
+    MLlib fails on a single distinct point, so fewer than ``k`` never reach it."""
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
 
+    if points.select(*features).distinct().limit(k).count() < k:
+        return _seed_centers(points, k, seed, features)
     vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(points)
     model = KMeans(k=k, seed=seed, maxIter=100, tol=0.0, featuresCol="features").fit(vectors)
     centers = [[float(x) for x in c] for c in model.clusterCenters()]
