@@ -1,11 +1,12 @@
 """Documents whose sets of word n-grams are nearly equal, by exact Jaccard similarity.
 
 1. Each document becomes the set of hashes of its word n-grams; documents
-   with equal sets count as one from then on.
+   with equal sets count as one from then on. A set can only reach the
+   threshold if enough of its n-grams also occur elsewhere; the others, which
+   at most share a passage with some document, are done.
 2. Sets that can reach the threshold differ in few n-grams, so when the hash
    range is cut into more parts than they can differ in, they agree in at
-   least one whole part. Sets that share a part form a family. This loses no
-   pair and keeps texts apart that only share a passage.
+   least one whole part. Sets that share a part form a family. This loses no pair.
 3. Within a family a T-occurrence search finds the links: an inverted index
    lists the sets of each n-gram; for one set the short lists are merged,
    and the sets found there are probed in the long lists by binary search
@@ -193,8 +194,6 @@ def near_duplicates(docs: DataFrame, size: int = 5, threshold: float = 0.8, lowe
     spark = docs.sparkSession
     limit = Fraction(str(threshold))
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id IS NOT NULL")
-    shards = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-
     def profile(batches):
         for batch in words.portions(batches, BATCH_BYTES):
             sets = ngram_sets(batch.column("text"), size, lower)
@@ -202,6 +201,24 @@ def near_duplicates(docs: DataFrame, size: int = 5, threshold: float = 0.8, lowe
             a, b = np.array(sums, np.int64).reshape(-1, 2).T
             yield pa.record_batch([batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(a), pa.array(b)], ["doc_id", "n_shingles", "sum_a", "sum_b"])
 
+    def spread(batches):
+        for batch in words.portions(batches, BATCH_BYTES):
+            sets = ngram_sets(batch.column("text"), size, lower)
+            ngrams = np.concatenate([np.empty(0, np.uint64), *sets])
+            owners = np.repeat(batch.column("doc_id").to_numpy(), [len(s) for s in sets])
+            # The shard follows from the upper half; equal lower halves of different n-grams only let a few more sets pass.
+            cut = words.cut_by_shard(words.shards_of(ngrams, shards), shards, ngrams.astype(np.uint32), owners)
+            yield pa.record_batch([pa.array(c, t) for c, t in zip(list(zip(*[(i, n.tobytes(), o.tobytes()) for i, n, o in cut], strict=True)) or [[]] * 3, (pa.int32(), pa.binary(), pa.binary()), strict=True)], ["shard", "ngrams", "owners"])
+
+    def recurring(table):
+        ngrams, owners = (np.frombuffer(b"".join(table.column(c).to_pylist()), t) for c, t in (("ngrams", np.uint32), ("owners", np.int64)))
+        order = np.argsort(ngrams, kind="stable")
+        equal = np.flatnonzero(np.diff(ngrams[order]) == 0)
+        again = np.zeros(len(ngrams), bool)
+        again[order[equal]] = again[order[equal + 1]] = True
+        ids, counts = np.unique(owners[again], return_counts=True)
+        return pa.table({"doc_id": ids, "n": counts})
+
     def signatures(batches):
         for batch in words.portions(batches, BATCH_BYTES):
             ids = batch.column("doc_id").to_numpy()
@@ -215,6 +232,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, threshold: float = 0.8, lowe
             heads = np.repeat(owners[first], np.diff(np.append(first, len(keys))))
             met = np.unique(np.stack([owners, heads])[:, owners != heads], axis=1)
             empty = np.empty(0, np.int64).tobytes()
+            first = first[np.argsort(owners[first], kind="stable")]  # runs of equal owners compress well
             rows = [(i, k.tobytes(), o.tobytes(), empty) for i, k, o in words.cut_by_shard(words.shards_of(keys[first], shards), shards, keys[first], owners[first])]
             rows += [(i, empty, empty, np.ascontiguousarray(met[:, i::shards].T).tobytes()) for i in range(min(shards, met.shape[1]))]
             yield pa.record_batch([pa.array(c, t) for c, t in zip(list(zip(*rows, strict=True)) or [[]] * 4, (pa.int32(), pa.binary(), pa.binary(), pa.binary()), strict=True)], ["shard", "keys", "owners", "met"])
@@ -244,16 +262,20 @@ def near_duplicates(docs: DataFrame, size: int = 5, threshold: float = 0.8, lowe
     same = ["n_shingles", "sum_a", "sum_b"]
     heads = profiles.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("head"))
     profiles = stored(profiles.join(heads, same, "left").select("doc_id", "n_shingles", F.coalesce("head", "doc_id").alias("head")), "equal-sets")
+    shards = int((profiles.agg(F.sum("n_shingles")).first()[0] or 0) // BLOCK_NGRAMS) + 1
+
+    found = docs.mapInArrow(spread, "shard int, ngrams binary, owners binary").groupBy("shard").applyInArrow(recurring, "doc_id long, n long")
+    heads = profiles.where("doc_id = head AND n_shingles > 0").select("doc_id", "n_shingles").distinct()
+    able = found.groupBy("doc_id").agg(F.sum("n").alias("n")).join(heads, "doc_id").where(F.col("n") * limit.denominator >= F.col("n_shingles") * limit.numerator)
+    docs = stored(docs.join(stored(able.select("doc_id"), "able"), "doc_id"), "able-texts")
 
     met = docs.mapInArrow(signatures, "shard int, keys binary, owners binary, met binary").groupBy("shard").applyInArrow(meet, "a long, b long")
-    for end in ("a", "b"):
-        met = met.join(profiles.select(F.col("doc_id").alias(end), "head"), end).drop(end).withColumnRenamed("head", end)
-    families = components(met.where("a != b")).withColumnsRenamed({"node": "doc_id", "component": "family"})
+    families = components(met).withColumnsRenamed({"node": "doc_id", "component": "family"})
 
     # Linked sets have similar sizes. A family too large for one task is therefore cut into bands of
     # sizes, each searched with the next one; what is still too large is cut into blocks, and each pair
     # of blocks is searched on its own.
-    members = families.join(profiles.select("doc_id", "n_shingles"), "doc_id")
+    members = families.join(heads, "doc_id")
     large = members.groupBy("family").agg((F.sum("n_shingles") > BLOCK_NGRAMS).alias("large"))
     band = F.floor(F.log("n_shingles") / (-1.000001 * math.log(limit))).cast("int")
     bands = F.when(F.col("large"), F.array(band, band - 1)).otherwise(F.array(F.lit(0)))
@@ -281,5 +303,5 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """``docs`` without near duplicates: of each linked group the document with the smallest doc_id stays."""
-    groups = near_duplicates(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(groups, "doc_id", "left_anti").select(*docs.columns)
+    copies = stored(near_duplicates(docs).where("doc_id != component_id").select("doc_id"), "copies")
+    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
