@@ -30,8 +30,8 @@ from tillroll.llm import words
 from tillroll.llm.graph import components
 from tillroll.llm.tables import read, stored
 
-BLOCK_NGRAMS = 4_000_000
-BATCH_BYTES = 16_000_000
+BLOCK_NGRAMS = 2_000_000
+BATCH_BYTES = 8_000_000
 LEVEL_RATIO = 1.5
 HEAP_POSTINGS = 256
 
