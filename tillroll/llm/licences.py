@@ -1,10 +1,12 @@
-"""Licences stated in texts, recognised sentence by sentence.
-
-A text is cut into sentences, each is normalised (comment marks, case,
-punctuation and line breaks don't count) and looked up among the known sentences of
-licences. The sequence of identifiers found is then matched against rules: a licence is
-stated where its sentences follow each other in order. Rules are tried in the
-order below, so longer licences come before shorter ones that they contain.
+"""Licences stated in texts, recognised by their sentences.
+
+Texts are normalised first (comment marks, case, punctuation and line breaks don't
+count). A known sentence starts where a line or a sentence of the text does, and may run over
+any number of lines, colons and semicolons. Short statements ("... is released under ...")
+share one beginning, followed by the name of a licence. The sequence of
+identifiers found is then matched against rules: a licence is stated where its
+sentences follow each other in order. Rules are tried in the order below, so longer
+licences come before shorter ones that they contain.
 """
 
 from __future__ import annotations
@@ -17,41 +19,50 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.tables import read
 
-# Identifier and wording of licence sentences, as regular expressions over normalised text.
+REDISTRIBUTE = r"(this \S+ is free software )?you can redistribute it and[/ ]or modify it under the terms of the gnu"
+LATER = r"of the license or at your option any later version"
+
+# Identifier and wording of licence sentences, as regular expressions over normalised text; " .* " stands for any words.
 SENTENCES = {
-    "apache-2-short": r"(released|available|distributed|licensed) under the (terms of the )?apache license,? (version )?2(\.0)?",
-    "apache-2": r"licensed under the apache license version 2\.0 the license",
+    "apache-2": r"(licensed|the asf licenses this file to you) under the apache license version 2\.0 the license",
     "apache-comply": r"you may not use this file except in compliance with the license",
-    "apache-copy": r"you may obtain a copy of the license at( http.*)?",
+    "apache-copy": r"you may obtain a copy of the license at",
     "apache-as-is": r"unless required by applicable law or agreed to in writing software distributed under the license is distributed on an as is basis without warranties or conditions of any kind either express or implied",
     "apache-limits": r"see the license for the specific language governing permissions and limitations under the license",
-    "mit-short": r"(released|available|distributed|licensed) under the (terms of the )?mit license",
     "mit-grant": r"permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal in the software without restriction .* subject to the following conditions",
     "mit-notice": r"the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software",
     "mit-as-is": r"the software is provided as is without warranty of any kind express or implied .* noninfringement",
     "mit-liability": r"in no event shall the authors or copyright holders be liable for any claim damages or other liability .* dealings in the software",
-    "isc-grant": r"permission to use copy modify and/?( |)?or distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies",
-    "isc-as-is": r"the software is provided as is and the author disclaims all warranties with regard to this software .*",
-    "bsd-short": r"(released|available|distributed|licensed) under the (terms of the )?(new |simplified |2-clause |3-clause )?bsd( 2-clause| 3-clause)? license",
+    "isc-grant": r"permission to use copy modify and([/ ]or)? distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies",
+    "isc-as-is": r"the software is provided as is and the author disclaims all warranties with regard to this software",
     "bsd-grant": r"redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met",
-    "bsd-source": r"(1\. )?redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer",
-    "bsd-binary": r"(2\. )?redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer in the documentation and/?( |)?or other materials provided with the distribution",
-    "bsd-endorse": r"(3\. )?neither the name of .* may be used to endorse or promote products derived from this software without specific prior written permission",
+    "bsd-source": r"redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer",
+    "bsd-binary": r"redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer in the documentation and[/ ]or other materials provided with the distribution",
+    "bsd-endorse": r"neither the name of .* may be used to endorse or promote products derived from this software without specific prior written permission",
     "bsd-as-is": r"this software is provided by .* as is and any express or implied warranties .* are disclaimed",
-    "gpl-2-short": r"(this work is )?(released|available|distributed|licensed) under the (terms of the )?gnu general public license,? (version |v)2(\.0)?",
-    "gpl-3-short": r"(this work is )?(released|available|distributed|licensed) under the (terms of the )?gnu general public license,? (version |v)3(\.0)?",
-    "gpl-2-later": r"this program is free software you can redistribute it and/?( |)?or modify it under the terms of the gnu general public license .* either version 2 of the license or at your option any later version",
-    "gpl-3-later": r"this program is free software you can redistribute it and/?( |)?or modify it under the terms of the gnu general public license .* either version 3 of the license or at your option any later version",
-    "gpl-as-is": r"this program is distributed in the hope that it will be useful but without any warranty .*",
-    "lgpl-short": r"(this work is )?(released|available|distributed|licensed) under the (terms of the )?gnu lesser general public license.*",
-    "mpl-2": r"this source code form is subject to the terms of the mozilla public license v\. ?2\.0",
-    "cc-by-nc": r"(this work is )?(released|available|distributed|licensed) under (a |the )?(cc by-nc|creative commons attribution-noncommercial)( \d\.\d)?( international)?( license)?",
-    "cc-by-sa": r"(this work is )?(released|available|distributed|licensed) under (a |the )?(cc by-sa|creative commons attribution-sharealike)( \d\.\d)?( international)?( license)?",
-    "cc-by": r"(this work is )?(released|available|distributed|licensed) under (a |the )?(cc by|creative commons attribution)( \d\.\d)?( international)?( license)?",
-    "cc0": r"(released|available|distributed|licensed) under (the )?cc0( 1\.0)?( universal)?( license)?",
+    "gpl-2-later": rf"{REDISTRIBUTE} general public license( as published by the free software foundation)? either version 2 {LATER}",
+    "gpl-3-later": rf"{REDISTRIBUTE} general public license( as published by the free software foundation)? either version 3 {LATER}",
+    "lgpl-later": rf"{REDISTRIBUTE} (lesser|library) general public license( as published by the free software foundation)? either version [23](\.\d)? {LATER}",
+    "gpl-as-is": r"this \S+ is distributed in the hope that it will be useful but without any warranty",
+    "mpl-2": r"this source code form is subject to the terms of the mozilla public license v\.? ?2\.0",
+    "cc0-waiver": r"to the extent possible under law .* waived all copyright and related or neighboring rights",
     "unlicense": r"this is free and unencumbered software released into the public domain",
 }
 
+# Identifier and name of the licence in short statements.
+NAMES = {
+    "apache-2-short": r"apache license (version )?2(\.0)?",
+    "mit-short": r"mit license",
+    "bsd-short": r"(new |simplified |2-clause |3-clause )?bsd( 2-clause| 3-clause)? license",
+    "gpl-2-short": r"gnu general public license (version |v)2(\.0)?",
+    "gpl-3-short": r"gnu general public license (version |v)3(\.0)?",
+    "lgpl-short": r"gnu lesser general public license.*",
+    "cc-by-nc": r"(cc by-nc|creative commons attribution-noncommercial)( \d\.\d)?( international)?( license)?",
+    "cc-by-sa": r"(cc by-sa|creative commons attribution-sharealike)( \d\.\d)?( international)?( license)?",
+    "cc-by": r"(cc by|creative commons attribution)( \d\.\d)?( international)?( license)?",
+    "cc0": r"cc0( 1\.0)?( universal)?( license)?",
+}
+
 # Licence and the sentences that state it, in their order.
 RULES = [
     ("Apache-2.0", ("apache-2", "apache-comply", "apache-copy", "apache-as-is", "apache-limits")),
@@ -59,8 +70,10 @@ RULES = [
     ("BSD-3-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse", "bsd-as-is")),
     ("BSD-2-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-as-is")),
     ("ISC", ("isc-grant", "isc-as-is")),
-    ("GPL-2.0-or-later", ("gpl-2-later", "gpl-as-is")),
-    ("GPL-3.0-or-later", ("gpl-3-later", "gpl-as-is")),
+    ("GPL-2.0-or-later", ("gpl-2-later",)),
+    ("GPL-3.0-or-later", ("gpl-3-later",)),
+    ("LGPL", ("lgpl-later",)),
+    ("Apache-2.0", ("apache-2",)),
     ("Apache-2.0", ("apache-2-short",)),
     ("MIT", ("mit-short",)),
     ("BSD", ("bsd-short",)),
@@ -72,40 +85,70 @@ RULES = [
     ("CC-BY-SA", ("cc-by-sa",)),
     ("CC-BY", ("cc-by",)),
     ("CC0-1.0", ("cc0",)),
+    ("CC0-1.0", ("cc0-waiver",)),
     ("Unlicense", ("unlicense",)),
 ]
 
 # Every known sentence has one of these words, so texts without them need no closer look.
-SIGNS = re.compile(r"licen[sc]e|permission|warrant|redistribut|liable|notice|public\s+domain|with\s+regard|hope\s+that", re.I)
-SENTENCE_END = re.compile(r"(?<=[.:;!?])\s+|\n\s*\n")
-MARKS = re.compile(r"^[ \t]*(?://+|/?\*+/?|#+|;+|--+|<!--)?[ \t]*", re.M)
+SIGNS = re.compile(r"licen[sc]|permission|warrant|redistribut|liable|notice|public\W+domain|regard|hope\W+that|waived|released|available|distributed|published", re.I)
+PARAGRAPH_END = re.compile(r"\n\s*\n")
+SENTENCE_END = re.compile(r"(?<=[.:;!?])\s+|\n")
+MARKS = re.compile(r"^[ \t]*(?://+|/?\*+/?|#+|;+|-+|<!--)?[ \t]*", re.M)
 NOISE = re.compile(r"[^\w./+-]+|[./](?=\s|$)", re.A)
-KNOWN = re.compile("|".join(f"(?P<{name.replace('-', '_')}>{wording})" for name, wording in SENTENCES.items()))
+
+
+def _pattern(wording: str) -> str:
+    """``wording`` as whole words, with a line break allowed at every space."""
+    return f"(?:{wording})(?!\\S)".replace(" ", r"\s")
+
+
+def _any_of(wordings: dict[str, str]) -> str:
+    return "|".join(f"(?P<{name.replace('-', '_')}>{_pattern(wording)})" for name, wording in wordings.items())
+
+
+# The first words of each sentence, and the others that must follow somewhere in the paragraph.
+OPENINGS = {name: wording.split(" .* ")[0] for name, wording in SENTENCES.items()}
+FOLLOWING = {name: [re.compile(rf"(?<!\S){_pattern(part)}") for part in wording.split(" .* ")[1:]] for name, wording in SENTENCES.items()}
+# How short statements begin; they take a whole line or sentence.
+UNDER = _pattern(r"(this work is )?(released|available|distributed|licensed) under( the terms of)?( the| a)?")
+KNOWN = re.compile(rf"^(?:{_any_of(OPENINGS)})|^{UNDER}\s(?:{_any_of(NAMES)})$", re.M)
 
 
 def normalise(sentence: str) -> str:
     """Lower-case words with one space between them, without punctuation around them."""
-    return " ".join(NOISE.sub(" ", sentence.lower()).split())
+    return " ".join(NOISE.sub(" ", sentence.lower().replace("licence", "license")).split())
 
 
 def sentence_ids(text: str) -> list[str]:
-    """Identifiers of the known licence sentences of ``text``, in order.
-
-    A line before a sentence may lack its full stop (a heading, a name), so a
-    sentence that isn't known as a whole is also tried from each of its later lines on.
-    """
+    """Identifiers of the known licence sentences of ``text``, in order."""
     found = []
     if not SIGNS.search(text):
         return found
-    for sentence in SENTENCE_END.split(MARKS.sub("", text)):
-        if SIGNS.search(sentence):
-            lines = [normalise(line) for line in sentence.split("\n")]
-            # The longest known sentence takes a dozen lines; one ends where the whole does or with a line.
-            for start in range(len(lines)):
-                if match := KNOWN.fullmatch(" ".join(lines[start : start + 16])) or KNOWN.fullmatch(lines[start]):
-                    found.append(match.lastgroup.replace("_", "-"))
-                    if " ".join(lines[start : start + 16]) == match.string:
-                        break
+    for paragraph in PARAGRAPH_END.split(MARKS.sub("", text)):
+        if SIGNS.search(paragraph):
+            found += _paragraph_ids("\n".join(filter(None, map(normalise, SENTENCE_END.split(paragraph)))))
+    return found
+
+
+def _paragraph_ids(text: str) -> list[str]:
+    """The same for one paragraph, normalised, with a line for each line or sentence."""
+    found, at, missing = [], 0, set()
+    while match := KNOWN.search(text, at):
+        name, at = match.lastgroup.replace("_", "-"), match.end()
+        if name in NAMES:
+            found.append(name)
+            continue
+        end = at
+        for part in FOLLOWING[name]:
+            # Words that no longer follow here don't follow later openings either.
+            match = None if part in missing else part.search(text, end)
+            if not match:
+                missing.add(part)
+                break
+            end = match.end()
+        else:
+            found.append(name)
+            at = end
     return found
 
 
