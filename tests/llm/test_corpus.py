@@ -330,6 +330,30 @@ def test_published_notices(licence, notice, comment):
     assert licences.match_rules(licences.sentence_ids(text)) == [licence]
 
 
+@pytest.mark.parametrize("text, stated", [
+    ("This software is released under the MIT License.", ["MIT"]),
+    ("This project is licensed under the Apache License 2.0.", ["Apache-2.0"]),
+    ("This project is licensed under the MIT License - see the LICENSE file for details.", ["MIT"]),
+    ("The code in this folder is\ndistributed under the terms of the 3-clause BSD licence, see [LICENSE](LICENSE).", ["BSD"]),
+    ("Unless otherwise noted, all files are available under the GNU GPL v2 or later.", ["GPL-2.0-or-later"]),
+    ("Our tool is published under the GNU General Public License (GPL), version 3.", ["GPL-3.0"]),
+    ("The library is licensed under the LGPL v2.1 by its authors.", ["LGPL"]),
+    ("These files are released under the Mozilla Public License 2.0", ["MPL-2.0"]),
+    ("It is dual-licensed under MIT and Apache-2.0.", ["MIT", "Apache-2.0"]),
+    ("The code is licensed under the MIT license and the texts are licensed under CC BY-SA 4.0.", ["MIT", "CC-BY-SA"]),
+    ("Photos are available under a Creative Commons Attribution-NonCommercial-ShareAlike 3.0 licence.", ["CC-BY-NC-SA"]),
+    ("Copyright 2020 The authors, released under the MIT License.", ["MIT"]),
+    ("The tool is free software licensed under the Apache Software License, version 2.", ["Apache-2.0"]),
+    ("Texts are released under CC BY 4.0, no warranty.", ["CC-BY"]),
+    ("The data is released under CC0 1.0 Universal, without conditions.", ["CC0-1.0"]),
+    ("This software is not licensed under the MIT License.", []),
+    ("Check whether the code is licensed under the MIT License.", []),
+    ("The driver is licensed under the mitigation act.", []),
+])
+def test_short_statements(text, stated):
+    assert licences.match_rules(licences.sentence_ids(text)) == stated
+
+
 def test_empty_tables(spark, empty, tmp_path):
     labels = spark.createDataFrame([], "doc_id long, quality int")
     path = f"{tmp_path}/docs"

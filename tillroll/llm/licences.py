@@ -3,7 +3,7 @@
 Texts are normalised first (comment marks, case, punctuation and line breaks don't
 count). A known sentence starts where a line or a sentence of the text does, and may run over
 any number of lines, colons and semicolons. Short statements ("... is released under ...")
-share one beginning, followed by the name of a licence. The sequence of
+share one beginning, whatever their subject, followed by one or more names of licences. The sequence of
 identifiers found is then matched against rules: a licence is stated where its
 sentences follow each other in order. Rules are tried in the order below, so longer
 licences come before shorter ones that they contain.
@@ -49,18 +49,28 @@ SENTENCES = {
     "unlicense": r"this is free and unencumbered software released into the public domain",
 }
 
+GPL = r"(gnu )?(general public license|gpl)( gpl)?( as published by the free software foundation)?( either)?[ -]?(version |v\.? ?)?"
+CC, CC_END = r"(creative commons|cc)[ -](attribution|by)", r"([ -]\d\.\d)?( international| unported)?( license)?(?![ -]+((nc|nd|sa)\b|non-?commercial|no-?deriv|share[ -]?alike))"
+NC, ND, SA = r"[ -]+(nc|non-?commercial)", r"[ -]+(nd|no-?deriv\w*)", r"[ -]+(sa|share[ -]?alike)"
+
 # Identifier and name of the licence in short statements.
 NAMES = {
-    "apache-2-short": r"apache license (version )?2(\.0)?",
-    "mit-short": r"mit license",
-    "bsd-short": r"(new |simplified |2-clause |3-clause )?bsd( 2-clause| 3-clause)? license",
-    "gpl-2-short": r"gnu general public license (version |v)2(\.0)?",
-    "gpl-3-short": r"gnu general public license (version |v)3(\.0)?",
-    "lgpl-short": r"gnu lesser general public license.*",
-    "cc-by-nc": r"(cc by-nc|creative commons attribution-noncommercial)( \d\.\d)?( international)?( license)?",
-    "cc-by-sa": r"(cc by-sa|creative commons attribution-sharealike)( \d\.\d)?( international)?( license)?",
-    "cc-by": r"(cc by|creative commons attribution)( \d\.\d)?( international)?( license)?",
-    "cc0": r"cc0( 1\.0)?( universal)?( license)?",
+    "apache-2-short": r"apache([ -](software )?license)?[ -](version |v\.? ?)?2(\.0)?( license)?",
+    "mit-short": r"mit( license)?",
+    "bsd-short": r"((new|simplified|revised|modified|[234][ -]clause) )*bsd([ -][234][ -]clause)?( license)?",
+    "gpl-2-short-later": GPL + r"2(\.0)?( of the license)?(\+|[ -]or[ -]((at your option )?any )?later)",
+    "gpl-3-short-later": GPL + r"3(\.0)?( of the license)?(\+|[ -]or[ -]((at your option )?any )?later)",
+    "gpl-2-short": GPL + r"2(\.0)?([ -]only)?",
+    "gpl-3-short": GPL + r"3(\.0)?([ -]only)?",
+    "lgpl-short": r"((gnu )?(lesser|library) general public license|(gnu )?lgpl([ -]?v?[23](\.\d)?\+?)?)",
+    "mpl-2-short": r"(mozilla public license|mpl)( mpl)?[ -](version |v\.? ?)?2(\.0)?",
+    "cc-by-nc-sa": CC + NC + SA + CC_END,
+    "cc-by-nc-nd": CC + NC + ND + CC_END,
+    "cc-by-nc": CC + NC + CC_END,
+    "cc-by-nd": CC + ND + CC_END,
+    "cc-by-sa": CC + SA + CC_END,
+    "cc-by": CC + CC_END,
+    "cc0": r"(creative commons )?(cc0|cc zero)([ -]1\.0)?( universal)?( license)?",
 }
 
 # Licence and the sentences that state it, in their order.
@@ -77,11 +87,17 @@ RULES = [
     ("Apache-2.0", ("apache-2-short",)),
     ("MIT", ("mit-short",)),
     ("BSD", ("bsd-short",)),
+    ("GPL-2.0-or-later", ("gpl-2-short-later",)),
+    ("GPL-3.0-or-later", ("gpl-3-short-later",)),
     ("GPL-2.0", ("gpl-2-short",)),
     ("GPL-3.0", ("gpl-3-short",)),
     ("LGPL", ("lgpl-short",)),
     ("MPL-2.0", ("mpl-2",)),
+    ("MPL-2.0", ("mpl-2-short",)),
+    ("CC-BY-NC-SA", ("cc-by-nc-sa",)),
+    ("CC-BY-NC-ND", ("cc-by-nc-nd",)),
     ("CC-BY-NC", ("cc-by-nc",)),
+    ("CC-BY-ND", ("cc-by-nd",)),
     ("CC-BY-SA", ("cc-by-sa",)),
     ("CC-BY", ("cc-by",)),
     ("CC0-1.0", ("cc0",)),
@@ -109,9 +125,12 @@ def _any_of(wordings: dict[str, str]) -> str:
 # The first words of each sentence, and the others that must follow somewhere in the paragraph.
 OPENINGS = {name: wording.split(" .* ")[0] for name, wording in SENTENCES.items()}
 FOLLOWING = {name: [re.compile(rf"(?<!\S){_pattern(part)}") for part in wording.split(" .* ")[1:]] for name, wording in SENTENCES.items()}
-# How short statements begin; they take a whole line or sentence.
-UNDER = _pattern(r"(this work is )?(released|available|distributed|licensed) under( the terms of)?( the| a)?")
-KNOWN = re.compile(rf"^(?:{_any_of(OPENINGS)})|^{UNDER}\s(?:{_any_of(NAMES)})$", re.M)
+# How short statements begin, wherever that stands in a sentence.
+UNDER = _pattern(r"(dual-)?(released|available|distributed|licensed|published) under( either of| both| the terms (and conditions )?of| version 2\.0 of)*( the| an?)?")
+KNOWN = re.compile(rf"^(?:{_any_of(OPENINGS)})|(?<!\S){UNDER}\s(?:{_any_of(NAMES)})", re.M)
+ANOTHER = re.compile(rf"\s(?:(?:and|or|and/or)\s)?(?:(?:the|an?)\s)?(?:{_any_of(NAMES)})")
+# What turns a short statement right after it into a denial or a condition.
+DENIAL = re.compile(r"\b(?:not|isn\st|aren\st|(?:if|whether|unless)\s(?:\S+\s){1,3}(?:is|are))\s\Z")
 
 
 def normalise(sentence: str) -> str:
@@ -136,7 +155,11 @@ def _paragraph_ids(text: str) -> list[str]:
     while match := KNOWN.search(text, at):
         name, at = match.lastgroup.replace("_", "-"), match.end()
         if name in NAMES:
-            found.append(name)
+            if not DENIAL.search(text, max(0, match.start() - 100), match.start()):
+                found.append(name)
+                while match := ANOTHER.match(text, at):
+                    found.append(match.lastgroup.replace("_", "-"))
+                    at = match.end()
             continue
         end = at
         for part in FOLLOWING[name]:
