@@ -186,6 +186,20 @@ def test_pieces_are_the_best_and_decode(docs, plain):
     assert {r.doc_id: r.text or "" for r in decoded} == plain
 
 
+@pytest.mark.parametrize("run", [" " * 3001, "." * 3001, "ab" * 1500])
+def test_pieces_of_long_runs(run):
+    known = pieces.Pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    ids, score, others = known.encode([run], 4)[0]
+    found = {tuple(ids.tolist())}
+    for _, changes in others:
+        changed = ids.tolist()
+        for at, drop, new in reversed(changes):
+            changed[at : at + drop] = new
+        found.add(tuple(changed))
+    assert len(found) == 4 and all(known.decode(np.array(x)) == run for x in found)
+    assert sorted([score, *[s for s, _ in others]], reverse=True) == [score, *[s for s, _ in others]]
+
+
 def test_fingerprints(spark, docs, plain):
     rows = fingerprints.compare_with_edits(docs).collect()
     order = sorted(plain, reverse=True)

@@ -153,7 +153,12 @@ class Pieces:
         return done, (best[fine], np.maximum(loss[fine], 0.0), taken.sum(1), piece.T[fine][taken].astype(np.int32))
 
     def best(self, chunk: str, n: int) -> list[tuple[float, list[int]]]:
-        """The up to ``n`` best segmentations of one word as (score, ids), the best first."""
+        """The up to ``n`` best segmentations of one word as (score, ids), the best first.
+
+        The queue is ordered by what a path loses against the best one. Losses are rounded, so that
+        paths of equal score stay equal, and of those the one nearest to its end goes
+        on: a long run of one letter has countless such paths.
+        """
         length, longest, usable = len(chunk), self.longest, self.usable
         forward, arcs = [0.0], [()]
         for end in range(1, length + 1):
@@ -168,13 +173,13 @@ class Pieces:
             forward.append(top)
             arcs.append(into)
         found, order = [], count()
-        queue = [(-forward[length], next(order), length, 0.0, None)]
+        queue = [(0.0, length, next(order), 0.0, None)]
         while queue and len(found) < n:
-            _, _, at, behind, path = heapq.heappop(queue)
+            loss, at, _, behind, path = heapq.heappop(queue)
             if at:
                 for start, piece, score in arcs[at]:
-                    rest = behind + score
-                    heapq.heappush(queue, (-forward[start] - rest, next(order), start, rest, (piece, chunk[start], path)))
+                    more = round(forward[at] - forward[start] - score, 6)
+                    heapq.heappush(queue, (loss + more, start, next(order), behind + score, (piece, chunk[start], path)))
             else:
                 ids = []
                 while path:
@@ -196,6 +201,12 @@ class Pieces:
             self.learn(list(missing))
         return [(None, None, None) if text is None else self._encode(chunks, n) for text, chunks in zip(texts, cut, strict=True)]
 
+    def _options(self, chunk: str, n: int) -> list[tuple[float, list[int]]]:
+        """The remembered segmentation of a word and the n - 1 next ones, which may have the same score."""
+        known = self.known[chunk]
+        first = self.best_ids[self.begins[known] : self.begins[known] + self.counts[known]].tolist()
+        return [(float(self.best_scores[known]), first), *[found for found in self.best(chunk, n) if found[1] != first][: n - 1]]
+
     def _encode(self, chunks: list[str], n: int) -> tuple:
         if not chunks:
             return np.zeros(0, np.int32), 0.0, []
@@ -206,10 +217,10 @@ class Pieces:
         score = float(self.best_scores[known].sum())
         # Only words with the smallest losses can differ from the best segmentation in the next n - 1.
         near = np.argsort(losses, kind="stable")[: n - 1] if len(losses) < 64 else np.argpartition(losses, n - 2)[: n - 1]
-        options = {i: self.best(chunks[i], n) for i in near.tolist() if losses[i] < np.inf}
+        options = {i: self._options(chunks[i], n) for i in near.tolist() if losses[i] < np.inf}
         ranked = [(0.0, ())]
         for i, found in options.items():
-            ranked = heapq.nsmallest(n, ((loss + found[0][0] - s, (*picks, (i, k)) if k else picks) for loss, picks in ranked for k, (s, _) in enumerate(found)))
+            ranked = heapq.nsmallest(n, ((loss + max(0.0, found[0][0] - s), (*picks, (i, k)) if k else picks) for loss, picks in ranked for k, (s, _) in enumerate(found)))
         others = [(score - loss, sorted((int(begins[i]), int(counts[i]), options[i][k][1]) for i, k in picks)) for loss, picks in ranked[1:]]
         return ids, score, others
 
