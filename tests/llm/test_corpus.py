@@ -143,6 +143,15 @@ def test_packing(docs, plain):
         assert rows.offset.tolist() == (rows.length.cumsum() - rows.length).tolist() and total <= 64 and total & (total - 1) == 0
 
 
+@pytest.mark.parametrize("run", [" " * 1_100_000, "\n" * 1_100_000])
+def test_tokens_of_a_very_long_run_of_white_space(run):
+    tokenize = packing.ByteTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    ids = tokenize(f"a{run}b")
+    assert ids.dtype == np.uint32 and tokenize.encoding.decode(ids.tolist()) == f"a{run}b"
+    # The run's last character is cut off from it, as in shorter ones.
+    assert ids[:1].tolist() == tokenize("a").tolist() and ids[-2:].tolist() == tokenize(f"a{run[:9]}b")[-2:].tolist()
+
+
 @pytest.mark.parametrize("compression, block", [("gzip", "128m"), ("none", "700b")])
 def test_archives_round_trip(spark, tmp_path, compression, block):
     inner = "WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:page:999>\r\nContent-Length: 2\r\n\r\nhi\r\n\r\n"

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import base64
 import os
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,11 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 
 
 class ByteTokenizer:
-    """Byte-level BPE ids from a rank file; special tokens in a text are ordinary text."""
+    """Byte-level BPE ids from a rank file; special tokens in a text are ordinary text.
+
+    tiktoken refuses texts with about a million white-space characters in a row. Those are
+    encoded by tokenizers, more slowly, with the same vocabulary in the .json file beside the rank file.
+    """
 
     def __init__(self, rank_file: str):
         import tiktoken
@@ -33,9 +38,21 @@ class ByteTokenizer:
         with open(rank_file, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.vocabulary_file = os.path.splitext(rank_file)[0] + ".json"
+
+    @cached_property
+    def unlimited(self):
+        from tokenizers import Tokenizer
+
+        tokenizer = Tokenizer.from_file(self.vocabulary_file)
+        tokenizer.encode_special_tokens = True
+        return tokenizer
 
     def __call__(self, text: str) -> np.ndarray:
-        return self.encoding.encode_to_numpy(text, disallowed_special=())
+        try:
+            return self.encoding.encode_to_numpy(text, disallowed_special=())
+        except ValueError:
+            return np.array(self.unlimited.encode(text, add_special_tokens=False).ids, np.uint32)
 
 
 class SequencePacker:
@@ -116,7 +133,8 @@ def pack(docs: DataFrame, rank_file: str | None = None, length: int = 2048, end_
     holds at most ``length`` ids, without gaps, and is shorter only at a power
     of two. sequence_id is unique over the result. ``length`` must be a power
     of two. ``rank_file``: byte-level BPE ranks, readable on every executor; by
-    default byte_bpe_50k.tiktoken in the folder that TOKENIZER_DIR names there.
+    default byte_bpe_50k.tiktoken in the folder that TOKENIZER_DIR names there. The same
+    vocabulary as a .json file of tokenizers must lie beside it.
     """
     if length & (length - 1):
         raise ValueError("length must be a power of two")
