@@ -377,6 +377,11 @@ def test_short_statements(text, stated):
     assert licences.match_rules(licences.sentence_ids(text)) == stated
 
 
+def test_licence_in_a_narrow_column():
+    notice = dict(NOTICES)["MIT"]
+    assert licences.match_rules(licences.sentence_ids("\n".join(notice.split()))) == ["MIT"]
+
+
 def test_empty_tables(spark, empty, tmp_path):
     labels = spark.createDataFrame([], "doc_id long, quality int")
     path = f"{tmp_path}/docs"
