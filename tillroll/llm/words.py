@@ -81,8 +81,11 @@ def portions(batches, most: int = 4_000_000):
             yield batch.slice(begin, end - begin)
 
 
-def split(texts: pa.Array | pa.ChunkedArray, lower: bool = False) -> Words:
-    """Find and hash the words of every text; a null text has none. ``lower``: A-Z count as a-z."""
+def split(texts: pa.Array | pa.ChunkedArray, lower: bool = False, apart: np.ndarray = _SPACE) -> Words:
+    """Find and hash the words of every text; a null text has none.
+
+    ``lower``: A-Z count as a-z. ``apart`` says of each of the 256 bytes whether it separates words.
+    """
     texts = column(texts).fill_null("").cast(pa.large_string())
     _, places, content = texts.buffers()
     offsets = np.frombuffer(places, np.int64)[texts.offset : texts.offset + len(texts) + 1] if len(texts) else np.zeros(1, np.int64)
@@ -90,7 +93,7 @@ def split(texts: pa.Array | pa.ChunkedArray, lower: bool = False) -> Words:
     offsets = offsets - offsets[0]
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
-    word = ~_SPACE[data]
+    word = ~apart[data]
     before = np.concatenate([[False], word[:-1]]) if len(data) else word
     after = np.concatenate([word[1:], [False]]) if len(data) else word
     starts = np.flatnonzero(word & (~before | edge[:-1]))
