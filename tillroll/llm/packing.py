@@ -40,6 +40,11 @@ class ByteTokenizer:
         self.encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.vocabulary_file = os.path.splitext(rank_file)[0] + ".json"
 
+    @cached_property
+    def spelled(self) -> list[bytes]:
+        """The bytes that each id stands for."""
+        return [self.encoding.decode_single_token_bytes(i) for i in range(self.encoding.n_vocab)]
+
     @cached_property
     def unlimited(self):
         from tokenizers import Tokenizer
