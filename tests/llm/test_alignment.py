@@ -29,7 +29,7 @@ def plain(texts):
             b = [(i, bytes([int(two.id_to_piece(i)[3:5], 16)]) if two.is_byte(i) else two.id_to_piece(i).replace("▁", " ").encode()) for i in two.encode(text)]
             if b"".join(x for _, x in a) == b"".join(x for _, x in b) == data:
                 ends = [set(np.cumsum([len(x) for _, x in side]).tolist()) for side in (a, b)]
-                both = sorted(ends[0] & ends[1])
+                both = np.array(sorted(ends[0] & ends[1]))
                 groups = [([], []) for _ in both]
                 for k, side in enumerate((a, b)):
                     at = 0
