@@ -4,11 +4,12 @@ Counting goes from short phrases to long ones, by the Apriori rule: a phrase can
 frequent if both phrases that lack its first or last word are.
 
 1. Words are counted per language. A word's id is a hash of the word and its language.
-2. A pass over the texts lists the phrases of the next length whose two shorter phrases are
-   frequent. Those are looked up in a bitmap of fixed size, which may let a few others pass.
-3. The listed phrases are dealt into tries of bounded size, stored as double arrays. Each trie is
-   broadcast once; every task moves the states of all text positions through it at the same
-   time, level by level, and counts the final ones. The sums over all tasks are exact.
+2. Candidates of the next length are phrases whose two shorter phrases are frequent and whose
+   hash value, which other phrases may share, occurs often enough. Both are looked up in bitmaps of
+   fixed size. They let some rare phrases pass, but stop no frequent one.
+3. The candidates are dealt into tries of bounded size, stored as double arrays and broadcast a
+   few at a time. Every task moves the states of all text positions through them at the
+   same time, level by level, and counts the final ones. The sums over all tasks are exact.
 """
 
 from __future__ import annotations
@@ -22,9 +23,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm import words
-from tillroll.llm.tables import read, stored
+from tillroll.llm.tables import read, shuffles_removed, stored
+from tillroll.session import fresh_work_dir
 
-TRIE_PHRASES = 400_000
+TRIE_PHRASES = 250_000
+TRIES_AT_ONCE = 4
 BATCH_BYTES = 4_000_000
 BITMAP_BITS = 27
 _BLOCK_BITS = 15  # bits in one bitmap of Spark's bitmap_construct_agg
@@ -179,34 +182,55 @@ def _count_words(docs: DataFrame) -> DataFrame:
     return counts.groupBy("lang", "word").agg(F.first("id").alias("id"), F.sum("n").alias("n"))
 
 
-def _bitmap(phrases: DataFrame, size: int) -> np.ndarray:
-    """Bits at the hashes of all ``phrases`` (column words), 16 MB however many there are."""
+def _places(ids: np.ndarray, size: int) -> np.ndarray:
+    """Where in a bitmap each run of ``size`` words belongs."""
+    return (words.hash_runs(ids, size) >> np.uint64(64 - BITMAP_BITS)).astype(np.int64)
 
-    def places(batches):
-        for batch in batches:
-            ids = _rows(batch.column("words"), size)
-            hashes = words.hash_runs(ids.ravel(), size)[::size]
-            yield pa.record_batch([pa.array((hashes >> np.uint64(64 - BITMAP_BITS)).astype(np.int64))], ["place"])
 
+def _bitmap(places: DataFrame) -> np.ndarray:
+    """Bits at all ``places`` (column place), 16 MB however many there are."""
     block, place = F.shiftright("place", _BLOCK_BITS), F.col("place").bitwiseAND(F.lit((1 << _BLOCK_BITS) - 1))
-    blocks = phrases.select("words").mapInArrow(places, "place long").groupBy(block.alias("block")).agg(F.bitmap_construct_agg(place).alias("bits"))
+    blocks = places.groupBy(block.alias("block")).agg(F.bitmap_construct_agg(place).alias("bits"))
     bits = np.zeros((1 << (BITMAP_BITS - _BLOCK_BITS), 1 << (_BLOCK_BITS - 3)), np.uint8)
     for row in blocks.toLocalIterator():
         bits[row.block] = np.frombuffer(row.bits, np.uint8)
     return bits.ravel()
 
 
-def _candidates(docs: DataFrame, shorter: DataFrame, size: int) -> DataFrame:
-    """(words) of the phrases in the texts that may be frequent, as both phrases of one word less are."""
-    bits = docs.sparkSession.sparkContext.broadcast(_bitmap(shorter, size - 1))
+def _has(bits: np.ndarray, places: np.ndarray) -> np.ndarray:
+    return (bits[places >> 3] >> (places & 7).astype(np.uint8) & 1).astype(bool)
+
+
+def _candidates(docs: DataFrame, shorter: DataFrame, size: int, at_least: int) -> DataFrame:
+    """(words) of all phrases that occur ``at_least`` times, and of some that don't."""
+    spark = docs.sparkSession
+
+    def shorter_places(batches):
+        for batch in batches:
+            ids = _rows(batch.column("words"), size - 1).ravel()
+            yield pa.record_batch([pa.array(_places(ids, size - 1)[:: size - 1])], ["place"])
+
+    inner = spark.sparkContext.broadcast(_bitmap(shorter.select("words").mapInArrow(shorter_places, "place long")))
+
+    def possible(batch):
+        _, ids, _, piece = _words(batch)
+        frequent, starts = _has(inner.value, _places(ids, size - 1)), _starts(piece, size)
+        return ids, starts[frequent[starts] & frequent[starts + 1]]
+
+    def sift(batches):
+        for batch in words.portions(batches, BATCH_BYTES):
+            ids, starts = possible(batch)
+            places, n = np.unique(_places(ids, size)[starts], return_counts=True)
+            yield pa.record_batch([pa.array(places), pa.array(n)], ["place", "n"])
+
+    often = docs.mapInArrow(sift, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).where(F.col("n") >= at_least)
+    with shuffles_removed(spark):
+        whole = spark.sparkContext.broadcast(_bitmap(often))
 
     def listed(batches):
         for batch in words.portions(batches, BATCH_BYTES):
-            _, ids, _, piece = _words(batch)
-            place = words.hash_runs(ids, size - 1) >> np.uint64(64 - BITMAP_BITS)
-            frequent = (bits.value[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
-            starts = _starts(piece, size)
-            starts = starts[frequent[starts] & frequent[starts + 1]]
+            ids, starts = possible(batch)
+            starts = starts[_has(whole.value, _places(ids, size)[starts])]
             _, once = np.unique(words.hash_runs(ids, size)[starts], return_index=True)
             yield pa.record_batch([_lists(ids[starts[once][:, None] + np.arange(size)])], ["words"])
 
@@ -227,31 +251,33 @@ def _count_phrases(docs: DataFrame, candidates: DataFrame, size: int) -> DataFra
     dealt = candidates.select(F.pmod(F.xxhash64("words"), F.lit(shards)).cast("int").alias("trie"), "words")
     tries = stored(dealt.groupBy("trie").applyInArrow(build, "trie int, digits int, alphabet binary, phrases binary, base binary, check binary"), "tries")
 
-    def counted(trie):
+    def counted(broadcast):
         def count(batches):
-            found, sums = trie.value, None
+            sums = [np.zeros(len(trie.phrases), np.int64) for trie in broadcast.value]
             for batch in words.portions(batches, BATCH_BYTES):
                 _, ids, _, piece = _words(batch)
-                part = np.bincount(found.find(ids, _starts(piece, size)), minlength=len(found.phrases))
-                sums = part if sums is None else sums + part
-            if sums is not None:
-                for at in range(0, len(sums), 100_000):
-                    seen = np.flatnonzero(sums[at : at + 100_000]) + at
-                    yield pa.record_batch([_lists(found.phrases[seen]), pa.array(sums[seen])], ["words", "n"])
+                starts = _starts(piece, size)
+                for trie, total in zip(broadcast.value, sums, strict=True):
+                    total += np.bincount(trie.find(ids, starts), minlength=len(total))
+            for trie, total in zip(broadcast.value, sums, strict=True):
+                seen = np.flatnonzero(total)
+                for at in range(0, len(seen), 50_000):
+                    part = seen[at : at + 50_000]
+                    yield pa.record_batch([_lists(trie.phrases[part]), pa.array(total[part])], ["words", "n"])
 
         return docs.mapInArrow(count, "words array<long>, n long").groupBy("words").agg(F.sum("n").alias("n"))
 
-    counts = []
-    for shard in range(shards):
-        for row in tries.where(F.col("trie") == shard).toLocalIterator():
-            alphabet, phrases = np.frombuffer(row.alphabet, np.uint64), np.frombuffer(row.phrases, np.uint64).reshape(-1, size)
-            trie = spark.sparkContext.broadcast(Trie(size, row.digits, alphabet, phrases, np.frombuffer(row.base, np.int32), np.frombuffer(row.check, np.int32)))
-            counts.append(stored(counted(trie), "phrase-counts"))
-            trie.destroy()
-    total = candidates.select("words", F.lit(0).cast("long").alias("n")).limit(0)
-    for part in counts:
-        total = total.unionAll(part)
-    return total
+    path = fresh_work_dir(spark, "phrase-counts")
+    for first in range(0, shards, TRIES_AT_ONCE):
+        together = [
+            Trie(size, row.digits, np.frombuffer(row.alphabet, np.uint64), np.frombuffer(row.phrases, np.uint64).reshape(-1, size), np.frombuffer(row.base, np.int32), np.frombuffer(row.check, np.int32))
+            for row in tries.where(F.col("trie").between(first, first + TRIES_AT_ONCE - 1)).toLocalIterator()
+        ]
+        broadcast = spark.sparkContext.broadcast(together)
+        with shuffles_removed(spark):
+            counted(broadcast).write.parquet(f"{path}/part={first}")
+        broadcast.destroy()
+    return spark.read.parquet(path).select("words", "n")
 
 
 def collocations(docs: DataFrame, longest: int = 3, at_least: int = 10, absorbed_percent: int = 50, top: int = 2000) -> DataFrame:
@@ -271,7 +297,7 @@ def collocations(docs: DataFrame, longest: int = 3, at_least: int = 10, absorbed
     vocabulary = vocabulary.where(F.col("n") >= at_least)
     frequent = level = vocabulary.select(F.array("id").alias("words"), "n")
     for size in range(2, longest + 1):
-        level = stored(_count_phrases(docs, _candidates(docs, level, size), size).where(F.col("n") >= at_least), "frequent")
+        level = stored(_count_phrases(docs, _candidates(docs, level, size, at_least), size).where(F.col("n") >= at_least), "frequent")
         frequent = frequent.unionAll(level)
     phrases = frequent.where(F.size("words") > 1).withColumnRenamed("n", "a")
 
