@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 from tillroll import schemas
 from tillroll.session import SESSION_DEFAULTS
 
-TABLES = ["customers", "trans_log", "customer_lines", "trans_lines", "customer", "orders"]
+TABLES = ["customers", "trans_log", "customer_lines", "trans_lines", "customer_changes", "customer", "orders"]
 
 
 @pytest.fixture(scope="session")

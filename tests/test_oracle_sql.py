@@ -4,7 +4,7 @@ import pytest
 
 from tillroll import jobs
 from tillroll.operators import lines
-from tillroll.plans import landing, operations, reports, summaries, text_reports
+from tillroll.plans import accounts, history, landing, operations, reports, summaries, text_reports
 from tillroll.sources import adapt
 
 from .conftest import duck, normalise
@@ -67,6 +67,11 @@ CASES = {
     "register_changes": landing.REGISTER_CHANGES_SQL,
     "current_customer_totals": landing.CURRENT_CUSTOMER_TOTALS_SQL,
     "customer_recency": landing.CUSTOMER_RECENCY_SQL,
+    "customer_statements": accounts.CUSTOMER_STATEMENTS_SQL,
+    "unusual_transactions": accounts.UNUSUAL_TRANSACTIONS_SQL,
+    "newcomer_retention": accounts.NEWCOMER_RETENTION_SQL,
+    "register_history": history.REGISTER_HISTORY_SQL,
+    "transactions_as_of_landing": history.TRANSACTIONS_AS_OF_LANDING_SQL,
     "project_columns": operations.PROJECT_COLUMNS_SQL,
     "filter_range": operations.FILTER_RANGE_SQL,
     "filter_having": operations.FILTER_HAVING_SQL,

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll import cli
 from tillroll.operators import activity, dedup, lines
-from tillroll.plans import estimates, landing, models, operations, reports, summaries, text_reports
+from tillroll.plans import accounts, estimates, history, landing, models, operations, reports, signups, summaries, text_reports
 from tillroll.session import fresh_work_dir
 from tillroll.sinks.text import delimited_lines, write_lines
 from tillroll.sources import adapt
@@ -22,6 +22,7 @@ from tillroll.sources import text as text_sources
 from tillroll.sources.tables import (
     read_bench_customer,
     read_bench_orders,
+    read_customer_changes,
     read_customer_lines,
     read_customers,
     read_trans_lines,
@@ -298,15 +299,6 @@ def run_named_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.text(out).withColumnRenamed("value", "line")
 
 
-def benchmark_core_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Generate a data set as large as the folder's register and log, run the nine
-    reports on it as text input and return (job, lines, seconds) per step."""
-    n_customers = read_customers(spark, data_dir).count()
-    n_transactions = read_trans_log(spark, data_dir).count()
-    timings = cli.benchmark(spark, fresh_work_dir(spark, "benchmark"), n_customers, n_transactions)
-    return spark.createDataFrame(timings, "job string, lines bigint, seconds double")
-
-
 def adapt_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return adapt.adapt_customers(read_bench_customer(spark, data_dir))
 
@@ -488,3 +480,31 @@ def current_customer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_recency(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.customer_recency(read_trans_lines(spark, data_dir))
+
+
+def customer_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    return accounts.customer_statements(read_trans_log(spark, data_dir))
+
+
+def unusual_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return accounts.unusual_transactions(read_trans_log(spark, data_dir))
+
+
+def newcomer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return accounts.newcomer_retention(read_trans_log(spark, data_dir), read_trans_lines(spark, data_dir))
+
+
+def _customer_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    return read_customers(spark, data_dir), read_customer_lines(spark, data_dir), read_customer_changes(spark, data_dir)
+
+
+def register_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.register_history(*_customer_tables(spark, data_dir))
+
+
+def transactions_as_of_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.transactions_as_of_landing(read_trans_lines(spark, data_dir), *_customer_tables(spark, data_dir))
+
+
+def link_repeated_signups(spark: SparkSession, data_dir: str) -> DataFrame:
+    return signups.link_repeated_signups(history.current_customers(*_customer_tables(spark, data_dir)))

@@ -116,6 +116,7 @@ def good_lines(lines: DataFrame, layout: LineLayout, carry: tuple[str, ...]) ->
 
 
 CUSTOMER_CARRY = ("file_name", "line_no")
+CHANGE_CARRY = ("file_name", "line_no", "loaded_at", "entered_at")
 TRANSACTION_CARRY = ("file_name", "line_no", "loaded_at")
 
 
@@ -139,6 +140,10 @@ def good_customer_lines(lines: DataFrame) -> DataFrame:
     return good_lines(lines, CUSTOMER_LAYOUT, CUSTOMER_CARRY)
 
 
+def good_customer_changes(changes: DataFrame) -> DataFrame:
+    return good_lines(changes, CUSTOMER_LAYOUT, CHANGE_CARRY)
+
+
 def good_trans_lines(lines: DataFrame) -> DataFrame:
     return good_lines(lines, TRANSACTION_LAYOUT, TRANSACTION_CARRY)
 
@@ -233,6 +238,11 @@ GOOD_CUSTOMER_LINES_SQL = (
     + f"SELECT file_name, line_no, {_sql_parsed(CUSTOMER_LAYOUT)} FROM s "
     f"WHERE ({_sql_reason(CUSTOMER_LAYOUT)}) IS NULL"
 )
+GOOD_CUSTOMER_CHANGES_SQL = (
+    _sql_split("customer_changes")
+    + f"SELECT file_name, line_no, loaded_at, entered_at, {_sql_parsed(CUSTOMER_LAYOUT)} FROM s "
+    f"WHERE ({_sql_reason(CUSTOMER_LAYOUT)}) IS NULL"
+)
 LINE_FIELDS_SQL = (
     "SELECT file_name, line_no, CAST(generate_subscripts(f, 1) - 1 AS INTEGER) AS position, "
     "unnest(f) AS field FROM (SELECT file_name, line_no, string_split(CASE WHEN suffix(line, chr(13)) "

@@ -59,6 +59,23 @@ def sequential_rank(df: DataFrame, order_by: Sequence[Column | str], name: str)
     )
 
 
+def _carried(ordered: DataFrame, value: str) -> DataFrame:
+    """(_part, _carry): the last non-null ``value`` of all partitions before each one."""
+    lasts = (
+        ordered.where(F.col(value).isNotNull())
+        .groupBy("_part")
+        .agg(F.max_by(value, "_position").alias("_last"))
+    )
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = ordered.select("_part").distinct()
+    return parts.join(lasts, "_part", "left").select("_part", F.last("_last", ignorenulls=True).over(before).alias("_carry"))
+
+
+def _with_carried(filled: DataFrame, ordered: DataFrame, value: str, name: str) -> DataFrame:
+    carried = filled.join(F.broadcast(_carried(ordered, value)), "_part", "left")
+    return carried.withColumn(name, F.coalesce("_inside", "_carry")).drop("_part", "_position", "_inside", "_carry")
+
+
 def fill_forward(df: DataFrame, order_by: Sequence[Column | str], value: str, name: str) -> DataFrame:
     """Add ``name``: the last non-null ``value`` at or before each row in ``order_by`` order.
 
@@ -70,20 +87,44 @@ def fill_forward(df: DataFrame, order_by: Sequence[Column | str], value: str, na
     ordered = _ordered(df, order_by)
     inside = Window.partitionBy("_part").orderBy("_position").rowsBetween(Window.unboundedPreceding, 0)
     filled = ordered.withColumn("_inside", F.last(value, ignorenulls=True).over(inside))
-    lasts = (
-        ordered.where(F.col(value).isNotNull())
-        .groupBy("_part")
-        .agg(F.max_by(value, "_position").alias("_last"))
-    )
-    parts = ordered.select("_part").distinct()
-    carry = parts.join(lasts, "_part", "left").select(
-        "_part",
-        F.last("_last", ignorenulls=True)
-        .over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
-        .alias("_carry"),
-    )
-    return (
-        filled.join(F.broadcast(carry), "_part", "left")
-        .withColumn(name, F.coalesce("_inside", "_carry"))
-        .drop("_part", "_position", "_inside", "_carry")
+    return _with_carried(filled, ordered, value, name)
+
+
+def previous(df: DataFrame, order_by: Sequence[Column | str], value: str, name: str) -> DataFrame:
+    """Add ``name``: the ``value`` of the row just before each row in ``order_by`` order, null for the first.
+
+    ``value`` must not be null; as in ``fill_forward`` a struct can carry the group key along.
+    """
+    ordered = _ordered(df, order_by)
+    inside = Window.partitionBy("_part").orderBy("_position")
+    return _with_carried(ordered.withColumn("_inside", F.lag(value).over(inside)), ordered, value, name)
+
+
+def running_sums(df: DataFrame, group: str, order_by: Sequence[str], sums: dict[str, Column]) -> DataFrame:
+    """Add running sums within each ``group``, in ``order_by`` order: for every name in ``sums`` the
+    sum of its expression over the group's rows up to and including this one.
+
+    ``group`` and the expressions must not be null. Rows are sorted by group, so a large group
+    lies in several neighbouring partitions. Each partition adds up its own rows; what its first group had before comes
+    from the partitions that end with that group, which takes one row for each partition.
+    """
+    values = {name: f"_value_{i}" for i, name in enumerate(sums)}
+    ordered = _ordered(df.withColumns({values[name]: value for name, value in sums.items()}), [group, *order_by])
+    inside = Window.partitionBy("_part", group).orderBy("_position").rowsBetween(Window.unboundedPreceding, 0)
+    summed = ordered.withColumns({name: F.sum(value).over(inside) for name, value in values.items()})
+
+    ends = ordered.groupBy("_part").agg(F.min(group).alias("_first"), F.max(group).alias("_final"))
+    last = ordered.join(F.broadcast(ends), "_part").where(F.col(group) == F.col("_final"))
+    last = last.groupBy("_part", F.col("_final").alias(group)).agg(*[F.sum(v).alias(v) for v in values.values()])
+    first = ends.select("_part", F.col("_first").alias(group), F.lit(True).alias("_is_first"))
+    before = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    carry = last.join(first, ["_part", group], "full").select(
+        "_part", group, "_is_first", *[F.sum(v).over(before).alias(f"_carry{v}") for v in values.values()]
     )
+    carry = carry.where("_is_first").drop("_is_first")
+    found = summed.join(F.broadcast(carry), ["_part", group], "left")
+    totals = {}
+    for name, value in values.items():
+        kind = summed.schema[name].dataType
+        totals[name] = (F.col(name) + F.coalesce(F.col(f"_carry{value}"), F.lit(0).cast(kind))).cast(kind)
+    return found.withColumns(totals).select(*df.columns, *sums)

@@ -38,11 +38,16 @@ def ingest_trans_lines(lines: DataFrame) -> DataFrame:
     line_no), so re-sent copies add nothing. Picking the minimum of a struct
     is an ordinary grouped aggregate on tid, which is evenly spread.
     """
+    return first_good_lines(lines).select(*_TRANSACTION_COLUMNS)
+
+
+def first_good_lines(lines: DataFrame) -> DataFrame:
+    """The rows of ``ingest_trans_lines``, each with the ``loaded_at`` of its line."""
     good = good_trans_lines(lines)
     first = good.groupBy("tid").agg(
         F.min(F.struct("loaded_at", "file_name", "line_no", *_TRANSACTION_COLUMNS[1:])).alias("first")
     )
-    return first.select("tid", *[F.col(f"first.{c}").alias(c) for c in _TRANSACTION_COLUMNS[1:]])
+    return first.select("tid", *[F.col(f"first.{c}").alias(c) for c in ["loaded_at", *_TRANSACTION_COLUMNS[1:]]])
 
 
 def upsert_customer_register(customers: DataFrame, lines: DataFrame) -> DataFrame:

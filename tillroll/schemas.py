@@ -52,6 +52,16 @@ TRANS_LINES = StructType(
     ]
 )
 
+CUSTOMER_CHANGES = StructType(
+    [
+        StructField("file_name", StringType()),
+        StructField("line_no", LongType()),
+        StructField("loaded_at", TimestampType()),
+        StructField("entered_at", TimestampType()),
+        StructField("line", StringType()),
+    ]
+)
+
 # Columns of the shared benchmark tables that the stand-in register and
 # log are derived from (see sources.adapt).
 BENCH_CUSTOMER = StructType(

@@ -36,6 +36,10 @@ def read_trans_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, table_path(data_dir, "trans_lines"), schemas.TRANS_LINES)
 
 
+def read_customer_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, table_path(data_dir, "customer_changes"), schemas.CUSTOMER_CHANGES)
+
+
 def read_bench_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, table_path(data_dir, "customer"), schemas.BENCH_CUSTOMER)
 
