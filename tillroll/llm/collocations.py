@@ -23,7 +23,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm import words
-from tillroll.llm.tables import read, shuffles_removed, stored
+from tillroll.llm.tables import read
+from tillroll.operators.storage import shuffles_removed, stored
 from tillroll.session import fresh_work_dir
 
 TRIE_PHRASES = 250_000

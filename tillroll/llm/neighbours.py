@@ -22,7 +22,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm import words
-from tillroll.llm.tables import read, shuffles_removed
+from tillroll.llm.tables import read
+from tillroll.operators.storage import shuffles_removed
 from tillroll.session import fresh_work_dir
 
 QUERY_BLOCK = 8192
