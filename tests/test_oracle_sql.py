@@ -67,6 +67,8 @@ CASES = {
     "register_changes": landing.REGISTER_CHANGES_SQL,
     "current_customer_totals": landing.CURRENT_CUSTOMER_TOTALS_SQL,
     "customer_recency": landing.CUSTOMER_RECENCY_SQL,
+    "stream_late_trans_lines": landing.LATE_TRANS_LINES_SQL,
+    "compact_stream_table": summaries.PER_CUSTOMER_AGGREGATE_SQL,
     "customer_statements": accounts.CUSTOMER_STATEMENTS_SQL,
     "unusual_transactions": accounts.UNUSUAL_TRANSACTIONS_SQL,
     "newcomer_retention": accounts.NEWCOMER_RETENTION_SQL,

@@ -5,7 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tillroll.generate import DESCRIPTION_SYMBOLS, generate_customers, generate_transactions
-from tillroll.operators.ranking import sequential_rank
+from tillroll.operators.ranking import previous, running_sums, sequential_rank
 
 
 def test_sequential_rank_matches_row_number_with_a_hot_value(spark):
@@ -20,6 +20,33 @@ def test_sequential_rank_matches_row_number_with_a_hot_value(spark):
     assert got == exact
 
 
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_running_sums_and_previous_rows_with_a_hot_group(spark, partitions):
+    # Group 5 holds two thirds of the rows, so it fills whole partitions.
+    df = spark.range(0, 3000, numPartitions=6).select(
+        F.when(F.col("id") % 3 > 0, F.lit(5)).otherwise(F.col("id") % 11).alias("g"), "id", (F.col("id") % 7 - 3).cast("decimal(12,2)").alias("v")
+    )
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        sums = running_sums(df, "g", ["id"], {"n": F.lit(1).cast("bigint"), "total": F.col("v")})
+        assert sums.columns == ["g", "id", "v", "n", "total"]
+        got = sorted(map(tuple, sums.collect()))
+        earlier = sorted(map(tuple, previous(df, ["g", "id"], "id", "last").select("g", "id", "last").collect()))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", adaptive)
+    rows, expected, last = sorted(map(tuple, df.collect())), [], None
+    for g, i, v in rows:
+        n, total = (expected[-1][3], expected[-1][4]) if last == g else (0, 0)
+        expected.append((g, i, v, n + 1, total + v))
+        last = g
+    assert got == expected
+    assert earlier == [(g, i, p[1] if p else None) for (g, i, _), p in zip(rows, [None, *rows[:-1]], strict=True)]
+
+
 def test_generator_domains_and_partition_independence(spark):
     c1 = generate_customers(spark, 500, seed=4, partitions=2).collect()
     c2 = generate_customers(spark, 500, seed=4, partitions=5).collect()

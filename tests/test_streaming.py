@@ -7,6 +7,7 @@ import tempfile
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tillroll import jobs
 from tillroll.operators.activity import per_customer_aggregate
@@ -98,9 +99,22 @@ def test_stream_country_and_age_gender(spark, odd_dir):
     )
 
 
-def test_stream_ingest_in_landing_order(spark, odd_dir):
-    lines = read_trans_lines(spark, odd_dir)
+def _arrivals(lines, order):
+    """The landed lines as they landed, the other way round, or in an order drawn from a seed."""
     pdf = lines.toPandas().sort_values(["loaded_at", "file_name", "line_no"])
+    if order == "landed":
+        return pdf
+    return pdf[::-1] if order == "reversed" else pdf.sample(frac=1.0, random_state=order)
+
+
+@pytest.mark.parametrize("order", ["landed", "reversed", 11])
+def test_stream_ingest_in_any_order(spark, odd_dir, order):
+    lines = read_trans_lines(spark, odd_dir)
+    # Two good lines of one tid that differ, made up for the test.
+    again = lines.where("line RLIKE '^[0-9]+,[0-9]+,[0-9.]+,[0-9]+,[^,]*$'").limit(40)
+    again = again.withColumns({"loaded_at": F.expr("loaded_at - INTERVAL 1 DAY"), "file_name": F.lit("landing/again.csv"), "line": F.expr("regexp_replace(line, '[^,]*$', 'earlier')")})
+    lines = spark.createDataFrame(lines.unionByName(again).toPandas(), lines.schema)
+    pdf = _arrivals(lines, order)
     work = _stream_twice(
         spark, pdf, LINES_ARROW,
         lambda src, w: streams.run_ingest_trans_lines(
@@ -118,6 +132,63 @@ def test_stream_ingest_in_landing_order(spark, odd_dir):
     )
 
 
+@pytest.mark.parametrize("order", ["landed", "reversed", 12])
+def test_stream_late_lines_in_any_order(spark, odd_dir, order):
+    lines = read_trans_lines(spark, odd_dir)
+    work = _stream_twice(
+        spark, _arrivals(lines, order), LINES_ARROW,
+        lambda src, w: streams.run_late_trans_lines(spark, src, f"{w}/late", f"{w}/ck", max_files_per_trigger=1),
+        chunks=5,
+    )
+    expected = normalise(landing.late_trans_lines(lines).collect())
+    assert expected and normalise(streams.read_late_trans_lines(spark, f"{work}/late").collect()) == expected
+
+
+def test_folding_keeps_what_readers_get(spark, monkeypatch):
+    from pyspark.sql.types import StructType
+
+    from tillroll.streaming import tables
+
+    path = tempfile.mkdtemp(prefix="tillroll-fold-") + "/t"
+    schema = StructType.fromDDL("k long, v long")
+    write = tables.batch_writer(path)
+    expected = {}
+
+    def check():
+        rows = tables.latest_rows(spark, path, ["k"], schema).collect()
+        assert {r.k: r.v for r in rows} == expected and len(rows) == len(expected)
+
+    check()
+    tables.fold(spark, path, ["k"], schema)  # nothing there yet
+    for batch in range(7):
+        rows = {k: 10 * batch + k for k in range(batch, 9, batch + 1)}
+        expected |= rows
+        write(spark.createDataFrame(list(rows.items()), schema), batch)
+        check()
+        if batch % 2:
+            tables.fold(spark, path, ["k"], schema)
+            tables.fold(spark, path, ["k"], schema)
+            check()
+            write(spark.createDataFrame(list(rows.items()), schema), batch)  # the newest batch once more
+            check()
+    # A folding that ends after its snapshot is written, but before it counts.
+    write(spark.createDataFrame([(100, 1)], schema), 7)
+    expected[100] = 1
+    with monkeypatch.context() as broken:
+        broken.setattr(tables, "_FOLD_SCHEMA", "no such type")
+        broken.setattr(tables, "_last_fold", lambda *_: None)
+        with pytest.raises(Exception):
+            tables.fold(spark, path, ["k"], schema)
+    check()
+    tables.fold(spark, path, ["k"], schema)
+    check()
+    # Batches under a snapshot are no longer read.
+    covered, _ = tables._last_fold(spark, path)
+    assert covered == 6
+    plan = tables.read_versioned(spark, path, schema)._jdf.queryExecution().toString()
+    assert "PartitionFilters: [isnotnull(batch" in plan
+
+
 def test_replayed_batch_does_not_duplicate(spark):
     from tillroll.streaming.tables import batch_writer, latest_rows
 
@@ -152,6 +223,7 @@ STREAM_AND_BATCH = [
     ("stream_country_stats", "country_stats"),
     ("stream_age_gender_stats", "age_gender_stats"),
     ("stream_ingest_trans_lines", "ingest_trans_lines"),
+    ("stream_late_trans_lines", "late_trans_lines"),
 ]
 
 

@@ -284,6 +284,24 @@ def stream_ingest_trans_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return streams.read_ingested(spark, f"{out}/log")
 
 
+def stream_late_trans_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    out, checkpoint = _stream_dirs(spark, "stream_late_trans_lines")
+    streams.run_late_trans_lines(spark, whole_table(table_path(data_dir, "trans_lines")), out, checkpoint).awaitTermination()
+    return streams.read_late_trans_lines(spark, out)
+
+
+def compact_stream_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running customer totals as a reader of the folded table gets them: the log lands as several files, streams
+    in one batch for each, and the table is folded every second batch."""
+    landing_dir = fresh_work_dir(spark, "trans_log_landing")
+    read_trans_log(spark, data_dir).repartition(6).write.parquet(landing_dir)
+    out, checkpoint = _stream_dirs(spark, "compact_stream_table")
+    streams.run_customer_totals(
+        spark, landing_dir, out, checkpoint, max_files_per_trigger=1, fold_every=2
+    ).awaitTermination()
+    return streams.read_customer_totals(spark, out)
+
+
 def daily_landing_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     out, checkpoint = _stream_dirs(spark, "daily_landing_summary")
     streams.run_land_trans_lines(spark, whole_table(table_path(data_dir, "trans_lines")), out, checkpoint).awaitTermination()

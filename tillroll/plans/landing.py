@@ -158,13 +158,26 @@ def late_lines_from_facts(facts: DataFrame) -> DataFrame:
     # The good lines' facts are checkpointed once, so the feed is read and
     # parsed a single time; everything below reads that compact table.
     checkpoint_root(facts.sparkSession)
-    good = (
-        facts.where(~F.col("bad"))
-        .select("file_name", "line_no", "loaded_at", "tid", feed_shard("file_name").alias("shard"))
-        .checkpoint(eager=True)
-    )
-    # One row per landed file time.
-    landings = good.groupBy("shard", "loaded_at").agg(F.max("tid").alias("max_tid"))
+    good = good_line_facts(facts).checkpoint(eager=True)
+    return late_among(good, landings_of(good))
+
+
+def good_line_facts(facts: DataFrame) -> DataFrame:
+    """The good lines among landing facts, with their feed shard."""
+    good = facts.where(~F.col("bad"))
+    return good.select("file_name", "line_no", "loaded_at", "tid", feed_shard("file_name").alias("shard"))
+
+
+def landings_of(good: DataFrame) -> DataFrame:
+    """(shard, loaded_at, max_tid): one row per landed file time."""
+    return good.groupBy("shard", "loaded_at").agg(F.max("tid").alias("max_tid"))
+
+
+def late_among(good: DataFrame, landings: DataFrame) -> DataFrame:
+    """Those of the ``good`` lines that landed after a larger tid of their shard.
+
+    ``landings`` has one row for every landing of the feed, theirs included (see ``landings_of``).
+    """
     earlier = Window.partitionBy("shard").orderBy("loaded_at").rowsBetween(Window.unboundedPreceding, -1)
     landings = landings.withColumn("prior_max", F.max("max_tid").over(earlier))
 

@@ -27,13 +27,21 @@ from tillroll import schemas
 from tillroll.functions import age_band, rounded_mean, zero_if_null
 from tillroll.operators.dedup import TRANSACTION_FACTS, dedup_customers
 from tillroll.operators.lines import good_trans_lines, quarantine_trans_lines
-from tillroll.plans.landing import landing_facts, landing_summary_from_facts
+from tillroll.plans.landing import (
+    good_line_facts,
+    landing_facts,
+    landing_summary_from_facts,
+    landings_of,
+    late_among,
+)
 from tillroll.streaming.tables import (
     BATCH_COLUMN,
+    Folding,
     all_rows,
     batch_writer,
     latest_rows,
     read_table_stream,
+    read_versioned,
     start_versioned,
 )
 
@@ -110,10 +118,12 @@ def customer_totals_stream(trans_stream: DataFrame) -> DataFrame:
 
 def run_customer_totals(
     spark: SparkSession, source: str, out: str, checkpoint: str, file_glob: str | None = None,
-    max_files_per_trigger: int | None = None, available_now: bool = True,
+    max_files_per_trigger: int | None = None, available_now: bool = True, fold_every: int = 32,
 ) -> StreamingQuery:
+    """Keep the totals in a versioned table, folded into one snapshot every ``fold_every`` batches."""
     stream = read_table_stream(spark, source, schemas.TRANSACTIONS, file_glob, max_files_per_trigger)
-    return start_versioned(customer_totals_stream(stream), out, checkpoint, available_now=available_now)
+    writer = batch_writer(out, Folding(("cid",), CUSTOMER_TOTALS_SCHEMA, fold_every))
+    return start_versioned(customer_totals_stream(stream), out, checkpoint, available_now=available_now, writer=writer)
 
 
 def read_customer_totals(spark: SparkSession, out: str) -> DataFrame:
@@ -212,26 +222,27 @@ class QueryGroup:
 
 
 def first_lines_stream(lines_stream: DataFrame) -> DataFrame:
-    """Per tid, its earliest good line so far and when the stream first and last saw it.
+    """Per tid, its earliest good line so far, when the stream saw that line and when it last saw the tid.
 
     The state store keeps one entry per tid. ``current_timestamp()`` is the
     micro-batch's own timestamp (kept in the offset log, so a replayed batch
-    sees the same value); a tid whose first and last sighting share it was
-    first seen in that batch.
+    sees the same value). Where both times are equal, the earliest line came with this batch.
     """
     good = good_trans_lines(lines_stream).withColumn("seen", F.current_timestamp())
     return good.groupBy("tid").agg(
-        F.min(F.struct("loaded_at", "file_name", "line_no", *TRANSACTION_FACTS[1:], "transdesc")).alias("first"),
-        F.min("seen").alias("first_seen"),
+        F.min(F.struct("loaded_at", "file_name", "line_no", *TRANSACTION_FACTS[1:], "transdesc", "seen")).alias("first"),
         F.max("seen").alias("last_seen"),
     )
 
 
-def new_rows_writer(log_path: str):
-    """foreachBatch function appending the tids first seen in the batch to the log."""
+def log_rows_writer(log_path: str):
+    """foreachBatch function writing the rows of the tids whose earliest line came with the batch.
+
+    A tid has a row in an earlier batch if a later line of it arrived first; the latest batch counts.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        new = batch.where(F.col("first_seen") == F.col("last_seen")).select(
+        new = batch.where(F.col("first.seen") == F.col("last_seen")).select(
             "tid", *[F.col(f"first.{c}").alias(c) for c in schemas.TRANSACTIONS.fieldNames()[1:]]
         )
         new.write.mode("overwrite").parquet(f"{log_path}/{BATCH_COLUMN}={batch_id}")
@@ -244,12 +255,11 @@ def run_ingest_trans_lines(
     file_glob: str | None = None, max_files_per_trigger: int | None = None, available_now: bool = True,
 ) -> QueryGroup:
     """Two queries over the landing folder: bad lines appended to the quarantine,
-    and each new tid's earliest line appended to the log once.
+    and the row of each tid's earliest line written to the log.
 
     Deduplication is streaming state keyed by tid, so a micro-batch costs its
-    own size, not the log's. Batches must arrive in landing order (the file
-    source takes files oldest first) for a tid's row to come from its
-    earliest line.
+    own size, not the log's. Lines may arrive in any order: if an earlier line
+    of a known tid comes later, its row replaces the one before.
     """
     lines = read_table_stream(spark, source, schemas.TRANS_LINES, file_glob, max_files_per_trigger)
     quarantine = start_versioned(
@@ -258,13 +268,81 @@ def run_ingest_trans_lines(
     )
     log = start_versioned(
         first_lines_stream(lines), log_path, f"{checkpoint}/log",
-        output_mode="update", available_now=available_now, writer=new_rows_writer(log_path),
+        output_mode="update", available_now=available_now, writer=log_rows_writer(log_path),
     )
     return QueryGroup(quarantine, log)
 
 
 def read_ingested(spark: SparkSession, log_path: str) -> DataFrame:
-    return all_rows(spark, log_path, schemas.TRANSACTIONS)
+    return latest_rows(spark, log_path, ["tid"], schemas.TRANSACTIONS)
+
+
+# Late lines ----------------------------------------------------------------------------
+
+GOOD_LINES_SCHEMA = StructType(
+    [
+        StructField("file_name", StringType()),
+        StructField("line_no", LongType()),
+        StructField("loaded_at", TimestampType()),
+        StructField("tid", LongType()),
+        StructField("shard", StringType()),
+    ]
+)
+LANDINGS_SCHEMA = StructType(
+    [StructField("shard", StringType()), StructField("loaded_at", TimestampType()), StructField("max_tid", LongType())]
+)
+LATE_LINES_SCHEMA = StructType([*GOOD_LINES_SCHEMA.fields[:4], StructField("delay_seconds", LongType())])
+
+
+def late_lines_writer(path: str):
+    """foreachBatch function keeping the late lines among all that arrived so far.
+
+    Three versioned tables lie under ``path``: the good lines, the largest tid of each
+    landing, and the late lines. A batch is judged against all landings known by then. It may
+    also hold lines that landed before others already judged; those are judged
+    again if they landed later than the batch's earliest landing of their shard and have a smaller
+    tid than its largest. When lines arrive about as they landed, there are few of those.
+    """
+    lines_path, landings_path, late_path = f"{path}/lines", f"{path}/landings", f"{path}/late"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark, folder = batch.sparkSession, f"{BATCH_COLUMN}={batch_id}"
+        good_line_facts(landing_facts(batch)).write.mode("overwrite").parquet(f"{lines_path}/{folder}")
+        # A batch that is written again must not see later ones.
+        known = read_versioned(spark, lines_path, GOOD_LINES_SCHEMA).where(F.col(BATCH_COLUMN) <= batch_id)
+        new = known.where(F.col(BATCH_COLUMN) == batch_id)
+        landings_of(new).write.mode("overwrite").parquet(f"{landings_path}/{folder}")
+        landings = read_versioned(spark, landings_path, LANDINGS_SCHEMA).where(F.col(BATCH_COLUMN) <= batch_id)
+        reach = landings.where(F.col(BATCH_COLUMN) == batch_id).groupBy("shard").agg(
+            F.min("loaded_at").alias("since"), F.max("max_tid").alias("below")
+        )
+        whole = reach.agg(F.min("since").alias("since"), F.max("below").alias("below")).first()
+        if whole.since is not None:
+            # The literals let Parquet skip the files and row groups of lines that can't change.
+            old = known.where((F.col(BATCH_COLUMN) < batch_id) & (F.col("loaded_at") > F.lit(whole.since)) & (F.col("tid") < whole.below))
+            again = old.join(reach, "shard").where("loaded_at > since AND tid < below")
+            judged = new.select(*GOOD_LINES_SCHEMA.fieldNames()).unionByName(again.select(*GOOD_LINES_SCHEMA.fieldNames()))
+            landings = landings.groupBy("shard", "loaded_at").agg(F.max("max_tid").alias("max_tid"))
+            late_among(judged, landings).write.mode("overwrite").parquet(f"{late_path}/{folder}")
+
+    return write
+
+
+def run_late_trans_lines(
+    spark: SparkSession, source: str, out: str, checkpoint: str, file_glob: str | None = None,
+    max_files_per_trigger: int | None = None, available_now: bool = True,
+) -> StreamingQuery:
+    """Keep the list of late transaction lines up to date as landing files arrive, in any order."""
+    stream = read_table_stream(spark, source, schemas.TRANS_LINES, file_glob, max_files_per_trigger)
+    return start_versioned(
+        stream, out, checkpoint, output_mode="append", available_now=available_now, writer=late_lines_writer(out)
+    )
+
+
+def read_late_trans_lines(spark: SparkSession, out: str) -> DataFrame:
+    """The late lines by all lines that arrived so far, equal to ``late_trans_lines`` over them."""
+    late = latest_rows(spark, f"{out}/late", ["file_name", "line_no"], LATE_LINES_SCHEMA)
+    return late.select("file_name", "line_no", "tid", "loaded_at", "delay_seconds")
 
 
 LANDING_FACTS_SCHEMA = StructType(
