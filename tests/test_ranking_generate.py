@@ -51,8 +51,7 @@ def test_generator_domains_and_partition_independence(spark):
     c1 = generate_customers(spark, 500, seed=4, partitions=2).collect()
     c2 = generate_customers(spark, 500, seed=4, partitions=5).collect()
     assert sorted(c1) == sorted(c2)
-    assert len(DESCRIPTION_SYMBOLS) == 86 and " " in DESCRIPTION_SYMBOLS and "\\" in DESCRIPTION_SYMBOLS
-    assert "," not in DESCRIPTION_SYMBOLS and '"' not in DESCRIPTION_SYMBOLS
+    assert set(DESCRIPTION_SYMBOLS) == {chr(c) for c in range(32, 127)} - set(',"')
     for r in c1:
         assert 10 <= r.age <= 70 and r.gender in ("Male", "Female") and 1 <= r.country_code <= 10
         assert 100 <= r.salary <= 10001 and 16 <= len(r.name) <= 20 and r.name == r.name.title()

@@ -41,6 +41,18 @@ def test_failfast_and_permissive_reads(spark):
     assert [r.value for r in scan_lines(spark, path).collect()][1].startswith("2,Bob")
 
 
+# Made-up register lines, each with one fault.
+@pytest.mark.parametrize("line", ["2,Bob,30,Male,1,N/A", "2,Bob,30,Male,1", "2,Bob,30,Male,1,5.00,x", ",Bob,30,Male,1,5.00", "2,Bob,3O,Male,1,5.00"])
+def test_strict_read_checks_columns_that_are_not_used(spark, line):
+    path = os.path.join(fresh(), "c.csv")
+    with open(path, "w") as f:
+        f.write(f"1,Ann Able,30,Female,2,100.50\n\n{line}\n")
+    for query in (lambda c: c.select("country_code").collect(), lambda c: c.groupBy("gender").count().collect(), lambda c: c.count()):
+        with pytest.raises(Exception, match="malformed line"):
+            query(scan_customers(spark, path))
+        query(scan_customers(spark, path, mode="PERMISSIVE"))
+
+
 def test_existing_output_folder_is_refused_unless_overwrite(spark):
     df = spark.createDataFrame([("a",)], "line string")
     path = os.path.join(fresh(), "out")

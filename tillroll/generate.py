@@ -20,11 +20,10 @@ from pyspark.sql import functions as F
 from tillroll.schemas import MONEY
 from tillroll.sinks.text import delimited_lines, write_lines
 
-# Description symbols: printable ASCII (space through '~') without the
-# characters that would break an unquoted comma-delimited line or read as
-# quoting: " ' , ` ( ) < > ~ -- 86 symbols, space and backslash included.
-_EXCLUDED = set("\"',`()<>~")
-DESCRIPTION_SYMBOLS = "".join(chr(c) for c in range(32, 127) if chr(c) not in _EXCLUDED)
+# Everything printable in ASCII but the comma and the double quote, which comma-delimited lines without quoting can't hold.
+DESCRIPTION_SYMBOLS = (
+    " !#$%&'()*+-./0123456789:;<=>?@ABCDEFGHIJKLMNOPQRSTUVWXYZ[\\]^_`abcdefghijklmnopqrstuvwxyz{|}~"
+)
 
 
 def draw(id_col: Column, seed: int, tag: int, n: int | Column, *more: Column) -> Column:
