@@ -106,8 +106,9 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     The digest of a response is taken from its payload, that of a revisit
     (whose payload is null) from its header. An archive folder without records gives no rows.
     """
-    chunks = _chunks(spark, path)
-    candidates = stored(_candidates(chunks), "chunks")
+    # Stored once: a second scan could be cut into other tasks, which would number the chunks anew.
+    chunks = stored(_chunks(spark, path), "chunks")
+    candidates = stored(_candidates(chunks), "chunk-places")
     records = verified_records(candidates)
     # Records with a magic word inside lie in several chunks; each of those goes to the record before it.
     whole = (F.col("next") - F.col("start") == F.col("size")) | F.col("next").isNull()
