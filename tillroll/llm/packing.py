@@ -25,19 +25,23 @@ from tillroll.llm.tables import read
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+SPECIAL_TOKENS = {"<|endoftext|>": 50256}  # those of the vocabulary, with their ids
+
+
 class ByteTokenizer:
-    """Byte-level BPE ids from a rank file; special tokens in a text are ordinary text.
+    """Byte-level BPE ids from a rank file. With ``special`` the special tokens' strings in a text have ids of their own; otherwise they are ordinary text.
 
     tiktoken refuses texts with about a million white-space characters in a row. Those are
     encoded by tokenizers, more slowly, with the same vocabulary in the .json file beside the rank file.
     """
 
-    def __init__(self, rank_file: str):
+    def __init__(self, rank_file: str, special: bool = False):
         import tiktoken
 
         with open(rank_file, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL_TOKENS if special else {})
+        self.special = special
         self.vocabulary_file = os.path.splitext(rank_file)[0] + ".json"
 
     @cached_property
@@ -50,12 +54,12 @@ class ByteTokenizer:
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_file(self.vocabulary_file)
-        tokenizer.encode_special_tokens = True
+        tokenizer.encode_special_tokens = not self.special
         return tokenizer
 
     def __call__(self, text: str) -> np.ndarray:
         try:
-            return self.encoding.encode_to_numpy(text, disallowed_special=())
+            return self.encoding.encode_to_numpy(text, allowed_special="all", disallowed_special=())
         except ValueError:
             return np.array(self.unlimited.encode(text, add_special_tokens=False).ids, np.uint32)
 
@@ -132,7 +136,7 @@ class SequencePacker:
 def pack(docs: DataFrame, rank_file: str | None = None, length: int = 2048, end_id: int = 1) -> DataFrame:
     """Pieces (doc_id, start, length, ids, doc_tokens, sequence_id, offset) of all rows of ``docs`` (doc_id, text).
 
-    A document's ids are those of its text with ``end_id`` behind; a null text
+    A document's ids are those of its text with ``end_id`` behind, where a special token's string in the text has that token's id; a null text
     counts as empty and has ``end_id`` only. Each id lies in exactly one piece;
     ``ids`` holds a piece's ids as little-endian 32-bit numbers. A sequence
     holds at most ``length`` ids, without gaps, and is shorter only at a power
@@ -147,7 +151,7 @@ def pack(docs: DataFrame, rank_file: str | None = None, length: int = 2048, end_
     def packed(batches):
         from pyspark import TaskContext
 
-        tokenize = ByteTokenizer(rank_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+        tokenize = ByteTokenizer(rank_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), special=True)
         packer, first = SequencePacker(length), TaskContext.get().partitionId() << 40
 
         def rows(pieces):
