@@ -15,6 +15,7 @@ from tillroll.session import SESSION_DEFAULTS, fresh_work_dir
 from tillroll.sources.tables import table_path
 from tillroll.streaming.tables import whole_table
 
+BITMAP_BITS = 27
 WHITE_SPACE = " \t\n\x0b\f\r"
 
 
@@ -63,6 +64,21 @@ def track(spark: SparkSession, path: str, state_dir: str, digest_chars: int = 64
     return groups.groupBy("digest").agg(F.max_by(F.struct("group_size", "best"), "batch").alias("latest")).select("digest", "latest.*")
 
 
+def _likely_in(docs: DataFrame, repeated: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose digest is in ``repeated``, and a few others.
+
+    Each digest has a bit in a bitmap of 16 MB, whose blocks are broadcast, so that texts that occur once are
+    dropped where they are read and never shuffled.
+    """
+    place = F.shiftrightunsigned(F.xxhash64("digest"), 64 - BITMAP_BITS)
+    block, bit = F.shiftright(place, 15), place.bitwiseAND(F.lit((1 << 15) - 1))
+    bitmap = repeated.groupBy(block.alias("block")).agg(F.bitmap_construct_agg(bit).alias("bits"))
+    byte = F.conv(F.hex(F.substring("bits", (F.shiftright(bit, 3) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    mask = F.element_at(F.array(*[F.lit(1 << i) for i in range(8)]), (bit.bitwiseAND(F.lit(7)) + 1).cast("int"))
+    found = docs.withColumn("block", block).join(F.broadcast(bitmap), "block")
+    return found.where(byte.bitwiseAND(mask) != 0).select(*docs.columns)
+
+
 def exact_duplicates(spark: SparkSession, path: str, digest_chars: int = 64) -> DataFrame:
     """(doc_id, keep_id, group_size, kept, text_sha256) for every row of the Parquet table ``path``.
 
@@ -80,7 +96,7 @@ def exact_duplicates(spark: SparkSession, path: str, digest_chars: int = 64) ->
     docs = docs.withColumn("digest", F.substring("text_sha256", 1, digest_chars))
 
     # Full bytes: a digest whose smallest and largest text differ stands for several texts.
-    hits = docs.select("digest", plain.alias("plain")).join(repeated.select("digest"), "digest", "left_semi")
+    hits = _likely_in(docs, repeated).select("digest", plain.alias("plain")).join(repeated.select("digest"), "digest", "left_semi")
     mixed = hits.groupBy("digest").agg(F.min("plain").alias("low"), F.max("plain").alias("high")).where("low != high")
     mixed.select("digest").write.parquet(f"{work}/mixed")
     mixed = spark.read.parquet(f"{work}/mixed")
