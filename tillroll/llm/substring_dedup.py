@@ -98,14 +98,15 @@ def cover(texts, doc_ids: np.ndarray, size: int, hashes: np.ndarray, first_doc:
 
 def cut_words(found: words.Words, gone: np.ndarray) -> list[bytes]:
     """Each text without the words in ``gone`` and the white space after them."""
-    keep = np.ones(len(found.data) + 1, np.int8)
     after = np.minimum(np.append(found.starts[1:], len(found.data)), found.offsets[np.searchsorted(found.offsets, found.starts, "right")])
-    change = np.zeros(len(found.data) + 1, np.int64)
-    np.add.at(change, found.starts[gone], 1)
-    np.add.at(change, after[gone], -1)
-    keep = np.cumsum(change)[:-1] == 0
-    kept = found.data[keep].tobytes()
-    ends = np.concatenate([[0], np.cumsum(keep)])[found.offsets]
+    # One small number for each byte: no word's stretch overlaps another's, so sums stay between 0 and 1.
+    cut = np.zeros(len(found.data) + 1, np.int8)
+    cut[found.starts[gone]] += 1
+    cut[after[gone]] -= 1
+    np.cumsum(cut, dtype=np.int8, out=cut)
+    kept = found.data[cut[:-1] == 0].tobytes()
+    lost = np.concatenate([[0], np.cumsum(np.where(gone, after - found.starts, 0))])
+    ends = found.offsets - lost[found.first]
     return [kept[a:b] for a, b in zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True)]
 
 
