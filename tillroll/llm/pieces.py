@@ -25,7 +25,11 @@ from tillroll.llm.tables import read
 SPACE = "▁"
 CHUNK = re.compile(f"{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+|\n")
 UNKNOWN_COST = 10.0
-CACHED_CHUNKS = 500_000
+CACHED_CHUNKS = 200_000
+CHUNKS_AT_ONCE = 5_000
+BATCH_BYTES = 4_000_000
+# Stands for a SPACE symbol that is part of a text. No text can hold this code point itself.
+LITERAL_SPACE = "\ud800"
 
 
 def _hash_parts(chunks: list[str], longest: int) -> dict[tuple[int, int], np.ndarray]:
@@ -101,8 +105,8 @@ class Pieces:
             groups.setdefault(len(chunk), []).append(chunk)
         found, single = [(self.best_scores, self.losses, self.counts, self.best_ids)], []
         for length, group in groups.items():
-            for at in range(0, len(group), 20_000) if length <= 40 else ():
-                done, results = self._learn_equal(group[at : at + 20_000], length)
+            for at in range(0, len(group), CHUNKS_AT_ONCE) if length <= 40 else ():
+                done, results = self._learn_equal(group[at : at + CHUNKS_AT_ONCE], length)
                 self.known.update(zip(done, range(len(self.known), len(self.known) + len(done)), strict=True))
                 found.append(results)
             single += [chunk for chunk in group if chunk not in self.known]
@@ -184,7 +188,7 @@ class Pieces:
                 ids = []
                 while path:
                     piece, letter, path = path
-                    ids += [piece] if piece >= 0 else [self.bytes[b] for b in letter.encode()]
+                    ids += [piece] if piece >= 0 else [self.bytes[b] for b in (SPACE if letter == LITERAL_SPACE else letter).encode()]
                 found.append((behind, ids))
         return found
 
@@ -194,7 +198,7 @@ class Pieces:
         Each of those is a score and the changes to the best one: from which
         piece on, how many pieces go, and the ids in their place.
         """
-        cut = [CHUNK.findall(SPACE + text.replace(" ", SPACE)) if text else [] for text in texts]
+        cut = [CHUNK.findall(SPACE + text.replace(SPACE, LITERAL_SPACE).replace(" ", SPACE)) if text else [] for text in texts]
         if len(self.known) > CACHED_CHUNKS:
             self.forget()
         if missing := set().union(*cut).difference(self.known):
@@ -247,7 +251,7 @@ def encode(docs: DataFrame, n: int = 4, model_file: str | None = None) -> DataFr
 
     def encoded(batches):
         pieces = _model(model_file)
-        for part in words.portions(batches, 8_000_000):
+        for part in words.portions(batches, BATCH_BYTES):
             rows = pieces.encode(part.column("text").to_pylist(), n)
             others = [o and [{"score": s, "changes": [dict(zip(("at", "drop", "ids"), c, strict=True)) for c in cs]} for s, cs in o] for _, _, o in rows]
             ids = [None if i is None else i.astype("<i4").tobytes() for i, _, _ in rows]
