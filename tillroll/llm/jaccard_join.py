@@ -35,6 +35,8 @@ BLOCK_NGRAMS = 2_000_000
 BATCH_BYTES = 8_000_000
 LEVEL_RATIO = 1.5
 HEAP_POSTINGS = 256
+NOBODY = np.iinfo(np.int64).min
+_MESSAGE = "batch long, shard int, ngrams binary, owners binary, ids binary, counts binary"
 
 
 def ngram_sets(texts, size: int, lower: bool = True) -> list[np.ndarray]:
@@ -183,6 +185,12 @@ def _probe(others, hits, long, postings, low, high, sizes, size, num, den) -> li
     return others[hits >= needed].tolist()
 
 
+def _messages(rows: list[tuple]) -> pa.RecordBatch:
+    kinds = [pa.int64(), pa.int32(), *[pa.binary()] * 4]
+    columns = list(zip(*rows, strict=True)) or [[]] * len(kinds)
+    return pa.record_batch([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], ["batch", "shard", "ngrams", "owners", "ids", "counts"])
+
+
 def near_duplicates(docs: DataFrame, size: int = 5, threshold: float = 0.8, lower: bool = True) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every row of ``docs`` (doc_id, text).
 
@@ -203,22 +211,49 @@ def near_duplicates(docs: DataFrame, size: int = 5, threshold: float = 0.8, lowe
             yield pa.record_batch([batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(a), pa.array(b)], ["doc_id", "n_shingles", "sum_a", "sum_b"])
 
     def spread(batches):
+        from pyspark import TaskContext
+
+        number = TaskContext.get().partitionId() << 32
         for batch in words.portions(batches, BATCH_BYTES):
             sets = ngram_sets(batch.column("text"), size, lower)
             ngrams = np.concatenate([np.empty(0, np.uint64), *sets])
             owners = np.repeat(batch.column("doc_id").to_numpy(), [len(s) for s in sets])
+            order = np.argsort(ngrams, kind="stable")
+            ngrams, owners = ngrams[order], owners[order]
+            new = np.diff(ngrams, prepend=~ngrams[:1]) != 0
+            alone = new & np.append(new[1:], True)[: len(new)]
+            # N-grams of several sets of this batch recur for certain. They are counted here, and
+            # travel on only once, without an owner, so that a very common one crowds no shard.
+            ids, counts = np.unique(owners[~alone], return_counts=True)
+            owners = np.where(alone, owners, NOBODY)[new]
+            ngrams = ngrams[new]
             # The shard follows from the upper half; equal lower halves of different n-grams only let a few more sets pass.
             cut = words.cut_by_shard(words.shards_of(ngrams, shards), shards, ngrams.astype(np.uint32), owners)
-            yield pa.record_batch([pa.array(c, t) for c, t in zip(list(zip(*[(i, n.tobytes(), o.tobytes()) for i, n, o in cut], strict=True)) or [[]] * 3, (pa.int32(), pa.binary(), pa.binary()), strict=True)], ["shard", "ngrams", "owners"])
+            yield _messages([(number, i, n.tobytes(), o.tobytes(), b"", b"") for i, n, o in cut] + [(number, number % shards, b"", b"", ids.tobytes(), counts.tobytes())])
+            number += 1
 
     def recurring(table):
-        ngrams, owners = (np.frombuffer(b"".join(table.column(c).to_pylist()), t) for c, t in (("ngrams", np.uint32), ("owners", np.int64)))
+        parts = [np.frombuffer(x.as_buffer(), np.uint32) for x in table.column("ngrams")]
+        ngrams = np.concatenate(parts)
         order = np.argsort(ngrams, kind="stable")
         equal = np.flatnonzero(np.diff(ngrams[order]) == 0)
         again = np.zeros(len(ngrams), bool)
         again[order[equal]] = again[order[equal + 1]] = True
-        ids, counts = np.unique(owners[again], return_counts=True)
-        return pa.table({"doc_id": ids, "n": counts})
+        rows, at = [], 0
+        for number, part, owners, ids, counts in zip(table.column("batch").to_pylist(), parts, *[table.column(c) for c in ("owners", "ids", "counts")], strict=True):
+            if len(part):
+                owners = np.frombuffer(owners.as_buffer(), np.int64)[again[at : at + len(part)]]
+                ids, counts = (x.tobytes() for x in np.unique(owners[owners != NOBODY], return_counts=True))
+            else:
+                ids, counts = ids.as_py(), counts.as_py()
+            rows.append((number, 0, b"", b"", ids, counts))
+            at += len(part)
+        return pa.Table.from_batches([_messages(rows)])
+
+    def add_up(table):
+        ids, counts = (np.frombuffer(b"".join(table.column(c).to_pylist()), np.int64) for c in ("ids", "counts"))
+        ids, place = np.unique(ids, return_inverse=True)
+        return pa.table({"doc_id": ids, "n": np.bincount(place, counts, len(ids)).astype(np.int64)})
 
     def signatures(batches):
         for batch in words.portions(batches, BATCH_BYTES):
@@ -265,7 +300,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, threshold: float = 0.8, lowe
     profiles = stored(profiles.join(heads, same, "left").select("doc_id", "n_shingles", F.coalesce("head", "doc_id").alias("head")), "equal-sets")
     shards = int((profiles.agg(F.sum("n_shingles")).first()[0] or 0) // BLOCK_NGRAMS) + 1
 
-    found = docs.mapInArrow(spread, "shard int, ngrams binary, owners binary").groupBy("shard").applyInArrow(recurring, "doc_id long, n long")
+    found = docs.mapInArrow(spread, _MESSAGE).groupBy("shard").applyInArrow(recurring, _MESSAGE).groupBy("batch").applyInArrow(add_up, "doc_id long, n long")
     heads = profiles.where("doc_id = head AND n_shingles > 0").select("doc_id", "n_shingles").distinct()
     able = found.groupBy("doc_id").agg(F.sum("n").alias("n")).join(heads, "doc_id").where(F.col("n") * limit.denominator >= F.col("n_shingles") * limit.numerator)
     docs = stored(docs.join(stored(able.select("doc_id"), "able"), "doc_id"), "able-texts")
