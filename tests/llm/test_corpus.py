@@ -22,7 +22,7 @@ def texts(seed=0, count=60):
     draw = random.Random(seed)
     vocabulary = [f"w{i}" for i in range(300)] + ["Éa", "B", "日本"]
     passage = " ".join(draw.choices(vocabulary, k=20))
-    out = [None, "", " \n\t", "one", "one", "Two words", "a\x0bb\x0cc", "x " * 40, "\x1fodd\x1f", "long " + "z" * 5000]
+    out = [None, "", " \n\t", "one", "one", "Two words", "a\x0bb\x0cc", "x " * 40, "\x1fodd\x1f", "a ▁ b▁<|endoftext|> c", "long " + "z" * 5000]
     while len(out) < count:
         words = draw.choices(vocabulary, k=draw.choice([3, 12, 40, 150]))
         if draw.random() < 0.3:
@@ -131,7 +131,6 @@ def test_packing(docs, plain):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     found = packing.pack(docs, length=64).toPandas().sort_values(["doc_id", "start"])
     for i, rows in found.groupby("doc_id"):
         ids = np.frombuffer(b"".join(rows.ids), "<u4").tolist()
@@ -162,9 +161,13 @@ def test_archives_round_trip(spark, tmp_path, compression, block):
     before = spark.conf.get("spark.sql.files.maxPartitionBytes")
     spark.conf.set("spark.sql.files.maxPartitionBytes", block)
     try:
-        rows = {r.page_id: r for r in warc.read_archives(spark, f"{tmp_path}/warc").collect()}
+        spark.conf.set("spark.sql.files.minPartitionNum", "3")
+        found = warc.read_archives(spark, f"{tmp_path}/warc")
+        spark.conf.set("spark.sql.files.minPartitionNum", "16")  # as if executors had joined in between
+        rows = {r.page_id: r for r in found.collect()}
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+        spark.conf.unset("spark.sql.files.minPartitionNum")
     assert set(rows) == {i - 2 for i in range(len(html))}
     for i, text in enumerate(html):
         row, payload = rows[i - 2], (text or "").encode()
