@@ -193,7 +193,7 @@ def _bitmap(places: DataFrame) -> np.ndarray:
     block, place = F.shiftright("place", _BLOCK_BITS), F.col("place").bitwiseAND(F.lit((1 << _BLOCK_BITS) - 1))
     blocks = places.groupBy(block.alias("block")).agg(F.bitmap_construct_agg(place).alias("bits"))
     bits = np.zeros((1 << (BITMAP_BITS - _BLOCK_BITS), 1 << (_BLOCK_BITS - 3)), np.uint8)
-    for row in blocks.toLocalIterator():
+    for row in blocks.collect():
         bits[row.block] = np.frombuffer(row.bits, np.uint8)
     return bits.ravel()
 
