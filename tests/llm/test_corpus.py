@@ -94,6 +94,7 @@ def test_components(spark):
 
 def test_repeated_passages(docs, plain, monkeypatch):
     monkeypatch.setattr(substring_dedup, "BUCKET_BYTES", 4000)
+    monkeypatch.setattr(substring_dedup, "SHARD_BYTES", 7000)
     first, expected = {}, {}
     for i in sorted(plain):
         words = WORD.findall(plain[i])

@@ -27,7 +27,8 @@ from pyspark.sql.types import StructType
 from tillroll.llm import words
 from tillroll.llm.tables import read
 
-BUCKET_BYTES = 12_000_000
+BUCKET_BYTES = 6_000_000
+SHARD_BYTES = 16_000_000
 _SHORT = np.uint64((1 << 31) - 1)
 
 
@@ -122,7 +123,7 @@ def remove_repeats(docs: DataFrame, size: int = 13, carry: tuple[str, ...] = ())
     spark = docs.sparkSession
     total = docs.select(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = int(total // BUCKET_BYTES) + 1
-    shards = buckets
+    shards = int(total // SHARD_BYTES) + 1
     carried = [F.struct(*carry).alias("carried")] if carry else []
     docs = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"), *carried)
     docs = docs.select(F.pmod(F.xxhash64("doc_id"), F.lit(buckets)).cast("int").alias("bucket"), *docs.columns).repartition(
