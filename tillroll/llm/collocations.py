@@ -7,8 +7,8 @@ frequent if both phrases that lack its first or last word are.
 2. Candidates of the next length are phrases whose two shorter phrases are frequent and whose
    hash value, which other phrases may share, occurs often enough. Both are looked up in bitmaps of
    fixed size. They let some rare phrases pass, but stop no frequent one.
-3. The candidates are dealt into tries of bounded size, stored as double arrays and broadcast a
-   few at a time. Every task moves the states of all text positions through them at the
+3. The candidates are dealt into tries of bounded size, stored as double arrays and broadcast one
+   after the other. Every task moves the states of all text positions through a trie at the
    same time, level by level, and counts the final ones. The sums over all tasks are exact.
 """
 
@@ -28,7 +28,6 @@ from tillroll.operators.storage import shuffles_removed, stored
 from tillroll.session import fresh_work_dir
 
 TRIE_PHRASES = 250_000
-TRIES_AT_ONCE = 4
 BATCH_BYTES = 4_000_000
 BITMAP_BITS = 27
 _BLOCK_BITS = 15  # bits in one bitmap of Spark's bitmap_construct_agg
@@ -235,13 +234,15 @@ def _candidates(docs: DataFrame, shorter: DataFrame, size: int, at_least: int) -
             _, once = np.unique(words.hash_runs(ids, size)[starts], return_index=True)
             yield pa.record_batch([_lists(ids[starts[once][:, None] + np.arange(size)])], ["words"])
 
-    return docs.mapInArrow(listed, "words array<long>").distinct()
+    found = stored(docs.mapInArrow(listed, "words array<long>").distinct(), "phrases")
+    inner.destroy()
+    whole.destroy()
+    return found
 
 
 def _count_phrases(docs: DataFrame, candidates: DataFrame, size: int) -> DataFrame:
     """(words, n) of the candidate phrases, counted by tries."""
     spark = docs.sparkSession
-    candidates = stored(candidates, "phrases")
     shards = candidates.count() // TRIE_PHRASES + 1
 
     def build(table):
@@ -254,30 +255,30 @@ def _count_phrases(docs: DataFrame, candidates: DataFrame, size: int) -> DataFra
 
     def counted(broadcast):
         def count(batches):
-            sums = [np.zeros(len(trie.phrases), np.int64) for trie in broadcast.value]
+            trie = broadcast.value
+            total = np.zeros(len(trie.phrases), np.int64)
             for batch in words.portions(batches, BATCH_BYTES):
                 _, ids, _, piece = _words(batch)
-                starts = _starts(piece, size)
-                for trie, total in zip(broadcast.value, sums, strict=True):
-                    total += np.bincount(trie.find(ids, starts), minlength=len(total))
-            for trie, total in zip(broadcast.value, sums, strict=True):
-                seen = np.flatnonzero(total)
-                for at in range(0, len(seen), 50_000):
-                    part = seen[at : at + 50_000]
-                    yield pa.record_batch([_lists(trie.phrases[part]), pa.array(total[part])], ["words", "n"])
+                total += np.bincount(trie.find(ids, _starts(piece, size)), minlength=len(total))
+            seen = np.flatnonzero(total)
+            for at in range(0, len(seen), 50_000):
+                part = seen[at : at + 50_000]
+                yield pa.record_batch([_lists(trie.phrases[part]), pa.array(total[part])], ["words", "n"])
 
         return docs.mapInArrow(count, "words array<long>, n long").groupBy("words").agg(F.sum("n").alias("n"))
 
     path = fresh_work_dir(spark, "phrase-counts")
-    for first in range(0, shards, TRIES_AT_ONCE):
-        together = [
-            Trie(size, row.digits, np.frombuffer(row.alphabet, np.uint64), np.frombuffer(row.phrases, np.uint64).reshape(-1, size), np.frombuffer(row.base, np.int32), np.frombuffer(row.check, np.int32))
-            for row in tries.where(F.col("trie").between(first, first + TRIES_AT_ONCE - 1)).toLocalIterator()
-        ]
-        broadcast = spark.sparkContext.broadcast(together)
+    for number in range(shards):
+        row = tries.where(F.col("trie") == number).first()
+        if row is None:
+            continue
+        phrases = np.frombuffer(row.phrases, np.uint64).reshape(-1, size)
+        broadcast = spark.sparkContext.broadcast(Trie(size, row.digits, np.frombuffer(row.alphabet, np.uint64), phrases, np.frombuffer(row.base, np.int32), np.frombuffer(row.check, np.int32)))
+        del row, phrases
         with shuffles_removed(spark):
-            counted(broadcast).write.parquet(f"{path}/part={first}")
+            counted(broadcast).write.parquet(f"{path}/part={number}")
         broadcast.destroy()
+    spark.createDataFrame([], "words array<long>, n long").write.parquet(f"{path}/part={shards}")  # there may be no phrases at all
     return spark.read.parquet(path).select("words", "n")
 
 
