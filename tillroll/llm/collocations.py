@@ -30,6 +30,7 @@ from tillroll.session import fresh_work_dir
 TRIE_PHRASES = 250_000
 BATCH_BYTES = 4_000_000
 BITMAP_BITS = 27
+PIECE_BYTES = 1 << 20
 _BLOCK_BITS = 15  # bits in one bitmap of Spark's bitmap_construct_agg
 
 _BREAKS = np.zeros(256, bool)
@@ -70,20 +71,22 @@ def _rows(lists: pa.Array | pa.ChunkedArray, size: int) -> np.ndarray:
 
 @dataclass
 class Trie:
-    """Phrases of ``size`` words as a double array.
+    """Phrases of one length as a double array.
 
     Words are numbered by their place in the sorted ``alphabet`` and spelled with ``digits``
     digits of 256 values. From state s the digit d leads to ``base[s] + d``, if ``check`` names s
     there. At a final state ``base`` is the phrase's number; ``phrases`` has the words of each.
     """
 
-    size: int
-    digits: int
     alphabet: np.ndarray
     phrases: np.ndarray
     base: np.ndarray
     check: np.ndarray
 
+    @property
+    def digits(self) -> int:
+        return max(1, -(-(len(self.alphabet) - 1).bit_length() // 8))
+
     @classmethod
     def build(cls, phrases: np.ndarray) -> Trie:
         """``phrases``: one row of word ids for each different phrase, at least one."""
@@ -92,8 +95,8 @@ class Trie:
         codes = codes.reshape(phrases.shape)
         order = np.lexsort(codes.T[::-1])
         phrases, codes = phrases[order], codes[order]
-        digits = max(1, -(-int(len(alphabet) - 1).bit_length() // 8))
-        spelled = np.concatenate([(codes[:, [w]] >> (8 * d)) & 255 for w in range(size) for d in reversed(range(digits))], 1)
+        trie = cls(alphabet, phrases, np.empty(0, np.int32), np.empty(0, np.int32))
+        spelled = np.concatenate([(codes[:, [w]] >> (8 * d)) & 255 for w in range(size) for d in reversed(range(trie.digits))], 1)
         parent = np.zeros(len(phrases), np.int64)  # state of each phrase's prefix, as a number in order of the prefixes
         levels = []
         new = np.zeros(len(phrases), bool)
@@ -107,22 +110,35 @@ class Trie:
         parents = np.concatenate([p + (sizes[i - 1] if i else 0) for i, (p, _) in enumerate(levels)])
         steps = np.concatenate([d for _, d in levels])
         slots, offsets = _place(parents, steps, int(sizes[-2]))
-        base = np.zeros(int(slots.max()) + 257, np.int32)
-        check = np.full(len(base), -1, np.int32)
-        base[slots[: len(offsets)]] = offsets
-        base[slots[len(offsets) :]] = np.arange(len(phrases))
-        check[slots[1:]] = slots[parents]
-        return cls(size, digits, alphabet, phrases, base, check)
+        trie.base = np.zeros(int(slots.max()) + 257, np.int32)
+        trie.check = np.full(len(trie.base), -1, np.int32)
+        trie.base[slots[: len(offsets)]] = offsets
+        trie.base[slots[len(offsets) :]] = np.arange(len(phrases))
+        trie.check[slots[1:]] = slots[parents]
+        return trie
+
+    def pieces(self) -> list[tuple[str, int, bytes]]:
+        """(array, at, data): the arrays' bytes in pieces of bounded size."""
+        arrays = {name: np.ascontiguousarray(values).reshape(-1).view(np.uint8) for name, values in vars(self).items()}
+        return [(name, at, data[at : at + PIECE_BYTES].tobytes()) for name, data in arrays.items() for at in range(0, len(data), PIECE_BYTES)]
+
+    @classmethod
+    def join(cls, pieces: list[tuple[str, int, bytes]], size: int) -> Trie:
+        """The trie of phrases of ``size`` words from all its pieces, in any order."""
+        data = {name: b"".join(piece for part, _, piece in sorted(pieces) if part == name) for name in ("alphabet", "phrases", "base", "check")}
+        phrases = np.frombuffer(data["phrases"], np.uint64).reshape(-1, size)
+        return cls(np.frombuffer(data["alphabet"], np.uint64), phrases, np.frombuffer(data["base"], np.int32), np.frombuffer(data["check"], np.int32))
 
     def find(self, ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """The phrase numbers found among the runs of words that begin at ``starts``."""
         codes = np.minimum(np.searchsorted(self.alphabet, ids), len(self.alphabet) - 1)
         known = self.alphabet[codes] == ids
-        for i in range(self.size):
+        size, digits = self.phrases.shape[1], self.digits
+        for i in range(size):
             starts = starts[known[starts + i]]
         states = np.zeros(len(starts), np.int32)
-        for i in range(self.size):
-            for digit in reversed(range(self.digits)):
+        for i in range(size):
+            for digit in reversed(range(digits)):
                 after = self.base[states] + ((codes[starts + i] >> (8 * digit)) & 255)
                 on = self.check[after] == states
                 starts, states = starts[on], after[on]
@@ -246,12 +262,13 @@ def _count_phrases(docs: DataFrame, candidates: DataFrame, size: int) -> DataFra
     shards = candidates.count() // TRIE_PHRASES + 1
 
     def build(table):
-        trie = Trie.build(_rows(table.column("words"), size))
-        parts = [x.tobytes() for x in (trie.alphabet, trie.phrases, trie.base, trie.check)]
-        return pa.table({"trie": table.column("trie")[:1], "digits": pa.array([trie.digits], pa.int32())} | {n: pa.array([p], pa.binary()) for n, p in zip(("alphabet", "phrases", "base", "check"), parts, strict=True)})
+        arrays, starts, data = zip(*Trie.build(_rows(table.column("words"), size)).pieces(), strict=True)
+        number = pa.array([table.column("trie")[0].as_py()] * len(data), pa.int32())
+        return pa.table({"trie": number, "array": arrays, "at": pa.array(starts, pa.int64()), "data": pa.array(data, pa.binary())})
 
     dealt = candidates.select(F.pmod(F.xxhash64("words"), F.lit(shards)).cast("int").alias("trie"), "words")
-    tries = stored(dealt.groupBy("trie").applyInArrow(build, "trie int, digits int, alphabet binary, phrases binary, base binary, check binary"), "tries")
+    # In pieces, since each row passes through Spark's driver in many copies.
+    tries = stored(dealt.groupBy("trie").applyInArrow(build, "trie int, array string, at long, data binary"), "tries")
 
     def counted(broadcast):
         def count(batches):
@@ -269,12 +286,11 @@ def _count_phrases(docs: DataFrame, candidates: DataFrame, size: int) -> DataFra
 
     path = fresh_work_dir(spark, "phrase-counts")
     for number in range(shards):
-        row = tries.where(F.col("trie") == number).first()
-        if row is None:
+        pieces = [tuple(row) for row in tries.where(F.col("trie") == number).select("array", "at", "data").collect()]
+        if not pieces:
             continue
-        phrases = np.frombuffer(row.phrases, np.uint64).reshape(-1, size)
-        broadcast = spark.sparkContext.broadcast(Trie(size, row.digits, np.frombuffer(row.alphabet, np.uint64), phrases, np.frombuffer(row.base, np.int32), np.frombuffer(row.check, np.int32)))
-        del row, phrases
+        broadcast = spark.sparkContext.broadcast(Trie.join(pieces, size))
+        del pieces
         with shuffles_removed(spark):
             counted(broadcast).write.parquet(f"{path}/part={number}")
         broadcast.destroy()
