@@ -2,8 +2,9 @@
 
 Texts are normalised first (comment marks, case, punctuation and line breaks don't
 count). A known sentence starts where a line or a sentence of the text does, and may run over
-any number of lines, colons and semicolons. Short statements ("... is released under ...")
-share one beginning, whatever their subject, followed by one or more names of licences. The sequence of
+any number of lines, colons and semicolons. Short statements ("... is released under ...",
+"License: ...", "SPDX-License-Identifier: ...") are one of a few beginnings, whatever their subject,
+followed by one or more names of licences. The sequence of
 identifiers found is then matched against rules: a licence is stated where its
 sentences follow each other in order. Rules are tried in the order below, so longer
 licences come before shorter ones that they contain.
@@ -43,8 +44,17 @@ SENTENCES = {
     "gpl-2-later": rf"{REDISTRIBUTE} general public license( as published by the free software foundation)? either version 2 {LATER}",
     "gpl-3-later": rf"{REDISTRIBUTE} general public license( as published by the free software foundation)? either version 3 {LATER}",
     "lgpl-later": rf"{REDISTRIBUTE} (lesser|library) general public license( as published by the free software foundation)? either version [23](\.\d)? {LATER}",
+    "agpl-3-later": rf"{REDISTRIBUTE} affero general public license( as published by the free software foundation)? either version 3 {LATER}",
     "gpl-as-is": r"this \S+ is distributed in the hope that it will be useful but without any warranty",
     "mpl-2": r"this source code form is subject to the terms of the mozilla public license v\.? ?2\.0",
+    "boost-grant": r"permission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying documentation covered by this license",
+    "apache-2-title": r"apache license version 2\.0 january 2004",
+    "gpl-2-title": r"gnu general public license version 2 june 1991",
+    "gpl-3-title": r"gnu general public license version 3 29 june 2007",
+    "lgpl-title": r"gnu (lesser|library) general public license version (2 june 1991|2\.1 february 1999|3 29 june 2007)",
+    "agpl-3-title": r"gnu affero general public license version 3 19 november 2007",
+    "epl-2-title": r"eclipse public license - v 2\.0",
+    "epl-terms": r"the accompanying program is provided under the terms of this eclipse public license",
     "cc0-waiver": r"to the extent possible under law .* waived all copyright and related or neighboring rights",
     "unlicense": r"this is free and unencumbered software released into the public domain",
 }
@@ -62,7 +72,12 @@ NAMES = {
     "gpl-3-short-later": GPL + r"3(\.0)?( of the license)?(\+|[ -]or[ -]((at your option )?any )?later)",
     "gpl-2-short": GPL + r"2(\.0)?([ -]only)?",
     "gpl-3-short": GPL + r"3(\.0)?([ -]only)?",
-    "lgpl-short": r"((gnu )?(lesser|library) general public license|(gnu )?lgpl([ -]?v?[23](\.\d)?\+?)?)",
+    "lgpl-short": r"((gnu )?(lesser|library) general public license|(gnu )?lgpl([ -]?v?[23](\.\d)?\+?([ -]only|[ -]or[ -]later)?)?)",
+    "agpl-short": r"(gnu )?(affero general public license|agpl)( agpl)?([ -]?(version |v\.? ?)?3(\.0)?)?(\+|[ -]only|[ -]or[ -]((at your option )?any )?later)?",
+    "epl-2-short": r"(eclipse public license|epl)( epl)?[ -](- )?(version |v\.? ?)?2(\.0)?",
+    "boost-short": r"(boost software license|bsl)( bsl)?[ -](- )?(version |v\.? ?)?1(\.0)?",
+    "isc-short": r"isc( license)?",
+    "unlicense-short": r"unlicense",
     "mpl-2-short": r"(mozilla public license|mpl)( mpl)?[ -](version |v\.? ?)?2(\.0)?",
     "cc-by-nc-sa": CC + NC + SA + CC_END,
     "cc-by-nc-nd": CC + NC + ND + CC_END,
@@ -80,9 +95,21 @@ RULES = [
     ("BSD-3-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse", "bsd-as-is")),
     ("BSD-2-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-as-is")),
     ("ISC", ("isc-grant", "isc-as-is")),
+    # A licence's full text ends with a model of the notice for programs under it.
+    ("GPL-2.0", ("gpl-2-title", "gpl-2-later")),
+    ("GPL-3.0", ("gpl-3-title", "gpl-3-later")),
+    ("AGPL-3.0", ("agpl-3-title", "agpl-3-later")),
     ("GPL-2.0-or-later", ("gpl-2-later",)),
     ("GPL-3.0-or-later", ("gpl-3-later",)),
     ("LGPL", ("lgpl-later",)),
+    ("AGPL-3.0", ("agpl-3-later",)),
+    ("Apache-2.0", ("apache-2-title",)),
+    ("GPL-2.0", ("gpl-2-title",)),
+    ("GPL-3.0", ("gpl-3-title",)),
+    ("LGPL", ("lgpl-title",)),
+    ("AGPL-3.0", ("agpl-3-title",)),
+    ("EPL-2.0", ("epl-2-title", "epl-terms")),
+    ("BSL-1.0", ("boost-grant",)),
     ("Apache-2.0", ("apache-2",)),
     ("Apache-2.0", ("apache-2-short",)),
     ("MIT", ("mit-short",)),
@@ -92,6 +119,11 @@ RULES = [
     ("GPL-2.0", ("gpl-2-short",)),
     ("GPL-3.0", ("gpl-3-short",)),
     ("LGPL", ("lgpl-short",)),
+    ("AGPL-3.0", ("agpl-short",)),
+    ("EPL-2.0", ("epl-2-short",)),
+    ("BSL-1.0", ("boost-short",)),
+    ("ISC", ("isc-short",)),
+    ("Unlicense", ("unlicense-short",)),
     ("MPL-2.0", ("mpl-2",)),
     ("MPL-2.0", ("mpl-2-short",)),
     ("CC-BY-NC-SA", ("cc-by-nc-sa",)),
@@ -125,9 +157,16 @@ def _any_of(wordings: dict[str, str]) -> str:
 # The first words of each sentence, and the others that must follow somewhere in the paragraph.
 OPENINGS = {name: wording.split(" .* ")[0] for name, wording in SENTENCES.items()}
 FOLLOWING = {name: [re.compile(rf"(?<!\S){_pattern(part)}") for part in wording.split(" .* ")[1:]] for name, wording in SENTENCES.items()}
-# How short statements begin, wherever that stands in a sentence.
-UNDER = _pattern(r"(dual-)?(released|available|distributed|licensed|published) under( either of| both| the terms (and conditions )?of| version 2\.0 of)*( the| an?)?")
-KNOWN = re.compile(rf"^(?:{_any_of(OPENINGS)})|(?<!\S){UNDER}\s(?:{_any_of(NAMES)})", re.M)
+# How short statements begin: within a sentence, as a tag of their own, or as a use of something called a licence.
+UNDER = "|".join(
+    [
+        _pattern(r"(dual-)?(released|available|distributed|licensed|published) under( either of| both| the terms (and conditions )?of| version 2\.0 of)*( the| an?)?"),
+        r"spdx-license-identifier",
+        r"^(?:[^\s.]+ )?license(?=\n)",
+        r"uses(?:\s(?:the|an?))?(?=\s(?:\S+\s){1,5}license(?!\S))",
+    ]
+)
+KNOWN = re.compile(rf"^(?:{_any_of(OPENINGS)})|(?<!\S)(?:{UNDER})\s(?:{_any_of(NAMES)})", re.M)
 ANOTHER = re.compile(rf"\s(?:(?:and|or|and/or)\s)?(?:(?:the|an?)\s)?(?:{_any_of(NAMES)})")
 # What turns a short statement right after it into a denial or a condition.
 DENIAL = re.compile(r"\b(?:not|isn\st|aren\st|(?:if|whether|unless)\s(?:\S+\s){1,3}(?:is|are))\s\Z")
