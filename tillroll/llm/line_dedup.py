@@ -40,24 +40,34 @@ def boilerplate(docs: DataFrame, ratio: float = 0.1, least_pages: int = 5) -> Da
     return common.where(F.col("n") > ratio * F.col("pages")).groupBy("source").agg(F.collect_list("line").alias("boilerplate"))
 
 
-def drop_boilerplate(docs: DataFrame, ratio: float = 0.1, least_pages: int = 5) -> DataFrame:
-    """``docs`` (doc_id, source, text, ...) without boilerplate lines, with n_lines and n_dropped.
+def _unused(docs: DataFrame, name: str) -> str:
+    """``name``, with underscores in front until ``docs`` has no such column."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name = "_" + name
+    return name
+
+
+def drop_boilerplate(docs: DataFrame, ratio: float = 0.1, least_pages: int = 5, counts: bool = True) -> DataFrame:
+    """``docs`` (doc_id, source, text, ...) without boilerplate lines; with ``counts`` also n_lines and n_dropped.
 
     The other lines keep their text and order. A page that has nothing but boilerplate is
     a copy rather than a page with a frame, and stays as it is. Null sources
     count as one source of their own together with empty ones; a null text stays null; blank lines are kept.
+    Repeated rows stay and are treated alike. n_lines and n_dropped replace columns of these names.
     """
     work = fresh_work_dir(docs.sparkSession, "boilerplate")
     boilerplate(docs, ratio, least_pages).write.parquet(work)
-    found = docs.sparkSession.read.parquet(work).select(F.col("source").alias("_source"), F.col("boilerplate").alias("_lines"))
-    docs = docs.join(found, F.coalesce(docs["source"], F.lit("")) == F.col("_source"), "left").drop("_source")
-    kept = F.filter(_lines(F.col("text")), lambda line: ~(_filled(line) & F.array_contains(F.col("_lines"), F.xxhash64(line))))
-    kept = F.when(F.col("_lines").isNull(), _lines(F.col("text"))).otherwise(kept)
-    docs = docs.withColumn("_kept", kept)
-    docs = docs.withColumn("_kept", F.when(F.exists("_kept", _filled), F.col("_kept")).otherwise(_lines(F.col("text"))))
-    docs = docs.withColumn("n_lines", F.size(_lines(F.col("text")))).withColumn("n_dropped", F.col("n_lines") - F.size("_kept"))
-    text = F.when(F.col("n_dropped") > 0, F.array_join("_kept", "\n")).otherwise(F.col("text"))
-    return docs.withColumn("text", text).drop("_kept", "_lines")
+    site, known, kept = (_unused(docs, name) for name in ("_site", "_known", "_kept"))
+    found = docs.sparkSession.read.parquet(work).select(F.col("source").alias(site), F.col("boilerplate").alias(known))
+    docs = docs.join(found, F.coalesce(docs["source"], F.lit("")) == F.col(site), "left").drop(site)
+    others = F.filter(_lines(F.col("text")), lambda line: ~(_filled(line) & F.array_contains(F.col(known), F.xxhash64(line))))
+    docs = docs.withColumn(kept, F.when(F.col(known).isNull(), _lines(F.col("text"))).otherwise(others))
+    docs = docs.withColumn(kept, F.when(F.exists(kept, _filled), F.col(kept)).otherwise(_lines(F.col("text"))))
+    n_lines, n_kept = F.size(_lines(F.col("text"))), F.size(kept)
+    text = F.when(n_kept < n_lines, F.array_join(kept, "\n")).otherwise(F.col("text"))
+    new = {"text": text} | ({"n_lines": n_lines, "n_dropped": n_lines - n_kept} if counts else {})
+    return docs.withColumns(new).drop(kept, known)
 
 
 def documents_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,4 +78,4 @@ def documents_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFra
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """``docs`` without the boilerplate lines of each source; n_chars follows the new text."""
     columns = docs.columns
-    return drop_boilerplate(docs).withColumn("n_chars", F.length("text").cast("long")).select(*columns)
+    return drop_boilerplate(docs, counts=False).withColumn("n_chars", F.length("text").cast("long")).select(*columns)
