@@ -4,7 +4,7 @@ import pytest
 
 from tillroll import jobs
 from tillroll.operators import lines
-from tillroll.plans import accounts, history, landing, operations, reports, summaries, text_reports
+from tillroll.plans import accounts, gaps, history, landing, operations, refresh, reports, sales, summaries, text_reports
 from tillroll.sources import adapt
 
 from .conftest import duck, normalise
@@ -74,6 +74,9 @@ CASES = {
     "newcomer_retention": accounts.NEWCOMER_RETENTION_SQL,
     "register_history": history.REGISTER_HISTORY_SQL,
     "transactions_as_of_landing": history.TRANSACTIONS_AS_OF_LANDING_SQL,
+    "missing_transactions": gaps.MISSING_TRANSACTIONS_SQL,
+    "daily_country_sales": sales.DAILY_COUNTRY_SALES_SQL,
+    "refresh_all_reports": refresh.REFRESH_ALL_REPORTS_SQL,
     "project_columns": operations.PROJECT_COLUMNS_SQL,
     "filter_range": operations.FILTER_RANGE_SQL,
     "filter_having": operations.FILTER_HAVING_SQL,

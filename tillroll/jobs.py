@@ -14,7 +14,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll import cli
 from tillroll.operators import activity, dedup, lines
-from tillroll.plans import accounts, estimates, history, landing, models, operations, reports, signups, summaries, text_reports
+from tillroll.plans import (
+    accounts,
+    estimates,
+    gaps,
+    history,
+    landing,
+    models,
+    operations,
+    refresh,
+    reports,
+    sales,
+    signups,
+    summaries,
+    text_reports,
+)
 from tillroll.session import fresh_work_dir
 from tillroll.sinks.text import delimited_lines, write_lines
 from tillroll.sources import adapt
@@ -526,3 +540,21 @@ def transactions_as_of_landing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def link_repeated_signups(spark: SparkSession, data_dir: str) -> DataFrame:
     return signups.link_repeated_signups(history.current_customers(*_customer_tables(spark, data_dir)))
+
+
+def missing_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return gaps.missing_transactions(read_trans_log(spark, data_dir), read_trans_lines(spark, data_dir))
+
+
+def daily_country_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.daily_country_sales(transactions_as_of_landing(spark, data_dir))
+
+
+def refresh_all_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nine reports as readers find them after a refresh from the folder's tables and feeds."""
+    home = fresh_work_dir(spark, "refresh_all_reports")
+    customers, customer_lines, customer_changes = _customer_tables(spark, data_dir)
+    refresh.refresh_all_reports(
+        home, customers, read_trans_log(spark, data_dir), customer_lines, customer_changes, read_trans_lines(spark, data_dir)
+    )
+    return refresh.refreshed_reports(spark, home)
