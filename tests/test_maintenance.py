@@ -123,9 +123,9 @@ def test_stream_command_runs_to_the_end(spark, odd):
               "--quarantine", f"{work}/q", "--checkpoint", f"{work}/ck", "--once"])
     got = streams.read_ingested(spark, f"{work}/log")
     assert normalise(got.collect()) == normalise(landing.ingest_trans_lines(read_trans_lines(spark, odd)).collect())
-    cli.main(["stream", "country-stats", "--source", odd, "--glob", "trans_log.parquet", "--customers",
-              f"{odd}/customers.parquet", "--out", f"{work}/c", "--checkpoint", f"{work}/ck2", "--once"])
-    assert streams.read_country_stats(spark, f"{work}/c").count() > 0
+    cli.main(["stream", "country-stats", "--source", odd, "--glob", "trans_log.parquet",
+              "--out", f"{work}/c", "--checkpoint", f"{work}/ck2", "--once"])
+    assert streams.read_country_stats(spark, f"{work}/c", read_customers(spark, odd)).count() > 0
 
 
 def test_command_line_reads_the_bucketed_log_table(spark, odd):

@@ -85,16 +85,16 @@ def test_stream_country_and_age_gender(spark, odd_dir):
     pdf = trans.toPandas().sample(frac=1.0, random_state=5)
     work = _stream_twice(
         spark, pdf, TRANS_ARROW,
-        lambda src, w: streams.run_country_stats(spark, src, customers, f"{w}/c", f"{w}/ck", max_files_per_trigger=1),
+        lambda src, w: streams.run_country_stats(spark, src, f"{w}/c", f"{w}/ck", max_files_per_trigger=1),
     )
-    assert normalise(streams.read_country_stats(spark, f"{work}/c").collect()) == normalise(
+    assert normalise(streams.read_country_stats(spark, f"{work}/c", customers).collect()) == normalise(
         reports.country_stats(customers, trans).collect()
     )
     work = _stream_twice(
         spark, pdf, TRANS_ARROW,
-        lambda src, w: streams.run_age_gender_stats(spark, src, customers, f"{w}/a", f"{w}/ck", max_files_per_trigger=1),
+        lambda src, w: streams.run_age_gender_stats(spark, src, f"{w}/a", f"{w}/ck", max_files_per_trigger=1),
     )
-    assert normalise(streams.read_age_gender_stats(spark, f"{work}/a").collect()) == normalise(
+    assert normalise(streams.read_age_gender_stats(spark, f"{work}/a", customers).collect()) == normalise(
         reports.age_gender_stats(customers, trans).collect()
     )
 

@@ -158,11 +158,8 @@ def run_stream(spark: SparkSession, args: argparse.Namespace):
     if args.job == "customer-totals":
         return streams.run_customer_totals(spark, args.source, args.out, args.checkpoint, **common)
     if args.job in ("country-stats", "age-gender-stats"):
-        if not args.customers:
-            raise SystemExit("--customers is required for this job")
-        customers = load_input(spark, "customers", args.customers)
         run = streams.run_country_stats if args.job == "country-stats" else streams.run_age_gender_stats
-        return run(spark, args.source, customers, args.out, args.checkpoint, **common)
+        return run(spark, args.source, args.out, args.checkpoint, **common)
     if args.job == "ingest":
         if not args.quarantine:
             raise SystemExit("--quarantine is required for ingest")
@@ -232,7 +229,6 @@ def main(argv: list[str] | None = None) -> None:
     stream.add_argument("--glob", default=None, help="file name pattern of the table within the folder")
     stream.add_argument("--out", required=True)
     stream.add_argument("--checkpoint", required=True)
-    stream.add_argument("--customers", help="register, for country-stats and age-gender-stats")
     stream.add_argument("--quarantine", help="bad lines, for ingest")
     stream.add_argument("--max-files-per-trigger", type=int, default=None)
     stream.add_argument("--once", action="store_true", help="process what is there, then stop")

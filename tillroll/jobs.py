@@ -278,16 +278,14 @@ def stream_customer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_country_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     out, checkpoint = _stream_dirs(spark, "stream_country_stats")
-    customers = read_customers(spark, data_dir)
-    streams.run_country_stats(spark, whole_table(table_path(data_dir, "trans_log")), customers, out, checkpoint).awaitTermination()
-    return streams.read_country_stats(spark, out)
+    streams.run_country_stats(spark, whole_table(table_path(data_dir, "trans_log")), out, checkpoint).awaitTermination()
+    return streams.read_country_stats(spark, out, read_customers(spark, data_dir))
 
 
 def stream_age_gender_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     out, checkpoint = _stream_dirs(spark, "stream_age_gender_stats")
-    customers = read_customers(spark, data_dir)
-    streams.run_age_gender_stats(spark, whole_table(table_path(data_dir, "trans_log")), customers, out, checkpoint).awaitTermination()
-    return streams.read_age_gender_stats(spark, out)
+    streams.run_age_gender_stats(spark, whole_table(table_path(data_dir, "trans_log")), out, checkpoint).awaitTermination()
+    return streams.read_age_gender_stats(spark, out, read_customers(spark, data_dir))
 
 
 def stream_ingest_trans_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,10 +13,11 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll import schemas
 from tillroll.functions import age_band
 from tillroll.operators.activity import customer_extremes
 from tillroll.operators.dedup import transaction_facts
-from tillroll.operators.lookup import with_customer, with_customer_per_transaction
+from tillroll.operators.lookup import with_customer
 
 QUANTILES = (0.5, 0.9, 0.99)
 
@@ -37,25 +38,28 @@ def approx_country_stats(customers: DataFrame, trans: DataFrame, rsd: float = 0.
     )
 
 
-def approx_amount_quantiles(customers: DataFrame, trans: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def approx_amount_quantiles(customers: DataFrame, trans: DataFrame, k: int = 2000) -> DataFrame:
     """Approximate median, 90th and 99th percentile amount per age band and gender.
 
-    Distinct transactions of registered customers; ``percentile_approx``
-    keeps a mergeable summary per group and task, with rank error about
-    n / ``accuracy``. ``num_amounts`` is exact.
+    Distinct transactions of registered customers. Each customer's amounts, in
+    cents, become one KLL sketch before the register is joined; the sketches are
+    merged per group. A sketch keeps all of up to ``k`` amounts and a few times ``k`` beyond that, with
+    a rank error of about 2.3 / ``k``. ``num_amounts`` is exact.
     """
-    facts = transaction_facts(trans, with_cid_only=True).select("cid", "trans_total")
-    joined = with_customer_per_transaction(facts, customers, ["age", "gender"], "inner")
-    banded = joined.withColumn("age_range", age_band("age"))
-    grouped = banded.groupBy("age_range", "gender").agg(
-        F.count("trans_total").alias("num_amounts"),
-        F.percentile_approx("trans_total", list(QUANTILES), accuracy).alias("q"),
+    cents = (F.col("trans_total") * 100).cast("bigint")
+    sketches = transaction_facts(trans, with_cid_only=True).groupBy("cid").agg(
+        F.count("trans_total").alias("n"), F.kll_sketch_agg_bigint(cents, k).alias("sketch")
+    )
+    banded = with_customer(sketches, customers, ["age", "gender"], "inner")
+    grouped = banded.groupBy(age_band("age").alias("age_range"), "gender").agg(
+        F.sum("n").alias("num_amounts"), F.kll_merge_agg_bigint("sketch", k).alias("sketch")
     )
+    amounts = {
+        f"p{round(q * 100)}_total": (F.kll_sketch_get_quantile_bigint("sketch", F.lit(q)).cast("decimal(20,0)") * F.lit("0.01").cast("decimal(2,2)")).cast(schemas.MONEY)
+        for q in QUANTILES
+    }
     return grouped.select(
-        "age_range",
-        "gender",
-        "num_amounts",
-        *[F.col("q")[i].alias(f"p{round(q * 100)}_total") for i, q in enumerate(QUANTILES)],
+        "age_range", "gender", "num_amounts", *[F.when(F.col("num_amounts") > 0, amount).alias(name) for name, amount in amounts.items()]
     )
 
 

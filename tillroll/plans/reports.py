@@ -149,16 +149,21 @@ GROUP BY c.country_code
 """
 
 
-def _banded_activity(customers: DataFrame, trans: DataFrame) -> DataFrame:
+def _banded_activity(customers: DataFrame, activity: DataFrame) -> DataFrame:
     """Per-customer amount aggregates of registered customers, with band and gender."""
-    activity = customer_activity(trans).select("cid", "amount_sum", "num_amounts", "min_total", "max_total")
+    activity = activity.select("cid", "amount_sum", "num_amounts", "min_total", "max_total")
     joined = with_customer(activity, customers, ["age", "gender"], "inner")
     return joined.withColumn("age_range", age_band("age"))
 
 
 def age_gender_stats(customers: DataFrame, trans: DataFrame) -> DataFrame:
     """Average (rounded half-up to cents), smallest and largest amount per band and gender."""
-    grouped = _banded_activity(customers, trans).groupBy("age_range", "gender").agg(
+    return amounts_by_age_and_gender(customer_activity(trans), customers)
+
+
+def amounts_by_age_and_gender(activity: DataFrame, customers: DataFrame) -> DataFrame:
+    """``age_gender_stats`` from each customer's amounts."""
+    grouped = _banded_activity(customers, activity).groupBy("age_range", "gender").agg(
         F.sum("amount_sum").alias("amount_sum"),
         F.sum("num_amounts").alias("num_amounts"),
         F.min("min_total").alias("min_total"),
@@ -191,7 +196,7 @@ FROM g
 
 def gender_age_stats(customers: DataFrame, trans: DataFrame) -> DataFrame:
     """Smallest, largest and unrounded average amount per gender and band."""
-    grouped = _banded_activity(customers, trans).groupBy("gender", "age_range").agg(
+    grouped = _banded_activity(customers, customer_activity(trans)).groupBy("gender", "age_range").agg(
         F.min("min_total").alias("min_total"),
         F.max("max_total").alias("max_total"),
         F.sum("amount_sum").alias("amount_sum"),

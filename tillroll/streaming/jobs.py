@@ -24,9 +24,10 @@ from pyspark.sql.types import (
 )
 
 from tillroll import schemas
-from tillroll.functions import age_band, rounded_mean, zero_if_null
-from tillroll.operators.dedup import TRANSACTION_FACTS, dedup_customers
+from tillroll.functions import zero_if_null
+from tillroll.operators.dedup import TRANSACTION_FACTS
 from tillroll.operators.lines import good_trans_lines, quarantine_trans_lines
+from tillroll.operators.lookup import with_customer
 from tillroll.plans.landing import (
     good_line_facts,
     landing_facts,
@@ -34,6 +35,7 @@ from tillroll.plans.landing import (
     landings_of,
     late_among,
 )
+from tillroll.plans.reports import amounts_by_age_and_gender
 from tillroll.streaming.tables import (
     BATCH_COLUMN,
     Folding,
@@ -55,18 +57,16 @@ CUSTOMER_TOTALS_SCHEMA = StructType(
         StructField("min_items", IntegerType()),
     ]
 )
-COUNTRY_EXTREMES_SCHEMA = StructType(
+CUSTOMER_EXTREMES_SCHEMA = StructType(
     [
-        StructField("country_code", IntegerType()),
         StructField("cid", LongType()),
         StructField("min_total", schemas.MONEY),
         StructField("max_total", schemas.MONEY),
     ]
 )
-AGE_GENDER_SCHEMA = StructType(
+CUSTOMER_AMOUNTS_SCHEMA = StructType(
     [
-        StructField("age_range", StringType()),
-        StructField("gender", StringType()),
+        StructField("cid", LongType()),
         StructField("amount_sum", schemas.MONEY_SUM),
         StructField("num_amounts", LongType()),
         StructField("min_total", schemas.MONEY),
@@ -131,34 +131,32 @@ def read_customer_totals(spark: SparkSession, out: str) -> DataFrame:
     return latest.select("cid", "num_trans", zero_if_null("amount_sum").alias("total_sum"), "min_items")
 
 
-# Country statistics against the static register ------------------------------------
+# Country statistics -----------------------------------------------------------------
 
 
-def country_extremes_stream(trans_stream: DataFrame, customers: DataFrame) -> DataFrame:
-    """Per (country, cid): smallest and largest amount so far.
+def customer_extremes_stream(trans_stream: DataFrame) -> DataFrame:
+    """Smallest and largest amount so far per cid, null included.
 
-    Distinct buyers, minimum and maximum ignore repeated rows, so this needs
-    no deduplication state; the static register is joined to each batch.
+    Both ignore repeated rows, so this needs no deduplication state. The
+    register is left to the reader: a batch costs its own size.
     """
-    located = trans_stream.select("cid", "trans_total").join(
-        dedup_customers(customers, ["country_code"]), "cid", "left"
-    )
-    return located.groupBy("country_code", "cid").agg(
-        F.min("trans_total").alias("min_total"), F.max("trans_total").alias("max_total")
-    )
+    return trans_stream.groupBy("cid").agg(F.min("trans_total").alias("min_total"), F.max("trans_total").alias("max_total"))
 
 
 def run_country_stats(
-    spark: SparkSession, source: str, customers: DataFrame, out: str, checkpoint: str,
-    file_glob: str | None = None, max_files_per_trigger: int | None = None, available_now: bool = True,
+    spark: SparkSession, source: str, out: str, checkpoint: str, file_glob: str | None = None,
+    max_files_per_trigger: int | None = None, available_now: bool = True, fold_every: int = 32,
 ) -> StreamingQuery:
+    """Keep each customer's extremes in a versioned table, folded every ``fold_every`` batches."""
     stream = read_table_stream(spark, source, schemas.TRANSACTIONS, file_glob, max_files_per_trigger)
-    return start_versioned(country_extremes_stream(stream, customers), out, checkpoint, available_now=available_now)
+    writer = batch_writer(out, Folding(("cid",), CUSTOMER_EXTREMES_SCHEMA, fold_every))
+    return start_versioned(customer_extremes_stream(stream), out, checkpoint, available_now=available_now, writer=writer)
 
 
-def read_country_stats(spark: SparkSession, out: str) -> DataFrame:
-    latest = latest_rows(spark, out, ["country_code", "cid"], COUNTRY_EXTREMES_SCHEMA)
-    return latest.groupBy("country_code").agg(
+def read_country_stats(spark: SparkSession, out: str, customers: DataFrame) -> DataFrame:
+    """Country statistics so far, by the countries that ``customers`` gives now."""
+    latest = latest_rows(spark, out, ["cid"], CUSTOMER_EXTREMES_SCHEMA)
+    return with_customer(latest, customers, ["country_code"], "left").groupBy("country_code").agg(
         F.count("cid").alias("num_customers"),
         F.min("min_total").alias("min_total"),
         F.max("max_total").alias("max_total"),
@@ -168,13 +166,10 @@ def read_country_stats(spark: SparkSession, out: str) -> DataFrame:
 # Age band and gender statistics -----------------------------------------------------
 
 
-def age_gender_stream(trans_stream: DataFrame, customers: DataFrame) -> DataFrame:
-    """Running sum, count, minimum and maximum amount per age band and gender."""
+def customer_amounts_stream(trans_stream: DataFrame) -> DataFrame:
+    """Running sum, count, minimum and maximum amount per non-null cid, repeats once."""
     facts = trans_stream.select(*TRANSACTION_FACTS).where(F.col("cid").isNotNull()).dropDuplicates(["tid"])
-    banded = facts.join(dedup_customers(customers, ["age", "gender"]), "cid", "inner").withColumn(
-        "age_range", age_band("age")
-    )
-    return banded.groupBy("age_range", "gender").agg(
+    return facts.groupBy("cid").agg(
         F.sum("trans_total").alias("amount_sum"),
         F.count("trans_total").alias("num_amounts"),
         F.min("trans_total").alias("min_total"),
@@ -183,22 +178,19 @@ def age_gender_stream(trans_stream: DataFrame, customers: DataFrame) -> DataFram
 
 
 def run_age_gender_stats(
-    spark: SparkSession, source: str, customers: DataFrame, out: str, checkpoint: str,
-    file_glob: str | None = None, max_files_per_trigger: int | None = None, available_now: bool = True,
+    spark: SparkSession, source: str, out: str, checkpoint: str, file_glob: str | None = None,
+    max_files_per_trigger: int | None = None, available_now: bool = True, fold_every: int = 32,
 ) -> StreamingQuery:
+    """Keep each customer's amounts in a versioned table, folded every ``fold_every`` batches."""
     stream = read_table_stream(spark, source, schemas.TRANSACTIONS, file_glob, max_files_per_trigger)
-    return start_versioned(age_gender_stream(stream, customers), out, checkpoint, available_now=available_now)
+    writer = batch_writer(out, Folding(("cid",), CUSTOMER_AMOUNTS_SCHEMA, fold_every))
+    return start_versioned(customer_amounts_stream(stream), out, checkpoint, available_now=available_now, writer=writer)
 
 
-def read_age_gender_stats(spark: SparkSession, out: str) -> DataFrame:
-    latest = latest_rows(spark, out, ["age_range", "gender"], AGE_GENDER_SCHEMA)
-    return latest.select(
-        "age_range",
-        "gender",
-        rounded_mean("amount_sum", "num_amounts").alias("avg_total"),
-        "min_total",
-        "max_total",
-    )
+def read_age_gender_stats(spark: SparkSession, out: str, customers: DataFrame) -> DataFrame:
+    """Statistics per age band and gender so far, by the details that ``customers`` gives now."""
+    latest = latest_rows(spark, out, ["cid"], CUSTOMER_AMOUNTS_SCHEMA)
+    return amounts_by_age_and_gender(latest, customers)
 
 
 # Landing feed ingestion --------------------------------------------------------------
