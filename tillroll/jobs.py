@@ -22,7 +22,9 @@ from tillroll.plans import (
     landing,
     models,
     operations,
+    prospects,
     refresh,
+    release,
     reports,
     sales,
     signups,
@@ -30,7 +32,7 @@ from tillroll.plans import (
     text_reports,
 )
 from tillroll.session import fresh_work_dir
-from tillroll.sinks.text import delimited_lines, write_lines
+from tillroll.sinks.text import delimited_lines, write_lines, write_table
 from tillroll.sources import adapt
 from tillroll.sources import text as text_sources
 from tillroll.sources.tables import (
@@ -556,3 +558,15 @@ def refresh_all_reports(spark: SparkSession, data_dir: str) -> DataFrame:
         home, customers, read_trans_log(spark, data_dir), customer_lines, customer_changes, read_trans_lines(spark, data_dir)
     )
     return refresh.refreshed_reports(spark, home)
+
+
+def next_purchase_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = fresh_work_dir(spark, "next_purchase_scores")
+    return prospects.next_purchase_scores(read_trans_log(spark, data_dir), read_trans_lines(spark, data_dir), out)
+
+
+def anonymous_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The released table, written once and read back."""
+    out = fresh_work_dir(spark, "anonymous_transactions")
+    write_table(release.anonymous_transactions(read_customers(spark, data_dir), read_trans_log(spark, data_dir)), out)
+    return spark.read.parquet(out)
