@@ -15,12 +15,11 @@ TABLES = {
     "trans_log": schemas.TRANSACTIONS,
     "customer_lines": schemas.CUSTOMER_LINES,
     "trans_lines": schemas.TRANS_LINES,
+    "customer_changes": schemas.CUSTOMER_CHANGES,
     "customer": schemas.BENCH_CUSTOMER,
     "orders": schemas.BENCH_ORDERS,
 }
 
-SKIP = {"benchmark_core_reports"}
-
 
 @pytest.fixture(scope="module")
 def empty_dir(spark):
@@ -33,7 +32,7 @@ def empty_dir(spark):
 JOB_NAMES = sorted(
     name
     for name, fn in inspect.getmembers(jobs, inspect.isfunction)
-    if fn.__module__ == jobs.__name__ and not name.startswith("_") and name not in SKIP
+    if fn.__module__ == jobs.__name__ and not name.startswith("_")
 )
 
 
