@@ -59,6 +59,23 @@ def test_equals_plain_counting(spark, monkeypatch, longest, top, trie_phrases):
     assert sorted(tuple(r) for r in found) == plain(docs, longest, 4, 50, top)
 
 
+def test_more_tries_take_no_more_passes_over_the_texts(spark, monkeypatch):
+    rows = spark.createDataFrame(made_up_documents(), "text string, lang string").repartition(3).localCheckpoint()
+    passes = []
+    for trie_phrases in (60, 400_000):
+        monkeypatch.setattr(collocations, "TRIE_PHRASES", trie_phrases)
+        seen = spark.sparkContext.accumulator(0)
+
+        def watched(batches, seen=seen):
+            for batch in batches:
+                seen.add(batch.num_rows)
+                yield batch
+
+        collocations.collocations(rows.mapInArrow(watched, rows.schema), at_least=4).collect()
+        passes.append(seen.value / rows.count())
+    assert passes == [3, 3]
+
+
 def test_without_rows_or_phrases(spark):
     empty = spark.createDataFrame([], "text string, lang string")
     assert collocations.collocations(empty).count() == 0

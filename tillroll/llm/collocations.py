@@ -4,12 +4,14 @@ Counting goes from short phrases to long ones, by the Apriori rule: a phrase can
 frequent if both phrases that lack its first or last word are.
 
 1. Words are counted per language. A word's id is a hash of the word and its language.
-2. Candidates of the next length are phrases whose two shorter phrases are frequent and whose
-   hash value, which other phrases may share, occurs often enough. Both are looked up in bitmaps of
-   fixed size. They let some rare phrases pass, but stop no frequent one.
-3. The candidates are dealt into tries of bounded size, stored as double arrays and broadcast one
-   after the other. Every task moves the states of all text positions through a trie at the
-   same time, level by level, and counts the final ones. The sums over all tasks are exact.
+2. A run of words may be a phrase of the next length if its two shorter runs are frequent. They are
+   looked up in a bitmap of fixed size, which lets some rare ones pass, but stops no frequent one.
+3. One pass over the texts deals these runs to shards by their hash, each with its number in a few MB
+   of text. Hash values, which several phrases may share, leave a shard its candidates. They form a
+   trie, stored as a double array. The states of all runs move through it at the same time, level by
+   level, and the final ones are counted. All runs of a phrase are in one shard, so its count is exact.
+
+More text means more shards of the same size, not more passes.
 """
 
 from __future__ import annotations
@@ -24,13 +26,12 @@ from pyspark.sql import functions as F
 
 from tillroll.llm import words
 from tillroll.llm.tables import read
-from tillroll.operators.storage import shuffles_removed, stored
-from tillroll.session import fresh_work_dir
+from tillroll.operators.storage import stored
 
 TRIE_PHRASES = 250_000
 BATCH_BYTES = 4_000_000
 BITMAP_BITS = 27
-PIECE_BYTES = 1 << 20
+SIEVE_BITS = 22
 _BLOCK_BITS = 15  # bits in one bitmap of Spark's bitmap_construct_agg
 
 _BREAKS = np.zeros(256, bool)
@@ -117,18 +118,6 @@ class Trie:
         trie.check[slots[1:]] = slots[parents]
         return trie
 
-    def pieces(self) -> list[tuple[str, int, bytes]]:
-        """(array, at, data): the arrays' bytes in pieces of bounded size."""
-        arrays = {name: np.ascontiguousarray(values).reshape(-1).view(np.uint8) for name, values in vars(self).items()}
-        return [(name, at, data[at : at + PIECE_BYTES].tobytes()) for name, data in arrays.items() for at in range(0, len(data), PIECE_BYTES)]
-
-    @classmethod
-    def join(cls, pieces: list[tuple[str, int, bytes]], size: int) -> Trie:
-        """The trie of phrases of ``size`` words from all its pieces, in any order."""
-        data = {name: b"".join(piece for part, _, piece in sorted(pieces) if part == name) for name in ("alphabet", "phrases", "base", "check")}
-        phrases = np.frombuffer(data["phrases"], np.uint64).reshape(-1, size)
-        return cls(np.frombuffer(data["alphabet"], np.uint64), phrases, np.frombuffer(data["base"], np.int32), np.frombuffer(data["check"], np.int32))
-
     def find(self, ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """The phrase numbers found among the runs of words that begin at ``starts``."""
         codes = np.minimum(np.searchsorted(self.alphabet, ids), len(self.alphabet) - 1)
@@ -217,8 +206,8 @@ def _has(bits: np.ndarray, places: np.ndarray) -> np.ndarray:
     return (bits[places >> 3] >> (places & 7).astype(np.uint8) & 1).astype(bool)
 
 
-def _candidates(docs: DataFrame, shorter: DataFrame, size: int, at_least: int) -> DataFrame:
-    """(words) of all phrases that occur ``at_least`` times, and of some that don't."""
+def _count_phrases(docs: DataFrame, shorter: DataFrame, size: int, at_least: int, shards: int) -> DataFrame:
+    """(words, n) of all phrases of ``size`` words that occur ``at_least`` times; ``shorter`` has those with a word less."""
     spark = docs.sparkSession
 
     def shorter_places(batches):
@@ -228,76 +217,40 @@ def _candidates(docs: DataFrame, shorter: DataFrame, size: int, at_least: int) -
 
     inner = spark.sparkContext.broadcast(_bitmap(shorter.select("words").mapInArrow(shorter_places, "place long")))
 
-    def possible(batch):
-        _, ids, _, piece = _words(batch)
-        frequent, starts = _has(inner.value, _places(ids, size - 1)), _starts(piece, size)
-        return ids, starts[frequent[starts] & frequent[starts + 1]]
-
-    def sift(batches):
+    def deal(batches):
         for batch in words.portions(batches, BATCH_BYTES):
-            ids, starts = possible(batch)
-            places, n = np.unique(_places(ids, size)[starts], return_counts=True)
-            yield pa.record_batch([pa.array(places), pa.array(n)], ["place", "n"])
-
-    often = docs.mapInArrow(sift, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).where(F.col("n") >= at_least)
-    with shuffles_removed(spark):
-        whole = spark.sparkContext.broadcast(_bitmap(often))
-
-    def listed(batches):
-        for batch in words.portions(batches, BATCH_BYTES):
-            ids, starts = possible(batch)
-            starts = starts[_has(whole.value, _places(ids, size)[starts])]
-            _, once = np.unique(words.hash_runs(ids, size)[starts], return_index=True)
-            yield pa.record_batch([_lists(ids[starts[once][:, None] + np.arange(size)])], ["words"])
-
-    found = stored(docs.mapInArrow(listed, "words array<long>").distinct(), "phrases")
+            _, ids, _, piece = _words(batch)
+            frequent, starts = _has(inner.value, _places(ids, size - 1)), _starts(piece, size)
+            starts = starts[frequent[starts] & frequent[starts + 1]]
+            hashes, once, n = np.unique(words.hash_runs(ids, size)[starts], return_index=True, return_counts=True)
+            runs, n = ids[starts[once][:, None] + np.arange(size)], n.astype(np.uint32)
+            bounds = np.searchsorted(words.shards_of(hashes, shards), np.arange(shards + 1))  # the hashes ascend, and so do their shards
+            filled = np.flatnonzero(np.diff(bounds))
+            parts = [slice(bounds[i], bounds[i + 1]) for i in filled]
+            columns = [pa.array([values[part].tobytes() for part in parts], pa.binary()) for values in (runs, n)]
+            yield pa.record_batch([pa.array(filled, pa.int32()), *columns], ["shard", "runs", "n"])
+
+    def count(table):
+        runs = np.frombuffer(b"".join(table.column("runs").to_pylist()), np.uint64).reshape(-1, size)
+        n = np.frombuffer(b"".join(table.column("n").to_pylist()), np.uint32)
+        hashes = words.hash_runs(runs.ravel(), size)[::size]
+        places = (hashes & np.uint64((1 << SIEVE_BITS) - 1)).astype(np.int64)
+        often = (np.bincount(places, n) >= at_least)[places]
+        runs, n = runs[often], n[often]
+        total = np.empty(0, np.int64)
+        if len(runs):
+            trie = Trie.build(runs[np.unique(hashes[often], return_index=True)[1]])
+            total = np.bincount(trie.find(runs.ravel(), np.arange(0, runs.size, size)), n).astype(np.int64)
+            runs = trie.phrases
+        frequent = total >= at_least
+        return pa.table({"words": _lists(runs[frequent]), "n": total[frequent]})
+
+    dealt = docs.mapInArrow(deal, "shard int, runs binary, n binary")
+    found = stored(dealt.groupBy("shard").applyInArrow(count, "words array<long>, n long"), "frequent")
     inner.destroy()
-    whole.destroy()
     return found
 
 
-def _count_phrases(docs: DataFrame, candidates: DataFrame, size: int) -> DataFrame:
-    """(words, n) of the candidate phrases, counted by tries."""
-    spark = docs.sparkSession
-    shards = candidates.count() // TRIE_PHRASES + 1
-
-    def build(table):
-        arrays, starts, data = zip(*Trie.build(_rows(table.column("words"), size)).pieces(), strict=True)
-        number = pa.array([table.column("trie")[0].as_py()] * len(data), pa.int32())
-        return pa.table({"trie": number, "array": arrays, "at": pa.array(starts, pa.int64()), "data": pa.array(data, pa.binary())})
-
-    dealt = candidates.select(F.pmod(F.xxhash64("words"), F.lit(shards)).cast("int").alias("trie"), "words")
-    # In pieces, since each row passes through Spark's driver in many copies.
-    tries = stored(dealt.groupBy("trie").applyInArrow(build, "trie int, array string, at long, data binary"), "tries")
-
-    def counted(broadcast):
-        def count(batches):
-            trie = broadcast.value
-            total = np.zeros(len(trie.phrases), np.int64)
-            for batch in words.portions(batches, BATCH_BYTES):
-                _, ids, _, piece = _words(batch)
-                total += np.bincount(trie.find(ids, _starts(piece, size)), minlength=len(total))
-            seen = np.flatnonzero(total)
-            for at in range(0, len(seen), 50_000):
-                part = seen[at : at + 50_000]
-                yield pa.record_batch([_lists(trie.phrases[part]), pa.array(total[part])], ["words", "n"])
-
-        return docs.mapInArrow(count, "words array<long>, n long").groupBy("words").agg(F.sum("n").alias("n"))
-
-    path = fresh_work_dir(spark, "phrase-counts")
-    for number in range(shards):
-        pieces = [tuple(row) for row in tries.where(F.col("trie") == number).select("array", "at", "data").collect()]
-        if not pieces:
-            continue
-        broadcast = spark.sparkContext.broadcast(Trie.join(pieces, size))
-        del pieces
-        with shuffles_removed(spark):
-            counted(broadcast).write.parquet(f"{path}/part={number}")
-        broadcast.destroy()
-    spark.createDataFrame([], "words array<long>, n long").write.parquet(f"{path}/part={shards}")  # there may be no phrases at all
-    return spark.read.parquet(path).select("words", "n")
-
-
 def collocations(docs: DataFrame, longest: int = 3, at_least: int = 10, absorbed_percent: int = 50, top: int = 2000) -> DataFrame:
     """(lang, rank, phrase, a, l, r, n, score): each language's ``top`` phrases of 2 to ``longest`` words.
 
@@ -314,8 +267,10 @@ def collocations(docs: DataFrame, longest: int = 3, at_least: int = 10, absorbed
     totals = vocabulary.groupBy("lang").agg(F.sum("n").alias("total"))
     vocabulary = vocabulary.where(F.col("n") >= at_least)
     frequent = level = vocabulary.select(F.array("id").alias("words"), "n")
+    # Each candidate takes at_least of a shard's words or more, which bounds the tries.
+    shards = (totals.agg(F.sum("total")).first()[0] or 0) // (TRIE_PHRASES * max(1, min(at_least, 10))) + 1
     for size in range(2, longest + 1):
-        level = stored(_count_phrases(docs, _candidates(docs, level, size, at_least), size).where(F.col("n") >= at_least), "frequent")
+        level = _count_phrases(docs, level, size, at_least, shards)
         frequent = frequent.unionAll(level)
     phrases = frequent.where(F.size("words") > 1).withColumnRenamed("n", "a")
 
