@@ -1,11 +1,14 @@
 """Refreshing register, log and reports; gaps in ids; daily sales. The rows are made up for the tests."""
 
 import os
+from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tillroll import schemas
-from tillroll.plans import gaps, refresh, sales
+from tillroll.plans import gaps, refresh, sales, text_reports
+from tillroll.sinks.text import write_lines
 from tillroll.sources.tables import read_customer_changes, read_customer_lines, read_customers, read_trans_lines, read_trans_log
 
 from .conftest import normalise
@@ -37,6 +40,40 @@ def test_refresh_again_and_after_a_failure(spark, data_root, tmp_path, monkeypat
     assert refresh._last_finished(spark, home)[0] == 2
 
 
+def test_reports_of_one_refresh_share_one_pass_over_the_log(spark, tmp_path, monkeypatch):
+    customers = spark.createDataFrame(
+        [(1, "Ada", 25, "f", 1, Decimal("10.00")), (2, None, None, None, None, None), (2, None, None, None, None, None), (3, "Cy", 61, "m", 1, None)],
+        schemas.CUSTOMERS,
+    )
+    log = spark.createDataFrame(
+        [
+            (1, 1, Decimal("5.00"), 2, "a"), (1, 1, Decimal("5.00"), 2, "a"), (2, 1, None, None, None), (3, 2, Decimal("-1.50"), 1, None),
+            (4, None, Decimal("7.00"), 3, "b"), (5, None, None, None, None), (6, 9, Decimal("2.00"), 4, ""),
+        ],
+        schemas.TRANSACTIONS,
+    )
+    landed = lines_of(spark, [("x/tx-a-0000.csv", 1, "2026-10-01 00:00:00", "7,2,3.00,1,"), ("x/tx-a-0000.csv", 2, "2026-10-01 00:00:00", "1,1,9.00,1,")])
+    feeds = [spark.createDataFrame([], schema) for schema in (schemas.CUSTOMER_LINES, schemas.CUSTOMER_CHANGES)]
+    read, home = {}, str(tmp_path / "home")
+
+    def noting_files(lines, path):
+        read[os.path.basename(path)] = lines.inputFiles()
+        write_lines(lines, path)
+
+    monkeypatch.setattr(refresh, "write_lines", noting_files)
+    refresh.refresh_all_reports(home, customers, log, *feeds, landed)
+    assert read.keys() == set(refresh.REPORTS)
+    assert [name for name, files in read.items() if any("/log/" in file for file in files)] == ["country_stats_report"]
+
+    # Each report says the same as one that reads the log for itself.
+    register, log = refresh.refreshed_tables(spark, home)
+    assert log.count() == 7
+    found = refresh.refreshed_reports(spark, home)
+    for name in {*refresh.REPORTS} - {"names_in_age_range_report", "outlier_countries_report"}:
+        alone = getattr(text_reports, name)(register, log)
+        assert normalise(found.where(F.col("report") == name).select("line").collect()) == normalise(alone.collect()), name
+
+
 def lines_of(spark, rows):
     schema = "file_name string, line_no long, loaded_at string, line string"
     return spark.createDataFrame(rows, schema).selectExpr("file_name", "line_no", "cast(loaded_at as timestamp) loaded_at", "line")

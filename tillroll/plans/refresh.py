refresh_all_reports: compute customer activity and landed rows once

Symptom: a refresh read the updated log once for each of seven reports, deduplicated it again for six of them, and parsed the transaction feed twice to find new rows.
Evidence: on 0.09 GB (2.0 million log rows) it read 20.4 million rows and shuffled 416 MB; seven reports scanned the written log, and two stages parsed and grouped the same feed lines.
Fix: the per-customer activity of the log is computed once, stored and handed to the six reports built on it; the rows parsed from the feed are stored before they are compared with the log. Each report still computes the activity itself when it runs alone.
Effect: at 1 GB of input CPU 813 -> 569 s, shuffle 4.34 -> 2.38 GB, spill 0.00 -> 0.00 GB, read 3.01 -> 1.74 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 588 -> 571 MB; at 6 GB of input CPU 3988 -> 2101 s, shuffle 30.14 -> 16.08 GB, spill 0.00 -> 0.00 GB, read 18.39 -> 10.51 GB, longest task 25 -> 22 s, peak JVM execution memory of a task 671 -> 571 MB; with hot keys, at 1 GB of input CPU 782 -> 542 s, shuffle 4.28 -> 2.36 GB, spill 0.00 -> 0.00 GB, read 2.96 -> 1.73 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 588 -> 571 MB.

@@ -21,28 +21,32 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.operators.activity import customer_activity
 from tillroll.operators.dedup import dedup_transactions
 from tillroll.operators.lines import CHANGE_CARRY, CUSTOMER_LAYOUT, quarantine_customer_lines, quarantine_lines, quarantine_trans_lines
+from tillroll.operators.storage import stored
 from tillroll.plans import text_reports
 from tillroll.plans.history import REGISTER_HISTORY_SQL, current_customers
 from tillroll.plans.landing import INGEST_TRANS_LINES_SQL, ingest_trans_lines, unseen_transactions
 from tillroll.sinks.text import write_lines
 
-# Reports of the register alone, and of register and log.
+# Reports of the register alone, of register and log, and of the register and what the log says of each customer.
 _REGISTER_REPORTS = {
     "names_in_age_range_report": text_reports.names_in_age_range_report,
     "outlier_countries_report": text_reports.outlier_countries_report,
 }
+_LOG_REPORTS = {
+    "country_stats_report": text_reports.country_stats_report,
+}
 _ACTIVITY_REPORTS = {
     "customer_totals_report": text_reports.customer_totals_report,
-    "customer_profile_report": text_reports.customer_profile_report,
-    "country_stats_report": text_reports.country_stats_report,
+    "customer_profile_report": lambda register, log, activity: text_reports.customer_profile_report(register, log, activity=activity),
     "age_gender_report": text_reports.age_gender_report,
     "least_active_report": text_reports.least_active_report,
     "active_profile_report": text_reports.active_profile_report,
     "gender_age_report": text_reports.gender_age_report,
 }
-REPORTS = (*_REGISTER_REPORTS, *_ACTIVITY_REPORTS)
+REPORTS = (*_REGISTER_REPORTS, *_LOG_REPORTS, *_ACTIVITY_REPORTS)
 
 _FINISHED = "finished"
 _FINISHED_SCHEMA = "number long, folder string"
@@ -79,15 +83,21 @@ def refresh_all_reports(
     quarantine_lines(customer_changes, CUSTOMER_LAYOUT, CHANGE_CARRY).write.parquet(f"{folder}/quarantine/changes")
 
     current_customers(customers, customer_lines, customer_changes).write.parquet(f"{folder}/register")
-    new_rows = unseen_transactions(trans_log, ingest_trans_lines(trans_lines))
+    # Looked at twice, for its tids and for its rows; stored, so that the feed is parsed once for both.
+    landed = stored(ingest_trans_lines(trans_lines), "landed_transactions")
+    new_rows = unseen_transactions(trans_log, landed)
     dedup_transactions(trans_log).unionByName(new_rows).write.parquet(f"{folder}/log")
 
     register = spark.read.schema(customers.schema).parquet(f"{folder}/register")
     log = spark.read.schema(trans_log.schema).parquet(f"{folder}/log")
     for report, lines in _REGISTER_REPORTS.items():
         write_lines(lines(register), f"{folder}/reports/{report}")
-    for report, lines in _ACTIVITY_REPORTS.items():
+    for report, lines in _LOG_REPORTS.items():
         write_lines(lines(register, log), f"{folder}/reports/{report}")
+    # One row per customer, from one pass over the log for all reports that need it.
+    activity = stored(customer_activity(log, with_cid_only=False), "customer_activity")
+    for report, lines in _ACTIVITY_REPORTS.items():
+        write_lines(lines(register, log, activity), f"{folder}/reports/{report}")
     finished = spark.createDataFrame([(number + 1, name)], _FINISHED_SCHEMA)
     finished.coalesce(1).write.mode("append").parquet(f"{home}/{_FINISHED}")
 

@@ -16,6 +16,10 @@ active_customer_profile   excluded                    ignored
 gender_age_stats          ignored                     ignored
 ========================  ==========================  ===========================
 
+Jobs with an ``activity`` parameter compute ``customer_activity`` of the log
+themselves, unless a caller who runs several of them on one log hands it over. It must
+then hold the null-cid group too (``with_cid_only=False``); a join drops that where it isn't wanted.
+
 Each ``*_SQL`` constant states the same result as DuckDB SQL over tables
 named ``customers`` and ``trans_log``; the tests compare the two.
 """
@@ -53,14 +57,16 @@ CUSTOMERS_IN_AGE_RANGE_SQL = (
 )
 
 
-def customer_totals(customers: DataFrame, trans: DataFrame) -> DataFrame:
+def customer_totals(customers: DataFrame, trans: DataFrame, activity: DataFrame | None = None) -> DataFrame:
     """Transaction count and spend for every cid in the register or the log.
 
     A full outer join of the register with the per-customer aggregate: ids
     from either side are kept, plus one null-cid row when some transaction
     has no cid.
     """
-    activity = customer_activity(trans, with_cid_only=False).select("cid", "num_trans", "amount_sum")
+    if activity is None:
+        activity = customer_activity(trans, with_cid_only=False)
+    activity = activity.select("cid", "num_trans", "amount_sum")
     names = dedup_customers(customers, ["name"])
     return names.join(activity, "cid", "full").select(
         "cid",
@@ -79,9 +85,11 @@ FROM c FULL JOIN a ON c.cid = a.cid
 """
 
 
-def customer_profile(customers: DataFrame, trans: DataFrame) -> DataFrame:
+def customer_profile(customers: DataFrame, trans: DataFrame, activity: DataFrame | None = None) -> DataFrame:
     """Every registered customer with salary, count, spend and smallest item count."""
-    activity = customer_activity(trans).select("cid", "num_trans", "amount_sum", "min_items")
+    if activity is None:
+        activity = customer_activity(trans)
+    activity = activity.select("cid", "num_trans", "amount_sum", "min_items")
     profile = dedup_customers(customers, ["name", "salary"]).join(activity, "cid", "left")
     return profile.select(
         "cid",
@@ -102,9 +110,11 @@ GROUP BY c.cid, c.name, c.salary
 """
 
 
-def active_customer_profile(customers: DataFrame, trans: DataFrame) -> DataFrame:
+def active_customer_profile(customers: DataFrame, trans: DataFrame, activity: DataFrame | None = None) -> DataFrame:
     """``customer_profile`` restricted to customers with at least one transaction."""
-    activity = customer_activity(trans).select("cid", "num_trans", "amount_sum", "min_items")
+    if activity is None:
+        activity = customer_activity(trans)
+    activity = activity.select("cid", "num_trans", "amount_sum", "min_items")
     profile = activity.join(dedup_customers(customers, ["name", "salary"]), "cid", "inner")
     return profile.select(
         "cid",
@@ -156,9 +166,11 @@ def _banded_activity(customers: DataFrame, activity: DataFrame) -> DataFrame:
     return joined.withColumn("age_range", age_band("age"))
 
 
-def age_gender_stats(customers: DataFrame, trans: DataFrame) -> DataFrame:
+def age_gender_stats(customers: DataFrame, trans: DataFrame, activity: DataFrame | None = None) -> DataFrame:
     """Average (rounded half-up to cents), smallest and largest amount per band and gender."""
-    return amounts_by_age_and_gender(customer_activity(trans), customers)
+    if activity is None:
+        activity = customer_activity(trans)
+    return amounts_by_age_and_gender(activity, customers)
 
 
 def amounts_by_age_and_gender(activity: DataFrame, customers: DataFrame) -> DataFrame:
@@ -194,9 +206,11 @@ FROM g
 """
 
 
-def gender_age_stats(customers: DataFrame, trans: DataFrame) -> DataFrame:
+def gender_age_stats(customers: DataFrame, trans: DataFrame, activity: DataFrame | None = None) -> DataFrame:
     """Smallest, largest and unrounded average amount per gender and band."""
-    grouped = _banded_activity(customers, customer_activity(trans)).groupBy("gender", "age_range").agg(
+    if activity is None:
+        activity = customer_activity(trans)
+    grouped = _banded_activity(customers, activity).groupBy("gender", "age_range").agg(
         F.min("min_total").alias("min_total"),
         F.max("max_total").alias("max_total"),
         F.sum("amount_sum").alias("amount_sum"),
@@ -220,14 +234,15 @@ GROUP BY 1, 2
 """
 
 
-def least_active_customer(customers: DataFrame, trans: DataFrame, k: int = 1) -> DataFrame:
+def least_active_customer(customers: DataFrame, trans: DataFrame, k: int = 1, activity: DataFrame | None = None) -> DataFrame:
     """The ``k`` registered customers with the fewest (but at least one) transactions.
 
     Ties go to the lower cid. Planned as a distributed top-k: each task keeps
     its best ``k`` rows and only those reach the final merge.
     """
-    activity = customer_activity(trans).select("cid", "num_trans")
-    ranked = activity.join(dedup_customers(customers, ["name"]), "cid", "inner")
+    if activity is None:
+        activity = customer_activity(trans)
+    ranked = activity.select("cid", "num_trans").join(dedup_customers(customers, ["name"]), "cid", "inner")
     return ranked.orderBy("num_trans", "cid").limit(k).select("name", "num_trans")
 
 

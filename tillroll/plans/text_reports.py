@@ -2,7 +2,7 @@
 
 Each function returns a single ``line`` column; the ordered ones are sorted
 by their key text in byte order (so ``10`` comes before ``2`` and ``null``
-after the digits).
+after the digits). ``activity`` is as in ``plans.reports``.
 """
 
 from __future__ import annotations
@@ -21,14 +21,16 @@ def names_in_age_range_report(customers: DataFrame, low: int = 20, high: int = 5
     return names.select(text_or_empty("name").alias("line")).orderBy("line")
 
 
-def customer_totals_report(customers: DataFrame, trans: DataFrame) -> DataFrame:
-    df = reports.customer_totals(customers, trans)
+def customer_totals_report(customers: DataFrame, trans: DataFrame, activity: DataFrame | None = None) -> DataFrame:
+    df = reports.customer_totals(customers, trans, activity=activity)
     return keyed_lines(df, ["cid"], ["name", "num_trans", "total_sum"])
 
 
-def customer_profile_report(customers: DataFrame, trans: DataFrame, empty_min_items: int = 11) -> DataFrame:
+def customer_profile_report(
+    customers: DataFrame, trans: DataFrame, empty_min_items: int = 11, activity: DataFrame | None = None
+) -> DataFrame:
     """Profile lines; a customer without any item count shows ``empty_min_items``."""
-    df = reports.customer_profile(customers, trans)
+    df = reports.customer_profile(customers, trans, activity=activity)
     items = F.coalesce(F.col("min_items"), F.lit(empty_min_items)).cast("string")
     return keyed_lines(
         df, ["cid"], ["name", "salary", "num_trans", "total_sum", "min_items"], overrides={"min_items": items}
@@ -40,18 +42,18 @@ def country_stats_report(customers: DataFrame, trans: DataFrame) -> DataFrame:
     return keyed_lines(df, ["country_code"], ["num_customers", "min_total", "max_total"])
 
 
-def age_gender_report(customers: DataFrame, trans: DataFrame) -> DataFrame:
+def age_gender_report(customers: DataFrame, trans: DataFrame, activity: DataFrame | None = None) -> DataFrame:
     """Band and gender joined by four spaces as the key, then avg, min and max."""
-    df = reports.age_gender_stats(customers, trans)
+    df = reports.age_gender_stats(customers, trans, activity=activity)
     return keyed_lines(df, ["age_range", "gender"], ["avg_total", "min_total", "max_total"], key_joiner="    ")
 
 
-def least_active_report(customers: DataFrame, trans: DataFrame) -> DataFrame:
-    return delimited_lines(reports.least_active_customer(customers, trans), ["name", "num_trans"])
+def least_active_report(customers: DataFrame, trans: DataFrame, activity: DataFrame | None = None) -> DataFrame:
+    return delimited_lines(reports.least_active_customer(customers, trans, activity=activity), ["name", "num_trans"])
 
 
-def active_profile_report(customers: DataFrame, trans: DataFrame) -> DataFrame:
-    df = reports.active_customer_profile(customers, trans)
+def active_profile_report(customers: DataFrame, trans: DataFrame, activity: DataFrame | None = None) -> DataFrame:
+    df = reports.active_customer_profile(customers, trans, activity=activity)
     return tuple_keyed_lines(df, ["cid", "name", "salary"], ["num_trans", "total_sum", "min_items"])
 
 
@@ -59,8 +61,8 @@ def outlier_countries_report(customers: DataFrame, low: int = 2000, high: int =
     return delimited_lines(reports.outlier_countries(customers, low, high), ["country_code"])
 
 
-def gender_age_report(customers: DataFrame, trans: DataFrame) -> DataFrame:
-    df = reports.gender_age_stats(customers, trans)
+def gender_age_report(customers: DataFrame, trans: DataFrame, activity: DataFrame | None = None) -> DataFrame:
+    df = reports.gender_age_stats(customers, trans, activity=activity)
     return tuple_keyed_lines(df, ["gender", "age_range"], ["min_total", "max_total", "avg_total"])
 
 
