unusual_transactions: find the median from one sort, drop copies last

Symptom: the log was moved between tasks about six times: deduplicated twice, grouped by amount, sorted, dealt out again for running sums and joined by customer twice.
Evidence: on 0.08 GB (2.0 million log rows) shuffle written was 202 MB, while deduplicating the log takes 34 MB once; the plan had 19 exchanges and 4 sort-merge joins.
Fix: running sums can also give the sum over the whole group, so the middle amounts are picked without counting equal amounts first and without joining each customer's total. Copies are dropped after the comparison with the usual amount, when few rows are left. Expressions that are summed are no longer sorted and stored with the rows.
Effect: at 1 GB of input CPU 395 -> 291 s, shuffle 1.98 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 369 -> 269 MB; at 6 GB of input CPU 1484 -> 1009 s, shuffle 11.92 -> 6.46 GB, spill 0.10 -> 0.19 GB, read 1.88 -> 1.88 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 840 -> 772 MB; with hot keys, at 1 GB of input CPU 368 -> 282 s, shuffle 1.81 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 369 -> 269 MB.

@@ -100,31 +100,36 @@ def previous(df: DataFrame, order_by: Sequence[Column | str], value: str, name:
     return _with_carried(ordered.withColumn("_inside", F.lag(value).over(inside)), ordered, value, name)
 
 
-def running_sums(df: DataFrame, group: str, order_by: Sequence[str], sums: dict[str, Column]) -> DataFrame:
+def running_sums(
+    df: DataFrame, group: str, order_by: Sequence[str], sums: dict[str, Column], totals: dict[str, Column] | None = None
+) -> DataFrame:
     """Add running sums within each ``group``, in ``order_by`` order: for every name in ``sums`` the
-    sum of its expression over the group's rows up to and including this one.
+    sum of its expression over the group's rows up to and including this one, and for every name in
+    ``totals`` the sum over all rows of the group.
 
     ``group`` and the expressions must not be null. Rows are sorted by group, so a large group
-    lies in several neighbouring partitions. Each partition adds up its own rows; what its first group had before comes
-    from the partitions that end with that group, which takes one row for each partition.
+    lies in several neighbouring partitions. Each partition adds up its own rows. Only its first and its last group can
+    have rows elsewhere; what these add comes from a table with at most two rows for each partition.
     """
-    values = {name: f"_value_{i}" for i, name in enumerate(sums)}
-    ordered = _ordered(df.withColumns({values[name]: value for name, value in sums.items()}), [group, *order_by])
-    inside = Window.partitionBy("_part", group).orderBy("_position").rowsBetween(Window.unboundedPreceding, 0)
-    summed = ordered.withColumns({name: F.sum(value).over(inside) for name, value in values.items()})
+    added = {**sums, **(totals or {})}
+    values = {name: f"_value_{i}" for i, name in enumerate(added)}
+    ordered = _ordered(df, [group, *order_by]).withColumns({values[name]: value for name, value in added.items()})
+    inside = Window.partitionBy("_part", group).orderBy("_position")
+    upto = inside.rowsBetween(Window.unboundedPreceding, 0)
+    whole = inside.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    summed = ordered.withColumns({name: F.sum(value).over(upto if name in sums else whole) for name, value in values.items()})
 
     ends = ordered.groupBy("_part").agg(F.min(group).alias("_first"), F.max(group).alias("_final"))
-    last = ordered.join(F.broadcast(ends), "_part").where(F.col(group) == F.col("_final"))
-    last = last.groupBy("_part", F.col("_final").alias(group)).agg(*[F.sum(v).alias(v) for v in values.values()])
-    first = ends.select("_part", F.col("_first").alias(group), F.lit(True).alias("_is_first"))
+    shared = ordered.join(F.broadcast(ends), "_part").where(F.col(group).isin(F.col("_first"), F.col("_final")))
+    shared = shared.groupBy("_part", group).agg(*[F.sum(v).alias(v) for v in values.values()])
     before = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    carry = last.join(first, ["_part", group], "full").select(
-        "_part", group, "_is_first", *[F.sum(v).over(before).alias(f"_carry{v}") for v in values.values()]
-    )
-    carry = carry.where("_is_first").drop("_is_first")
+    elsewhere = {
+        name: F.sum(v).over(before) if name in sums else F.sum(v).over(Window.partitionBy(group)) - F.col(v) for name, v in values.items()
+    }
+    carry = shared.select("_part", group, *[value.alias(f"_carry{values[name]}") for name, value in elsewhere.items()])
     found = summed.join(F.broadcast(carry), ["_part", group], "left")
-    totals = {}
+    carried = {}
     for name, value in values.items():
         kind = summed.schema[name].dataType
-        totals[name] = (F.col(name) + F.coalesce(F.col(f"_carry{value}"), F.lit(0).cast(kind))).cast(kind)
-    return found.withColumns(totals).select(*df.columns, *sums)
+        carried[name] = (F.col(name) + F.coalesce(F.col(f"_carry{value}"), F.lit(0).cast(kind))).cast(kind)
+    return found.withColumns(carried).select(*df.columns, *added)

@@ -28,17 +28,15 @@ def customer_statements(trans: DataFrame) -> DataFrame:
 def usual_totals(trans: DataFrame) -> DataFrame:
     """(cid, usual_total): the exact median of each customer's distinct transactions' amounts.
 
-    Equal amounts of a customer are counted first. The counts add up in order
-    of the amounts, and the median is where they pass half of the customer's
-    total; no task ever holds all amounts of one customer.
+    The amounts are numbered within each customer in ascending order, and the median is what stands
+    in the middle; no task ever holds all amounts of one customer.
     """
     amounts = dedup_transactions(trans.where("cid IS NOT NULL AND trans_total IS NOT NULL"), ["cid", "trans_total"])
-    counts = amounts.groupBy("cid", "trans_total").agg(F.count(F.lit(1)).alias("n"))
-    placed = running_sums(counts, "cid", ["trans_total"], {"upto": F.col("n")})
-    totals = placed.groupBy("cid").agg(F.max("upto").alias("total"))
-    # The middle amount, or the two in the middle; positions count from 1.
-    low, high = F.expr("(total + 1) div 2"), F.expr("total div 2 + 1")
-    middle = placed.join(totals, "cid").where((F.col("upto") >= low) & (F.col("upto") - F.col("n") < high))
+    one = F.lit(1).cast("bigint")
+    # Sorted by tid as well, so that an amount which a customer pays very often is spread over tasks.
+    placed = running_sums(amounts, "cid", ["trans_total", "tid"], {"place": one}, totals={"total": one})
+    # The middle amount, or the two in the middle; places count from 1.
+    middle = placed.where("place IN ((total + 1) div 2, total div 2 + 1)")
     ends = middle.groupBy("cid").agg(F.min("trans_total").alias("low"), F.max("trans_total").alias("high"))
     return ends.select("cid", ((F.col("low") + F.col("high")) * F.lit("0.5").cast("decimal(2,1)")).cast("decimal(13,3)").alias("usual_total"))
 
@@ -46,11 +44,12 @@ def usual_totals(trans: DataFrame) -> DataFrame:
 def unusual_transactions(trans: DataFrame, factor: int = 5) -> DataFrame:
     """Transactions of more than ``factor`` times what their customer usually spends.
 
-    Customers whose usual amount is zero or less have none.
+    Customers whose usual amount is zero or less have none. Copies are removed last, when few rows are left.
     """
     usual = usual_totals(trans).where("usual_total > 0")
-    rows = dedup_transactions(trans.where("cid IS NOT NULL AND trans_total > 0"), ["cid", "trans_total"])
-    return rows.join(usual, "cid").where(F.col("trans_total") > factor * F.col("usual_total")).select("tid", "cid", "trans_total", "usual_total")
+    rows = trans.where("cid IS NOT NULL AND trans_total > 0").select("tid", "cid", "trans_total")
+    found = rows.join(usual, "cid").where(F.col("trans_total") > factor * F.col("usual_total"))
+    return dedup_transactions(found, ["cid", "trans_total", "usual_total"])
 
 
 def newcomer_retention(trans_log: DataFrame, trans_lines: DataFrame) -> DataFrame:
